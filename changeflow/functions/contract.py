@@ -128,34 +128,37 @@ ORDER_PAYLOAD = ["amount_rp", "item_count", "line_count", "end_date", "start_dat
                  "site_id", "duration", "tender_type"]
 
 
-def change_order(df: DataFrame, keys: Iterable[str] = (KEY,), extra: Iterable[Column] = ()) -> list[Column]:
-    """Sort expressions putting a key's latest change first.
+def change_order(df: DataFrame, keys: Iterable[str] = (KEY,), extra: Iterable[Column] = (),
+                 latest_first: bool = True) -> list[Column]:
+    """Sort expressions ordering a key's changes, latest first (or earliest first).
 
-    Works on bronze (upper-case) and silver (lower-case) frames. Any further
-    columns follow as final tie-breakers, so the winner never depends on
-    physical row order.
+    Works on bronze (upper-case) and silver (lower-case) frames. ``extra``
+    expressions rank after the payload; any remaining columns follow as final
+    tie-breakers, so the winner never depends on physical row order.
     """
+    def direct(c: Column) -> Column:
+        return c.desc_nulls_last() if latest_first else c.asc_nulls_first()
+
     names = column_lookup(df)
-    key_set = {k.lower() for k in keys}
     order: list[Column] = []
-    used = set(key_set)
+    used = {k.lower() for k in keys}
     for name in ORDER_LEAD:
         if name in names:
-            order.append(F.col(names[name]).desc_nulls_last())
+            order.append(direct(F.col(names[name])))
             used.add(name)
     if OPERATION in names:
-        order.append(operation_rank(F.col(names[OPERATION])).desc())
+        order.append(direct(operation_rank(F.col(names[OPERATION]))))
     for name in ORDER_PAYLOAD:
         if name in names:
-            order.append(F.col(names[name]).desc_nulls_last())
+            order.append(direct(F.col(names[name])))
             used.add(name)
-    order.extend(extra)
+    order.extend(direct(c) for c in extra)
     if OPERATION in names:
-        order.append(F.col(names[OPERATION]).desc_nulls_last())
+        order.append(direct(F.col(names[OPERATION])))
         used.add(OPERATION)
     for lower, actual in names.items():
         if lower not in used and _orderable(df.schema[actual].dataType):
-            order.append(F.col(actual).desc_nulls_last())
+            order.append(direct(F.col(actual)))
     return order
 
 

@@ -112,7 +112,7 @@ def sequenced_winners(state: DataFrame, changes: DataFrame, keys: Sequence[str]
             .unionByName(changes.select(*cols, F.lit(1).alias("_origin"))))
     for k in keys:
         both = both.where(F.col(k).isNotNull())
-    order = change_order(both, keys, extra=[F.col("_origin").desc()])
+    order = change_order(both, keys, extra=[F.col("_origin")])
     return latest_per_key(both, keys, order).drop("_origin")
 
 

@@ -86,3 +86,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def file_count(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
     return len(list_files(spark, path, suffix))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    fs, p = _fs_and_path(spark, src)
+    jvm = spark.sparkContext._jvm
+    return bool(fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)))
