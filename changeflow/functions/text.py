@@ -10,9 +10,10 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_label(values: pd.Series) -> pd.Series:
     """NFKC-normalize, strip surrounding white space and upper-case; blank gives null."""
     folded = values.str.normalize("NFKC").str.strip().str.upper()

@@ -73,7 +73,17 @@ def apply_strict(state: dict, batch_rows: list[dict]) -> None:
             state[k] = cast(r)
 
 
+def utc(df: pd.DataFrame) -> pd.DataFrame:
+    """Timestamp columns as UTC-aware values, whatever the reader produced."""
+    out = df.copy()
+    for c in out.columns:
+        if pd.api.types.is_datetime64_any_dtype(out[c]):
+            out[c] = out[c].dt.tz_localize("UTC") if out[c].dt.tz is None else out[c].dt.tz_convert("UTC")
+    return out
+
+
 def strict_by_runs(current: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
+    current, changes = utc(current), utc(changes)
     state = {r["slip_seq_id"]: r for r in current.to_dict("records")}
     rows = changes.to_dict("records")
     by_run: dict = {}
@@ -85,6 +95,7 @@ def strict_by_runs(current: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame
 
 
 def strict_one_batch(current: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
+    current, changes = utc(current), utc(changes)
     state = {r["slip_seq_id"]: r for r in current.to_dict("records")}
     apply_strict(state, changes.to_dict("records"))
     return pd.DataFrame(list(state.values()), columns=CONTRACT)
