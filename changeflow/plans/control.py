@@ -182,3 +182,37 @@ def late_changes(state: DataFrame, changes: DataFrame, keys: tuple[str, ...] = (
 def late_change_handling(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     return late_changes(wh.current(), wh.changes())
+
+
+# Reference SQL (DuckDB dialect) for the cursor queries above.
+_CURSOR_SQL = """coalesce((SELECT max(watermark) FROM cdc_cursors
+   WHERE target_table = 'silver.retail.slip_current'), TIMESTAMPTZ '1970-01-01 00:00:00+00')"""
+
+BACKLOG_COUNTS_SQL = f"""
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE _INGESTION_TIME > {_CURSOR_SQL}) AS new_rows
+FROM slip_changes"""
+
+HIGH_WATERMARK_SQL = f"""
+SELECT max(_INGESTION_TIME) FILTER (WHERE _INGESTION_TIME > {_CURSOR_SQL}) AS new_watermark FROM slip_changes"""
+
+WATERMARK_FILTER_SQL = f"""SELECT * FROM slip_changes WHERE _INGESTION_TIME > {_CURSOR_SQL}"""
+
+WATERMARK_LOOKUP_SQL = """
+SELECT n.target_table, coalesce(max(c.watermark), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS watermark
+FROM (VALUES ('silver.retail.slip_current'), ('silver.retail.slip_current_rebuild'),
+             ('silver.retail.no_such_target')) n(target_table)
+LEFT JOIN cdc_cursors c ON c.target_table = n.target_table GROUP BY 1"""
+
+UPSERT_CURSORS_SQL = """
+WITH src AS (
+  SELECT 'silver.retail.slip_current' AS target_table, max(_INGESTION_TIME) AS watermark FROM slip_changes
+  UNION ALL SELECT 'silver.retail.new_target', min(_INGESTION_TIME) FROM slip_changes)
+SELECT * FROM cdc_cursors WHERE target_table NOT IN (SELECT target_table FROM src)
+UNION ALL SELECT * FROM src"""
+
+EXPECT_OR_DROP_SQL = """
+SELECT SLIP_SEQ_ID AS slip_seq_id, CREATION_DATE AS creation_date, SITE_ID AS site_id,
+       START_DATE AS start_date, END_DATE AS end_date, DURATION AS duration, ITEM_COUNT AS item_count,
+       TRY_CAST(CAST(AMOUNT_RP AS VARCHAR) AS DECIMAL(18,2)) AS amount_rp, LINE_COUNT AS line_count,
+       _INGESTION_TIME AS _ingestion_time, _SOURCE_FILE AS _source_file, OPERATION_TYPE AS operation_type
+FROM slip_changes WHERE SLIP_SEQ_ID IS NOT NULL"""

@@ -24,6 +24,11 @@ DECLARED_FLOW = "slip_silver_declared"
 # Clock used by registered runs so stored ingestion times are reproducible.
 RUN_CLOCK = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
+# Reference SQL (DuckDB dialect): round trips return their input unchanged.
+STORED_STATE_SQL = "SELECT * FROM slip_current"
+WHOLE_LOG_SQL = "SELECT * FROM slip_changes"
+LOG_FROM_MID_MARCH_SQL = "SELECT * FROM slip_changes WHERE _INGESTION_TIME >= TIMESTAMPTZ '2026-03-15 00:00:00+00'"
+
 
 def foreach_batch_merge(spark: SparkSession, root: str) -> DataFrame:
     """Strict streaming merge of the whole log into an initially empty current state."""

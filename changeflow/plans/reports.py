@@ -241,14 +241,16 @@ def change_history(changes: DataFrame) -> DataFrame:
     slip and hour) then give each bucket its offset and the next bucket's
     first sequence for the interval end.
     """
-    rows = changes.where(F.col("SLIP_SEQ_ID").isNotNull() & F.col("CREATION_DATE").isNotNull()).dropDuplicates()
-    rows = rows.withColumn("_bucket", F.date_trunc("hour", "CREATION_DATE"))
+    rows = (changes.where(F.col("SLIP_SEQ_ID").isNotNull() & F.col("CREATION_DATE").isNotNull())
+            .withColumn("_bucket", F.date_trunc("hour", "CREATION_DATE"))
+            .repartition("SLIP_SEQ_ID", "_bucket")
+            .dropDuplicates())
     earliest_first = change_order(rows, ["SLIP_SEQ_ID", "_bucket"], latest_first=False)
     in_bucket = Window.partitionBy("SLIP_SEQ_ID", "_bucket").orderBy(*earliest_first)
     local = (rows.withColumn("_n", F.row_number().over(in_bucket))
                  .withColumn("_next", F.lead("CREATION_DATE").over(in_bucket)))
-    buckets = rows.groupBy("SLIP_SEQ_ID", "_bucket").agg(F.count(F.lit(1)).alias("_size"),
-                                                         F.min("CREATION_DATE").alias("_first"))
+    buckets = local.groupBy("SLIP_SEQ_ID", "_bucket").agg(F.count(F.lit(1)).alias("_size"),
+                                                          F.min("CREATION_DATE").alias("_first"))
     across = Window.partitionBy("SLIP_SEQ_ID").orderBy("_bucket")
     buckets = (buckets
                .withColumn("_offset", F.coalesce(F.sum("_size").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -308,3 +310,96 @@ def invalid_changes(changes: DataFrame) -> DataFrame:
     return (changes.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("SLIP_SEQ_ID", "CREATION_DATE", "OPERATION_TYPE", "AMOUNT_RP", "_SOURCE_FILE",
                     "_INGESTION_TIME", "reason"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the reports above return; the tests compare the Spark results with it.
+OPERATION_MIX_BY_SITE_SQL = """
+SELECT SITE_ID AS site_id, OPERATION_TYPE AS operation_type, count(*) AS changes,
+       count(DISTINCT SLIP_SEQ_ID) AS slips, sum(AMOUNT_RP) AS amount
+FROM slip_changes GROUP BY ALL"""
+
+REPLAYED_SOURCE_FILES_SQL = """
+SELECT _SOURCE_FILE AS source_file, count(DISTINCT _INGESTION_TIME) AS runs,
+       min(_INGESTION_TIME) AS first_ingested, max(_INGESTION_TIME) AS last_ingested, count(*) AS rows
+FROM slip_changes GROUP BY 1 HAVING count(DISTINCT _INGESTION_TIME) >= 2"""
+
+SOURCE_FILE_AUDIT_SQL = """
+SELECT _SOURCE_FILE AS source_file, count(*) AS rows,
+       count(*) FILTER (WHERE OPERATION_TYPE = 'I') AS inserts,
+       count(*) FILTER (WHERE OPERATION_TYPE = 'U') AS updates,
+       count(*) FILTER (WHERE OPERATION_TYPE = 'D') AS deletes,
+       count(*) FILTER (WHERE OPERATION_TYPE IS NULL OR OPERATION_TYPE NOT IN ('I','U','D')) AS other_ops,
+       count(DISTINCT SLIP_SEQ_ID) AS distinct_keys, min(CREATION_DATE) AS min_creation,
+       max(CREATION_DATE) AS max_creation, min(_INGESTION_TIME) AS first_ingested,
+       max(_INGESTION_TIME) AS last_ingested
+FROM slip_changes GROUP BY 1"""
+
+EXACT_DUPLICATE_CHANGES_SQL = """
+SELECT SLIP_SEQ_ID AS slip_seq_id, OPERATION_TYPE AS operation_type, CREATION_DATE AS creation_date,
+       _SOURCE_FILE AS source_file, _INGESTION_TIME AS ingestion_time, count(*) AS copies
+FROM slip_changes
+GROUP BY SLIP_SEQ_ID, CREATION_DATE, SITE_ID, START_DATE, END_DATE, DURATION, ITEM_COUNT, AMOUNT_RP,
+         LINE_COUNT, OPERATION_TYPE, _INGESTION_TIME, _SOURCE_FILE, TENDER_TYPE
+HAVING count(*) >= 2"""
+
+ORPHAN_CHANGES_SQL = """
+SELECT SLIP_SEQ_ID AS slip_seq_id, OPERATION_TYPE AS operation_type, CREATION_DATE AS creation_date,
+       _SOURCE_FILE AS source_file FROM slip_changes
+WHERE OPERATION_TYPE IN ('U','D') AND SLIP_SEQ_ID IS NOT NULL
+  AND SLIP_SEQ_ID NOT IN (SELECT slip_seq_id FROM slip_current)
+  AND SLIP_SEQ_ID NOT IN (SELECT SLIP_SEQ_ID FROM slip_changes
+                          WHERE OPERATION_TYPE = 'I' AND SLIP_SEQ_ID IS NOT NULL)"""
+
+TOP_CHANGED_SLIPS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, k) AS INT) AS rank, k AS slip_seq_id, n AS changes,
+       n / (SELECT count(*) FROM slip_changes) AS share
+FROM (SELECT SLIP_SEQ_ID AS k, count(*) AS n FROM slip_changes WHERE SLIP_SEQ_ID IS NOT NULL GROUP BY 1)
+ORDER BY n DESC, k LIMIT 20"""
+
+OPERATION_COUNTS_SQL = """
+WITH latest AS (
+  SELECT OPERATION_TYPE, row_number() OVER (PARTITION BY SLIP_SEQ_ID ORDER BY
+    CREATION_DATE DESC NULLS LAST, _INGESTION_TIME DESC NULLS LAST, _SOURCE_FILE DESC NULLS LAST,
+    CASE OPERATION_TYPE WHEN 'D' THEN 3 WHEN 'U' THEN 2 WHEN 'I' THEN 1 ELSE 0 END DESC,
+    AMOUNT_RP DESC NULLS LAST, ITEM_COUNT DESC NULLS LAST, LINE_COUNT DESC NULLS LAST,
+    END_DATE DESC NULLS LAST, START_DATE DESC NULLS LAST, SITE_ID DESC NULLS LAST,
+    DURATION DESC NULLS LAST, TENDER_TYPE DESC NULLS LAST, OPERATION_TYPE DESC NULLS LAST) AS rn
+  FROM slip_changes)
+SELECT OPERATION_TYPE AS operation_type, count(*) AS changes FROM latest WHERE rn = 1 GROUP BY 1
+UNION ALL SELECT '*', count(*) FROM latest WHERE rn = 1"""
+
+INVALID_CHANGES_SQL = """
+SELECT SLIP_SEQ_ID, CREATION_DATE, OPERATION_TYPE, AMOUNT_RP, _SOURCE_FILE, _INGESTION_TIME,
+  CASE WHEN SLIP_SEQ_ID IS NULL THEN 'null_key' WHEN CREATION_DATE IS NULL THEN 'null_sequence'
+       WHEN OPERATION_TYPE IS NULL OR OPERATION_TYPE NOT IN ('I','U','D') THEN 'bad_operation'
+       ELSE 'amount_overflow' END AS reason
+FROM slip_changes WHERE SLIP_SEQ_ID IS NULL OR CREATION_DATE IS NULL OR OPERATION_TYPE IS NULL
+  OR OPERATION_TYPE NOT IN ('I','U','D')
+  OR (AMOUNT_RP IS NOT NULL AND TRY_CAST(CAST(AMOUNT_RP AS VARCHAR) AS DECIMAL(18,2)) IS NULL)"""
+
+SLIP_CHANGE_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM slip_changes WHERE SLIP_SEQ_ID IS NOT NULL AND CREATION_DATE IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY SLIP_SEQ_ID ORDER BY
+    CREATION_DATE ASC NULLS FIRST, _INGESTION_TIME ASC NULLS FIRST, _SOURCE_FILE ASC NULLS FIRST,
+    CASE OPERATION_TYPE WHEN 'D' THEN 3 WHEN 'U' THEN 2 WHEN 'I' THEN 1 ELSE 0 END ASC,
+    AMOUNT_RP ASC NULLS FIRST, ITEM_COUNT ASC NULLS FIRST, LINE_COUNT ASC NULLS FIRST,
+    END_DATE ASC NULLS FIRST, START_DATE ASC NULLS FIRST, SITE_ID ASC NULLS FIRST,
+    DURATION ASC NULLS FIRST, TENDER_TYPE ASC NULLS FIRST, OPERATION_TYPE ASC NULLS FIRST) AS v,
+    count(*) OVER (PARTITION BY SLIP_SEQ_ID) AS n
+  FROM d)
+SELECT SLIP_SEQ_ID AS slip_seq_id, CAST(v AS INT) AS version, OPERATION_TYPE AS operation_type,
+       CREATION_DATE AS valid_from,
+       lead(CREATION_DATE) OVER (PARTITION BY SLIP_SEQ_ID ORDER BY v) AS valid_to,
+       TRY_CAST(CAST(AMOUNT_RP AS VARCHAR) AS DECIMAL(18,2)) AS amount_rp,
+       (v = n AND OPERATION_TYPE IS DISTINCT FROM 'D') AS is_current
+FROM r"""
+
+SEQUENCE_TIES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM slip_changes WHERE SLIP_SEQ_ID IS NOT NULL AND CREATION_DATE IS NOT NULL),
+top AS (SELECT SLIP_SEQ_ID, max(CREATION_DATE) AS cd FROM d GROUP BY 1)
+SELECT d.SLIP_SEQ_ID AS slip_seq_id, top.cd AS creation_date, count(*) AS tied_rows,
+       list_sort(list_distinct(list(OPERATION_TYPE) FILTER (WHERE OPERATION_TYPE IS NOT NULL))) AS operations
+FROM d JOIN top ON d.SLIP_SEQ_ID = top.SLIP_SEQ_ID AND d.CREATION_DATE = top.cd
+GROUP BY 1, 2 HAVING count(*) >= 2"""

@@ -168,3 +168,7 @@ SELECT {cols} FROM r WHERE rn = 1 AND operation_type IS DISTINCT FROM 'D'"""
 SEQUENCED_STATE_SQL = _SEQUENCED_TEMPLATE.format(cols=_CONTRACT_COLS, cut="")
 SEQUENCED_STATE_AS_OF_SQL = _SEQUENCED_TEMPLATE.format(
     cols=_CONTRACT_COLS, cut="AND _INGESTION_TIME <= TIMESTAMPTZ '2026-03-15 00:00:00+00'")
+
+# The declared flow starts from an empty state.
+DECLARED_FLOW_STATE_SQL = _SEQUENCED_TEMPLATE.format(
+    cols=_CONTRACT_COLS, cut="").replace("FROM slip_current\n", "FROM slip_current WHERE false\n", 1)

@@ -23,6 +23,8 @@ def _norm(v):
         return (ts.tz_convert("UTC") if ts.tzinfo else ts.tz_localize("UTC")).value // 1000
     if isinstance(v, bool):
         return v
+    if isinstance(v, (list, tuple)) or (hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in list(v))
     if isinstance(v, (int, float, decimal.Decimal)) or type(v).__module__ == "numpy":
         if hasattr(v, "item"):
             v = v.item()

@@ -8,49 +8,23 @@ from compare import assert_same_rows, duck_rows
 TABLES = ["slip_changes", "slip_current", "cdc_cursors", "flow_settings", "landing_files", "landing_lines"]
 
 CASES = {
-    "operation_mix_by_site": (reports.operation_mix_by_site, """
-        SELECT SITE_ID AS site_id, OPERATION_TYPE AS operation_type, count(*) AS changes,
-               count(DISTINCT SLIP_SEQ_ID) AS slips, sum(AMOUNT_RP) AS amount
-        FROM slip_changes GROUP BY ALL"""),
-    "replayed_source_files": (reports.replayed_source_files, """
-        SELECT _SOURCE_FILE AS source_file, count(DISTINCT _INGESTION_TIME) AS runs,
-               min(_INGESTION_TIME) AS first_ingested, max(_INGESTION_TIME) AS last_ingested, count(*) AS rows
-        FROM slip_changes GROUP BY 1 HAVING count(DISTINCT _INGESTION_TIME) >= 2"""),
-    "source_file_audit": (reports.source_file_audit, """
-        SELECT _SOURCE_FILE AS source_file, count(*) AS rows,
-               count(*) FILTER (WHERE OPERATION_TYPE = 'I') AS inserts,
-               count(*) FILTER (WHERE OPERATION_TYPE = 'U') AS updates,
-               count(*) FILTER (WHERE OPERATION_TYPE = 'D') AS deletes,
-               count(*) FILTER (WHERE OPERATION_TYPE IS NULL OR OPERATION_TYPE NOT IN ('I','U','D')) AS other_ops,
-               count(DISTINCT SLIP_SEQ_ID) AS distinct_keys, min(CREATION_DATE) AS min_creation,
-               max(CREATION_DATE) AS max_creation, min(_INGESTION_TIME) AS first_ingested,
-               max(_INGESTION_TIME) AS last_ingested
-        FROM slip_changes GROUP BY 1"""),
-    "orphan_changes": (reports.orphan_changes, """
-        SELECT SLIP_SEQ_ID AS slip_seq_id, OPERATION_TYPE AS operation_type, CREATION_DATE AS creation_date,
-               _SOURCE_FILE AS source_file FROM slip_changes c
-        WHERE OPERATION_TYPE IN ('U','D') AND SLIP_SEQ_ID IS NOT NULL
-          AND SLIP_SEQ_ID NOT IN (SELECT slip_seq_id FROM slip_current)
-          AND SLIP_SEQ_ID NOT IN (SELECT SLIP_SEQ_ID FROM slip_changes
-                                  WHERE OPERATION_TYPE = 'I' AND SLIP_SEQ_ID IS NOT NULL)"""),
-    "top_changed_slips": (reports.top_changed_slips, """
-        SELECT CAST(row_number() OVER (ORDER BY n DESC, k) AS INT) AS rank, k AS slip_seq_id, n AS changes,
-               n / (SELECT count(*) FROM slip_changes) AS share
-        FROM (SELECT SLIP_SEQ_ID AS k, count(*) AS n FROM slip_changes WHERE SLIP_SEQ_ID IS NOT NULL GROUP BY 1)
-        ORDER BY n DESC, k LIMIT 20"""),
-    "backlog_counts": (control.backlog_counts, """
-        SELECT count(*) AS total_rows,
-               count(*) FILTER (WHERE _INGESTION_TIME > coalesce((SELECT max(watermark) FROM cdc_cursors
-                   WHERE target_table = 'silver.retail.slip_current'), TIMESTAMPTZ '1970-01-01 00:00:00+00'))
-               AS new_rows FROM slip_changes"""),
-    "invalid_changes": (lambda s, r: reports.invalid_changes(s.read.parquet(f"{r}/slip_changes.parquet")), """
-        SELECT SLIP_SEQ_ID, CREATION_DATE, OPERATION_TYPE, AMOUNT_RP, _SOURCE_FILE, _INGESTION_TIME,
-          CASE WHEN SLIP_SEQ_ID IS NULL THEN 'null_key' WHEN CREATION_DATE IS NULL THEN 'null_sequence'
-               WHEN OPERATION_TYPE IS NULL OR OPERATION_TYPE NOT IN ('I','U','D') THEN 'bad_operation'
-               ELSE 'amount_overflow' END AS reason
-        FROM slip_changes WHERE SLIP_SEQ_ID IS NULL OR CREATION_DATE IS NULL OR OPERATION_TYPE IS NULL
-          OR OPERATION_TYPE NOT IN ('I','U','D')
-          OR (AMOUNT_RP IS NOT NULL AND TRY_CAST(CAST(AMOUNT_RP AS VARCHAR) AS DECIMAL(18,2)) IS NULL)"""),
+    "operation_mix_by_site": (reports.operation_mix_by_site, reports.OPERATION_MIX_BY_SITE_SQL),
+    "replayed_source_files": (reports.replayed_source_files, reports.REPLAYED_SOURCE_FILES_SQL),
+    "source_file_audit": (reports.source_file_audit, reports.SOURCE_FILE_AUDIT_SQL),
+    "exact_duplicate_changes": (reports.exact_duplicate_changes, reports.EXACT_DUPLICATE_CHANGES_SQL),
+    "orphan_changes": (reports.orphan_changes, reports.ORPHAN_CHANGES_SQL),
+    "top_changed_slips": (reports.top_changed_slips, reports.TOP_CHANGED_SLIPS_SQL),
+    "operation_counts": (reports.operation_counts, reports.OPERATION_COUNTS_SQL),
+    "slip_change_history": (reports.slip_change_history, reports.SLIP_CHANGE_HISTORY_SQL),
+    "sequence_ties": (reports.sequence_ties, reports.SEQUENCE_TIES_SQL),
+    "invalid_changes": (lambda s, r: reports.invalid_changes(s.read.parquet(f"{r}/slip_changes.parquet")),
+                        reports.INVALID_CHANGES_SQL),
+    "backlog_counts": (control.backlog_counts, control.BACKLOG_COUNTS_SQL),
+    "high_watermark": (control.high_watermark, control.HIGH_WATERMARK_SQL),
+    "watermark_filter": (control.watermark_filter, control.WATERMARK_FILTER_SQL),
+    "watermark_lookup": (control.watermark_lookup, control.WATERMARK_LOOKUP_SQL),
+    "upsert_cursors": (control.upsert_cursors, control.UPSERT_CURSORS_SQL),
+    "expect_or_drop": (control.expect_or_drop, control.EXPECT_OR_DROP_SQL),
 }
 
 
