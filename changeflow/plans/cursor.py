@@ -6,7 +6,8 @@ greater (bounded above by the greatest value seen at the start, so the cursor
 describes exactly what was merged), merges them, writes the target, and only
 then upserts the cursor. A crash between the two writes leaves the old cursor;
 the rerun recognises the already stored version by its note and only writes
-the cursor, so the result is the same.
+the cursor, so the result is the same. The target is bucketed by key, so a
+run reads and rewrites only the buckets its slice touches.
 
 The cursor is a single value read once on the driver: turning it into a
 literal lets Parquet skip every row group at or below it.
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 from changeflow.functions.contract import EPOCH, KEY, SILVER_SCHEMA
 from changeflow.operators import fold, merge
 from changeflow.sources import snapshots
+from changeflow.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from changeflow.streaming.bronze import read_bronze
 
 log = logging.getLogger("changeflow.silver_batch")
@@ -81,6 +83,7 @@ class BatchRun:
 def run_cursor_batch(spark: SparkSession, source: str, target: str, control: str, target_name: str,
                      watermark_column: str = "_INGESTION_TIME", per_run: bool = False,
                      max_runs: int | None = None, keys: tuple[str, ...] = (KEY,),
+                     buckets: int = DEFAULT_BUCKETS,
                      after_target_write: Callable[[], None] | None = None) -> BatchRun:
     """One run of the cursor job.
 
@@ -88,7 +91,8 @@ def run_cursor_batch(spark: SparkSession, source: str, target: str, control: str
     per run) instead of as a single batch; ``max_runs`` limits the slice to the
     next that many distinct watermark values.
     """
-    snapshots.create_if_absent(spark, target, SILVER_SCHEMA)
+    table = KeyedTable(spark, target, keys, buckets)
+    table.create_if_absent(SILVER_SCHEMA)
     snapshots.create_if_absent(spark, control, CONTROL_SCHEMA)
     control_df = snapshots.read(spark, control)
     cursor = read_cursor(control_df, target_name)
@@ -105,19 +109,22 @@ def run_cursor_batch(spark: SparkSession, source: str, target: str, control: str
                  .orderBy("w").limit(max_runs).agg(F.max("w")).collect()[0][0])
     slice_ = bronze.where((wm > F.lit(cursor)) & (wm <= F.lit(upper)))
 
-    stored = snapshots.note(spark, target)
+    stored = table.note()
     if stored.get("target_name") == target_name and stored.get("cursor_to") == str(upper):
         log.info("%s: slice up to %s already stored; only the cursor is written", target_name, upper)
-        version = snapshots.latest_version(spark, target)
+        version = table.latest()
     else:
-        state = snapshots.read(spark, target)
+        slice_ = slice_.persist()
+        touched = table.touched(slice_)
+        state = table.read(touched)
         if per_run:
             merged = fold.strict_fold(state, slice_, keys, batch=watermark_column)
         else:
             merged = merge.cdc_merge(state, slice_, keys)
         merged = snapshots.require_non_null(merged, list(keys))
-        version = snapshots.write(merged, target, {"target_name": target_name, "cursor_from": str(cursor),
-                                                  "cursor_to": str(upper)})
+        version = table.replace_buckets(merged, touched, {"target_name": target_name, "cursor_from": str(cursor),
+                                                          "cursor_to": str(upper)})
+        slice_.unpersist()
     if after_target_write:
         after_target_write()
     snapshots.write(advance_cursor(control_df, target_name, upper), control, {"target_name": target_name})

@@ -15,6 +15,7 @@ late change older than a delete stays ignored; readers go through
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 from changeflow.functions.contract import OPERATION, SILVER_SCHEMA, contract_cast
 from changeflow.operators import fold
 from changeflow.sources import snapshots
+from changeflow.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from changeflow.streaming.bronze import stream_bronze
 
 log = logging.getLogger("changeflow.declarative")
@@ -109,9 +111,10 @@ def fold_batch(state: DataFrame, batch: DataFrame, flow: Flow) -> DataFrame:
     return winners.select(*stored_cols, fold.is_delete(flow.delete_when).alias(MARKER))
 
 
-def read_current(spark: SparkSession, target: str, except_columns: list[str] | None = None) -> DataFrame:
+def read_current(spark: SparkSession, target: str, except_columns: list[str] | None = None,
+                 keys: Sequence[str] = ("slip_seq_id",)) -> DataFrame:
     """What readers see: present keys only, contract columns only."""
-    state = snapshots.read(spark, target)
+    state = KeyedTable(spark, target, keys).read()
     hidden = {MARKER, *(except_columns or [])}
     return state.where(~F.col(MARKER)).select(*[c for c in state.columns if c not in hidden])
 
@@ -123,7 +126,8 @@ class FlowRun:
 
 
 def run_flow(spark: SparkSession, flow: Flow, source: str, target: str, checkpoint: str,
-             view_name: str | None = None, totals: str | None = None) -> FlowRun:
+             view_name: str | None = None, totals: str | None = None,
+             buckets: int = DEFAULT_BUCKETS) -> FlowRun:
     """Drain the declared flow once (process what is available, then stop).
 
     ``totals`` optionally names a table kept with per-site current sales after
@@ -131,13 +135,14 @@ def run_flow(spark: SparkSession, flow: Flow, source: str, target: str, checkpoi
     """
     if flow.mode != "sequenced":
         raise ValueError(f"flow {flow.flow_name} is {flow.mode}; use the strict jobs for it")
-    snapshots.create_if_absent(spark, target, state_schema(flow.except_columns))
+    table = KeyedTable(spark, target, flow.keys, buckets)
+    table.create_if_absent(state_schema(flow.except_columns))
     view = view_name or f"{flow.flow_name}_changes"
     register_change_view(spark, source, view)
     run = FlowRun()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stored = snapshots.note(spark, target)
+        stored = table.note()
         if stored.get("checkpoint") == checkpoint and stored.get("batch_id", -1) >= batch_id:
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -150,10 +155,11 @@ def run_flow(spark: SparkSession, flow: Flow, source: str, target: str, checkpoi
                 p, f = run.rule_counts.get(name, (0, 0))
                 run.rule_counts[name] = (p + passed, f + failed)
             kept = apply_expectations(batch, flow.expectations)
-            new_state = fold_batch(snapshots.read(spark, target), kept, flow)
-            snapshots.write(new_state, target, {"checkpoint": checkpoint, "batch_id": batch_id})
+            touched = table.touched(kept)
+            new_state = fold_batch(table.read(touched), kept, flow)
+            table.replace_buckets(new_state, touched, {"checkpoint": checkpoint, "batch_id": batch_id})
             if totals:
-                current = read_current(spark, target, flow.except_columns)
+                current = read_current(spark, target, flow.except_columns, flow.keys)
                 snapshots.write(site_totals(current), totals, {"batch_id": batch_id})
             run.batches.append(batch_id)
         finally:

@@ -8,9 +8,11 @@ single pass, see ``operators.fold``), so the result does not depend on how
 many runs one trigger picks up. A run's files must reach the same
 micro-batch, so ``maxFilesPerTrigger`` stays unset.
 
-Replays are safe: every stored version records the checkpoint and batch id
-that produced it, and a batch that was already stored is skipped when Spark
-replays it after a failure between the table write and the offset commit.
+The target is bucketed by key (``sources.keyed``): a micro-batch reads and
+rewrites only the buckets holding its keys. Replays are safe: every stored
+version records the checkpoint and batch id that produced it, and a batch
+that was already stored is skipped when Spark replays it after a failure
+between the table write and the offset commit.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from changeflow.functions.contract import KEY, SILVER_SCHEMA
 from changeflow.operators import fold
 from changeflow.plans.reports import log_operation_counts, operation_counts_of
 from changeflow.sources import snapshots
+from changeflow.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from changeflow.streaming.bronze import stream_bronze
 
 log = logging.getLogger("changeflow.silver_stream")
@@ -41,7 +44,7 @@ class StreamRun:
 
 def run_strict_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                       quarantine: str | None = None, keys: tuple[str, ...] = (KEY,),
-                      log_counts: bool = True,
+                      log_counts: bool = True, buckets: int = DEFAULT_BUCKETS,
                       after_write: Callable[[int], None] | None = None) -> StreamRun:
     """Drain the bronze stream at ``source`` into the strict current state at ``target``.
 
@@ -49,11 +52,12 @@ def run_strict_stream(spark: SparkSession, source: str, target: str, checkpoint:
     ``after_write`` is called with the batch id after the table write and
     before Spark commits the batch (a hook for failure testing).
     """
-    snapshots.create_if_absent(spark, target, SILVER_SCHEMA)
+    table = KeyedTable(spark, target, keys, buckets)
+    table.create_if_absent(SILVER_SCHEMA)
     run = StreamRun()
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = snapshots.note(spark, target)
+        stored = table.note()
         if stored.get("checkpoint") == checkpoint and stored.get("batch_id", -1) >= batch_id:
             log.info("batch %d already stored; skipping replay", batch_id)
             run.batches_skipped.append(batch_id)
@@ -69,10 +73,10 @@ def run_strict_stream(spark: SparkSession, source: str, target: str, checkpoint:
             if log_counts:
                 winners = fold.run_winners(batch, keys)
                 log_operation_counts(operation_counts_of(winners, "operation_type"), f"batch {batch_id}")
-            state = snapshots.read(spark, target)
-            merged = fold.strict_fold(state, batch, keys)
+            touched = table.touched(batch)
+            merged = fold.strict_fold(table.read(touched), batch, keys)
             merged = snapshots.require_non_null(merged, list(keys))
-            snapshots.write(merged, target, {"checkpoint": checkpoint, "batch_id": batch_id})
+            table.replace_buckets(merged, touched, {"checkpoint": checkpoint, "batch_id": batch_id})
             run.batches_merged.append(batch_id)
             if after_write:
                 after_write(batch_id)
@@ -88,5 +92,5 @@ def run_strict_stream(spark: SparkSession, source: str, target: str, checkpoint:
     return run
 
 
-def read_state(spark: SparkSession, target: str) -> DataFrame:
-    return snapshots.read(spark, target)
+def read_state(spark: SparkSession, target: str, keys: tuple[str, ...] = (KEY,)) -> DataFrame:
+    return KeyedTable(spark, target, keys).read()

@@ -11,6 +11,7 @@ import brute
 from changeflow.functions.contract import KEY
 from changeflow.plans import cursor, jobs
 from changeflow.sources import layout, snapshots
+from changeflow.sources.keyed import KeyedTable
 from changeflow.streaming import bronze as bronze_io
 from changeflow.streaming import declarative, ingest, silver
 from compare import assert_same_rows
@@ -33,7 +34,7 @@ def test_stream_replay_after_failure_and_rerun(spark, small, workspace):
     log = spark.read.parquet(f"{small}/slip_changes.parquet")
     cut = F.col("_INGESTION_TIME") < F.lit(dt.datetime(2026, 3, 10, tzinfo=UTC))
     log.where(cut).write.parquet(f"{workspace}/bronze/a")
-    snapshots.write(spark.read.parquet(f"{small}/slip_current.parquet"), f"{workspace}/t")
+    KeyedTable(spark, f"{workspace}/t", [KEY], 8).write_full(spark.read.parquet(f"{small}/slip_current.parquet"))
     silver.run_strict_stream(spark, f"{workspace}/bronze", f"{workspace}/t", f"{workspace}/ck")
     log.where(~cut).write.parquet(f"{workspace}/bronze/b")
 
@@ -53,7 +54,7 @@ def test_stream_replay_after_failure_and_rerun(spark, small, workspace):
 
 def test_cursor_job_recovers_between_writes(spark, small, workspace):
     source = f"{small}/slip_changes.parquet"
-    snapshots.write(spark.read.parquet(f"{small}/slip_current.parquet"), f"{workspace}/t")
+    KeyedTable(spark, f"{workspace}/t", [KEY], 8).write_full(spark.read.parquet(f"{small}/slip_current.parquet"))
     snapshots.write(spark.read.parquet(f"{small}/cdc_cursors.parquet"), f"{workspace}/c")
     name = "silver.retail.slip_current"
 
@@ -70,7 +71,7 @@ def test_cursor_job_recovers_between_writes(spark, small, workspace):
     log = pd.read_parquet(source)
     cur = pd.read_parquet(f"{small}/slip_current.parquet")
     w = pd.read_parquet(f"{small}/cdc_cursors.parquet").set_index("target_table").watermark[name]
-    assert_same_rows(snapshots.read(spark, f"{workspace}/t").toPandas(),
+    assert_same_rows(silver.read_state(spark, f"{workspace}/t").toPandas(),
                      brute.strict_one_batch(cur, log[log._INGESTION_TIME > w]))
     assert snapshots.read(spark, f"{workspace}/c").count() == 4
 
@@ -153,3 +154,19 @@ def test_null_key_write_fails_and_keeps_previous_version(spark, small, workspace
         snapshots.write(snapshots.require_non_null(bad, [KEY]), f"{workspace}/t")
     assert snapshots.read(spark, f"{workspace}/t").exceptAll(cur).count() == 0
     assert snapshots.latest_version(spark, f"{workspace}/t") == 1
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, small, workspace):
+    cur = spark.read.parquet(f"{small}/slip_current.parquet")
+    table = KeyedTable(spark, f"{workspace}/k", [KEY], 16)
+    table.write_full(cur)
+    one_key = cur.orderBy(KEY).limit(1)
+    touched = table.touched(one_key)
+    assert len(touched) == 1
+    table.replace_buckets(table.read(touched).join(one_key.select(KEY), KEY, "left_anti"), touched)
+    m = table.manifest()
+    assert m["rewritten"] == touched or m["rewritten"] == []
+    assert sum(1 for b, v in m["parts"].items() if v == 2) <= 1
+    after = table.read()
+    assert after.count() == cur.count() - 1
+    assert after.exceptAll(cur).count() == 0
