@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.contract import (DELETE, INSERT, KEY, OPERATION, SILVER_COLUMNS, UPDATE,
+from changeflow.functions.contract import (DELETE, EPOCH, INSERT, KEY, OPERATION, SILVER_COLUMNS, UPDATE,
                                            contract_cast)
 from changeflow.operators import fold, merge
 from changeflow.plans import cursor
@@ -83,6 +83,37 @@ def expectation_metrics(spark: SparkSession, root: str) -> DataFrame:
     return rows.agg(*aggs).selectExpr(f"stack({len(rules)}, {stacked}) AS (flow_name, rule_name, passed, failed)")
 
 
+def cursor_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per control-table target: rows and ingestion runs waiting past its cursor, oldest waiting run.
+
+    The log is first reduced to one row per ingestion run (runs are hourly,
+    so this grows with time, not with data); the cursors are then placed on
+    that timeline and one ordered window gives, for each cursor, what lies
+    after it. No join is needed.
+    """
+    wh = Warehouse(spark, root)
+    runs = (wh.changes().groupBy(F.col("_INGESTION_TIME").alias("t")).agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(None).cast("string").alias("target_table"), "t", "n", F.lit(0).alias("kind")))
+    marks = wh.cursors().select("target_table",
+                                F.coalesce(F.col("watermark"), F.to_timestamp(F.lit(EPOCH))).alias("t"),
+                                F.lit(0).cast("bigint").alias("n"), F.lit(1).alias("kind"))
+    timeline = Window.orderBy("t", "kind")
+    upto = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = timeline.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    everything = Window.partitionBy(F.lit(1))
+    u = (runs.unionByName(marks)
+         .withColumn("rows_upto", F.sum("n").over(upto))
+         .withColumn("runs_upto", F.sum(1 - F.col("kind")).over(upto))
+         .withColumn("next_run", F.first(F.when(F.col("kind") == 0, F.col("t")), ignorenulls=True).over(after))
+         .withColumn("total_rows", F.sum("n").over(everything))
+         .withColumn("total_runs", F.sum(1 - F.col("kind")).over(everything)))
+    return (u.where(F.col("kind") == 1)
+            .select("target_table", F.col("t").alias("watermark"),
+                    (F.col("total_rows") - F.col("rows_upto")).cast("bigint").alias("waiting_rows"),
+                    (F.col("total_runs") - F.col("runs_upto")).cast("bigint").alias("waiting_runs"),
+                    F.col("next_run").alias("oldest_waiting_run")))
+
+
 def _sql_text(text: str) -> str:
     """Text for a single-quoted SQL literal."""
     return text.replace("'", "''")
@@ -143,23 +174,25 @@ def batching_sensitivity(spark: SparkSession, root: str) -> DataFrame:
                     F.col("r_amount_rp").alias("run_batches_amount_rp"))
 
 
-def late_changes(state: DataFrame, changes: DataFrame, keys: tuple[str, ...] = (KEY,)) -> DataFrame:
-    """Batch-winning updates older than the row stored for their key when they arrive.
+def strict_outcomes(state: DataFrame, changes: DataFrame, keys: tuple[str, ...] = (KEY,)) -> DataFrame:
+    """What the strict merge did with each batch-winning change, run by run.
 
     Replays the strict rules with window functions over each key's run
-    winners (at most one per run): runs are cut into segments at each delete;
-    inside a segment the row is established by the stored row or the first
-    insert, and the stored sequence before a run is the running maximum of the
-    established sequence and the accepted updates (a null established sequence
-    locks the row).
+    winners (at most one per run, so no key grows past the number of runs):
+    runs are cut into segments at each delete; inside a segment the row is
+    established by the stored row or the first insert, and the stored
+    sequence before a run is the running maximum of the established sequence
+    and the accepted updates (a null established sequence locks the row).
+    Each change gets an outcome: inserted, updated, deleted, or ignored with
+    the reason (present, absent, stale, null_sequence, operation).
     """
     columns = [c for c in state.columns]
-    events = (fold.run_winners(changes, keys)
-              .withColumn("_kind", F.when(F.col(OPERATION) == INSERT, 1).when(F.col(OPERATION) == UPDATE, 2)
-                          .when(F.col(OPERATION) == DELETE, 3))
-              .where(F.col("_kind").isNotNull()))
-    stored = state.select(*columns, F.lit(-(2 ** 63)).cast("long").alias("_pos"), F.lit(0).alias("_kind"))
-    both = stored.unionByName(events.select(*columns, "_pos", "_kind"))
+    kind = (F.when(F.col(OPERATION) == INSERT, 1).when(F.col(OPERATION) == UPDATE, 2)
+            .when(F.col(OPERATION) == DELETE, 3).otherwise(4))
+    events = fold.run_winners(changes, keys).withColumn("_kind", kind)
+    stored = state.select(*columns, F.lit(None).cast("string").alias(OPERATION),
+                          F.lit(-(2 ** 63)).cast("long").alias("_pos"), F.lit(0).alias("_kind"))
+    both = stored.unionByName(events.select(*columns, OPERATION, "_pos", "_kind"))
     by_time = Window.partitionBy(*keys).orderBy("_pos")
     seg = F.coalesce(F.sum(F.when(F.col("_kind") == 3, 1).otherwise(0))
                      .over(by_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -172,11 +205,31 @@ def late_changes(state: DataFrame, changes: DataFrame, keys: tuple[str, ...] = (
                         .when((F.col("_kind") == 2) & (F.col("_pos") > F.col("_est")), F.col("creation_date"))))
     before = Window.partitionBy(*keys, "_seg").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     both = both.withColumn("_stored_seq", F.when(~F.col("_est_null"), F.max("_eff").over(before)))
-    return (both.where((F.col("_kind") == 2) & (F.col("_est") < F.col("_pos"))
-                       & F.col("creation_date").isNotNull() & F.col("_stored_seq").isNotNull()
-                       & (F.col("creation_date") < F.col("_stored_seq")))
-            .select(KEY, "creation_date", F.col("_stored_seq").alias("stored_creation_date"),
-                    F.col("_ingestion_time").alias("ingestion_time")))
+    present = F.coalesce(F.col("_est") < F.col("_pos"), F.lit(False))
+    seq = F.col("creation_date")
+    outcome = (F.when(F.col("_kind") == 4, "ignored_operation")
+               .when(F.col("_kind") == 1, F.when(present, "ignored_present").otherwise("inserted"))
+               .when(F.col("_kind") == 3, F.when(present, "deleted").otherwise("ignored_absent"))
+               .when(~present, "ignored_absent")
+               .when(seq.isNull() | F.col("_stored_seq").isNull(), "ignored_null_sequence")
+               .when(seq >= F.col("_stored_seq"), "updated")
+               .otherwise("ignored_stale"))
+    return (both.where(F.col("_kind") > 0)
+            .select(*keys, OPERATION, "creation_date", F.col("_stored_seq").alias("stored_creation_date"),
+                    F.col("_ingestion_time").alias("ingestion_time"), outcome.alias("outcome")))
+
+
+def late_changes(state: DataFrame, changes: DataFrame, keys: tuple[str, ...] = (KEY,)) -> DataFrame:
+    """Batch-winning updates older than the row stored for their key when they arrive."""
+    return (strict_outcomes(state, changes, keys).where(F.col("outcome") == "ignored_stale")
+            .select(*keys, "creation_date", "stored_creation_date", "ingestion_time"))
+
+
+def merge_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per ingestion run: how many batch-winning changes the strict merge applied or ignored, and why."""
+    wh = Warehouse(spark, root)
+    return (strict_outcomes(wh.current(), wh.changes())
+            .groupBy("ingestion_time", "outcome").agg(F.count(F.lit(1)).alias("changes")))
 
 
 def late_change_handling(spark: SparkSession, root: str) -> DataFrame:
@@ -216,3 +269,27 @@ SELECT SLIP_SEQ_ID AS slip_seq_id, CREATION_DATE AS creation_date, SITE_ID AS si
        TRY_CAST(CAST(AMOUNT_RP AS VARCHAR) AS DECIMAL(18,2)) AS amount_rp, LINE_COUNT AS line_count,
        _INGESTION_TIME AS _ingestion_time, _SOURCE_FILE AS _source_file, OPERATION_TYPE AS operation_type
 FROM slip_changes WHERE SLIP_SEQ_ID IS NOT NULL"""
+
+SILVER_CHANGE_FEED_SQL = f"""
+WITH a AS ({state_queries.SEQUENCED_STATE_SQL})
+SELECT coalesce(b.slip_seq_id, a.slip_seq_id) AS slip_seq_id,
+       CASE WHEN b.slip_seq_id IS NULL THEN 'insert' WHEN a.slip_seq_id IS NULL THEN 'delete' ELSE 'update' END
+         AS change,
+       b.amount_rp AS before_amount_rp, a.amount_rp AS after_amount_rp
+FROM slip_current b FULL OUTER JOIN a ON b.slip_seq_id = a.slip_seq_id
+WHERE b.slip_seq_id IS NULL OR a.slip_seq_id IS NULL
+   OR (b.creation_date IS DISTINCT FROM a.creation_date OR b.site_id IS DISTINCT FROM a.site_id
+       OR b.start_date IS DISTINCT FROM a.start_date OR b.end_date IS DISTINCT FROM a.end_date
+       OR b.duration IS DISTINCT FROM a.duration OR b.item_count IS DISTINCT FROM a.item_count
+       OR b.amount_rp IS DISTINCT FROM a.amount_rp OR b.line_count IS DISTINCT FROM a.line_count
+       OR b._ingestion_time IS DISTINCT FROM a._ingestion_time OR b._source_file IS DISTINCT FROM a._source_file)"""
+
+CURSOR_BACKLOG_SQL = """
+SELECT c.target_table, coalesce(c.watermark, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS watermark,
+       (SELECT count(*) FROM slip_changes
+        WHERE _INGESTION_TIME > coalesce(c.watermark, TIMESTAMPTZ '1970-01-01 00:00:00+00')) AS waiting_rows,
+       (SELECT count(DISTINCT _INGESTION_TIME) FROM slip_changes
+        WHERE _INGESTION_TIME > coalesce(c.watermark, TIMESTAMPTZ '1970-01-01 00:00:00+00')) AS waiting_runs,
+       (SELECT min(_INGESTION_TIME) FROM slip_changes
+        WHERE _INGESTION_TIME > coalesce(c.watermark, TIMESTAMPTZ '1970-01-01 00:00:00+00')) AS oldest_waiting_run
+FROM cdc_cursors c"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.contract import BRONZE_SCHEMA, FEED_COLUMNS, KEY
 from changeflow.operators import merge
 from changeflow.plans import reports
+from changeflow.plans import state as state_queries
 from changeflow.session import new_workspace
 from changeflow.sources import export, landing, layout, snapshots
 from changeflow.sources.warehouse import SLIP_CHANGES, Warehouse
@@ -27,6 +28,10 @@ RUN_CLOCK = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 # Reference SQL (DuckDB dialect): round trips return their input unchanged.
 STORED_STATE_SQL = "SELECT * FROM slip_current"
 WHOLE_LOG_SQL = "SELECT * FROM slip_changes"
+HOURLY_CHANGE_VOLUME_SQL = """
+SELECT date_trunc('hour', CREATION_DATE) AS window_start, OPERATION_TYPE AS operation_type,
+       count(*) AS changes, sum(AMOUNT_RP) AS amount
+FROM slip_changes WHERE CREATION_DATE IS NOT NULL GROUP BY 1, 2"""
 LOG_FROM_MID_MARCH_SQL = "SELECT * FROM slip_changes WHERE _INGESTION_TIME >= TIMESTAMPTZ '2026-03-15 00:00:00+00'"
 
 
@@ -56,7 +61,7 @@ def stream_site_totals(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "site-totals")
     declarative.run_flow(spark, flow, wh.path(SLIP_CHANGES), f"{ws}/state", f"{ws}/checkpoint",
                          totals=f"{ws}/totals")
-    return snapshots.read(spark, f"{ws}/totals")
+    return declarative.read_site_totals(spark, f"{ws}/totals")
 
 
 def hourly_change_volume_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -171,3 +176,13 @@ def inferred_landing_schema_stored(spark: SparkSession, root: str) -> DataFrame:
     stored = ingest.load_schema(spark, ws)
     return spark.createDataFrame([(f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(stored.fields)],
                                  "column_name string, data_type string, position int")
+
+
+STREAM_SITE_TOTALS_SQL = f"""
+WITH s AS ({state_queries.DECLARED_FLOW_STATE_SQL})
+SELECT site_id, count(*) AS slips, CAST(sum(amount_rp) AS DECIMAL(28,2)) AS amount_rp FROM s GROUP BY 1"""
+
+# Data lines per landed file: line 2 on, not empty once a trailing carriage return is dropped.
+LANDED_LINES_PER_FILE_SQL = """
+SELECT file_path, count(*) AS rows FROM landing_lines
+WHERE line_no > 1 AND regexp_replace(line, '\r$', '') <> '' GROUP BY 1"""

@@ -403,3 +403,24 @@ SELECT d.SLIP_SEQ_ID AS slip_seq_id, top.cd AS creation_date, count(*) AS tied_r
        list_sort(list_distinct(list(OPERATION_TYPE) FILTER (WHERE OPERATION_TYPE IS NOT NULL))) AS operations
 FROM d JOIN top ON d.SLIP_SEQ_ID = top.SLIP_SEQ_ID AND d.CREATION_DATE = top.cd
 GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+SITE_DAILY_SALES_SQL = f"""
+WITH s AS ({state_queries.SEQUENCED_STATE_SQL})
+SELECT site_id, CAST(timezone('UTC', start_date) AS DATE) AS sale_day, count(*) AS slips,
+       CAST(sum(amount_rp) AS DECIMAL(28,2)) AS amount_rp
+FROM s GROUP BY 1, 2"""
+
+SITE_NET_CHANGE_SQL = f"""
+WITH a AS ({state_queries.SEQUENCED_STATE_SQL}),
+b AS (SELECT site_id, count(*) AS n, CAST(sum(amount_rp) AS DECIMAL(28,2)) AS amt FROM slip_current GROUP BY 1),
+c AS (SELECT site_id, count(*) AS n, CAST(sum(amount_rp) AS DECIMAL(28,2)) AS amt FROM a GROUP BY 1)
+SELECT coalesce(b.site_id, c.site_id) AS site_id, coalesce(b.n, 0) AS slips_before, coalesce(c.n, 0) AS slips_after,
+       b.amt AS amount_before, c.amt AS amount_after,
+       CAST(coalesce(c.amt, 0) - coalesce(b.amt, 0) AS DECIMAL(29,2)) AS amount_diff
+FROM b FULL OUTER JOIN c ON b.site_id IS NOT DISTINCT FROM c.site_id"""
+
+DELETE_TOMBSTONES_SQL = f"""
+WITH w AS ({state_queries.SEQUENCED_WINNERS_SQL})
+SELECT w.slip_seq_id, w.creation_date AS deleted_at, w._ingestion_time AS ingestion_time,
+       w.slip_seq_id IN (SELECT slip_seq_id FROM slip_current) AS was_stored
+FROM w WHERE w.operation_type = 'D'"""

@@ -172,3 +172,11 @@ SEQUENCED_STATE_AS_OF_SQL = _SEQUENCED_TEMPLATE.format(
 # The declared flow starts from an empty state.
 DECLARED_FLOW_STATE_SQL = _SEQUENCED_TEMPLATE.format(
     cols=_CONTRACT_COLS, cut="").replace("FROM slip_current\n", "FROM slip_current WHERE false\n", 1)
+
+# Winners including delete markers (the sequenced state before markers are hidden).
+SEQUENCED_WINNERS_SQL = _SEQUENCED_TEMPLATE.format(cols=_CONTRACT_COLS + ", operation_type", cut="").replace(
+    "WHERE rn = 1 AND operation_type IS DISTINCT FROM 'D'", "WHERE rn = 1").replace(
+    "SELECT slip_seq_id, creation_date, site_id, start_date, end_date, duration, item_count, amount_rp, "
+    "line_count, _ingestion_time, _source_file, operation_type, 'I' AS operation_type",
+    "SELECT slip_seq_id, creation_date, site_id, start_date, end_date, duration, item_count, amount_rp, "
+    "line_count, _ingestion_time, _source_file, 'I' AS operation_type")

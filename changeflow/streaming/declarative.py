@@ -156,11 +156,12 @@ def run_flow(spark: SparkSession, flow: Flow, source: str, target: str, checkpoi
                 run.rule_counts[name] = (p + passed, f + failed)
             kept = apply_expectations(batch, flow.expectations)
             touched = table.touched(kept)
-            new_state = fold_batch(table.read(touched), kept, flow)
+            old_state = table.read(touched)
+            new_state = fold_batch(old_state, kept, flow)
             table.replace_buckets(new_state, touched, {"checkpoint": checkpoint, "batch_id": batch_id})
             if totals:
-                current = read_current(spark, target, flow.except_columns, flow.keys)
-                snapshots.write(site_totals(current), totals, {"batch_id": batch_id})
+                update_site_totals(spark, totals, old_state.where(~F.col(MARKER)),
+                                   table.read(touched).where(~F.col(MARKER)), batch_id)
             run.batches.append(batch_id)
         finally:
             batch.unpersist()
@@ -174,6 +175,49 @@ def run_flow(spark: SparkSession, flow: Flow, source: str, target: str, checkpoi
     return run
 
 
+TOTALS_SCHEMA = T.StructType([T.StructField("site_id", T.IntegerType()), T.StructField("slips", T.LongType()),
+                              T.StructField("amount_sum", T.DecimalType(28, 2)),
+                              T.StructField("amount_n", T.LongType())])
+
+
 def site_totals(current: DataFrame) -> DataFrame:
     return (current.groupBy("site_id")
             .agg(F.count(F.lit(1)).alias("slips"), F.sum("amount_rp").cast("decimal(28,2)").alias("amount_rp")))
+
+
+def site_deltas(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per site: change in present slips, amount sum and non-null amount count."""
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.groupBy("site_id").agg((F.count(F.lit(1)) * sign).alias("d_slips"),
+                                           (F.sum("amount_rp") * sign).alias("d_amount"),
+                                           (F.count("amount_rp") * sign).alias("d_n"))
+    return (signed(after, 1).unionByName(signed(before, -1))
+            .groupBy("site_id").agg(F.sum("d_slips").alias("d_slips"),
+                                    F.coalesce(F.sum("d_amount"), F.lit(0)).alias("d_amount"),
+                                    F.sum("d_n").alias("d_n")))
+
+
+def update_site_totals(spark: SparkSession, totals: str, before: DataFrame, after: DataFrame, batch_id: int) -> None:
+    """Apply one micro-batch's per-site deltas to the (small, one row per site) totals table.
+
+    Only the rows of buckets the batch touched are aggregated, so the work
+    follows the batch; the totals table itself has one row per site.
+    """
+    previous = (snapshots.read(spark, totals) if snapshots.exists(spark, totals)
+                else spark.createDataFrame([], TOTALS_SCHEMA))
+    d = site_deltas(before, after).alias("d")
+    p = previous.alias("p")
+    j = p.join(d, F.col("p.site_id").eqNullSafe(F.col("d.site_id")), "full_outer")
+    updated = j.select(
+        F.coalesce(F.col("p.site_id"), F.col("d.site_id")).alias("site_id"),
+        (F.coalesce(F.col("p.slips"), F.lit(0)) + F.coalesce(F.col("d.d_slips"), F.lit(0))).cast("bigint").alias("slips"),
+        (F.coalesce(F.col("p.amount_sum"), F.lit(0)) + F.coalesce(F.col("d.d_amount"), F.lit(0)))
+        .cast("decimal(28,2)").alias("amount_sum"),
+        (F.coalesce(F.col("p.amount_n"), F.lit(0)) + F.coalesce(F.col("d.d_n"), F.lit(0))).cast("bigint").alias("amount_n"))
+    snapshots.write(updated.where(F.col("slips") > 0).coalesce(1), totals, {"batch_id": batch_id})
+
+
+def read_site_totals(spark: SparkSession, totals: str) -> DataFrame:
+    """Per-site current sales: present slips and amount sum (null when no amount is known)."""
+    t = snapshots.read(spark, totals)
+    return t.select("site_id", "slips", F.when(F.col("amount_n") > 0, F.col("amount_sum")).alias("amount_rp"))

@@ -99,3 +99,42 @@ def strict_one_batch(current: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFra
     state = {r["slip_seq_id"]: r for r in current.to_dict("records")}
     apply_strict(state, changes.to_dict("records"))
     return pd.DataFrame(list(state.values()), columns=CONTRACT)
+
+
+def strict_outcomes_by_runs(current: pd.DataFrame, changes: pd.DataFrame) -> list[tuple]:
+    """(key, ingestion time, outcome) for every batch winner, merging run after run."""
+    current, changes = utc(current), utc(changes)
+    state = {r["slip_seq_id"]: r for r in current.to_dict("records")}
+    by_run: dict = {}
+    for r in changes.to_dict("records"):
+        by_run.setdefault(r["_INGESTION_TIME"], []).append(r)
+    out = []
+    for t in sorted(by_run):
+        winners: dict = {}
+        for r in by_run[t]:
+            k = r["SLIP_SEQ_ID"]
+            if _null(k):
+                continue
+            if k not in winners or change_key(r) > change_key(winners[k]):
+                winners[k] = r
+        for k, r in winners.items():
+            op = r["OPERATION_TYPE"]
+            if op not in ("I", "U", "D"):
+                outcome = "ignored_operation"
+            elif op == "I":
+                outcome = "ignored_present" if k in state else "inserted"
+            elif op == "D":
+                outcome = "deleted" if k in state else "ignored_absent"
+            elif k not in state:
+                outcome = "ignored_absent"
+            else:
+                new, old = r["CREATION_DATE"], state[k]["creation_date"]
+                if _null(new) or _null(old):
+                    outcome = "ignored_null_sequence"
+                elif new >= old:
+                    outcome = "updated"
+                else:
+                    outcome = "ignored_stale"
+            out.append((k, t, outcome))
+        apply_strict(state, by_run[t])
+    return out

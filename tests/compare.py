@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 from collections import Counter
 
@@ -42,6 +43,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
         return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).tz_localize("UTC").value // 1000
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v

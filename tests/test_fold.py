@@ -92,3 +92,17 @@ def test_late_updates_are_listed_and_never_applied(spark, small):
         assert r.creation_date < r.stored_creation_date
         if r.slip_seq_id in final and final[r.slip_seq_id].creation_date is not None:
             assert final[r.slip_seq_id].creation_date >= r.stored_creation_date
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_strict_outcomes_label_every_batch_winner(spark, request, which):
+    root = request.getfixturevalue(which)
+    cur = pd.read_parquet(f"{root}/slip_current.parquet")
+    log = pd.read_parquet(f"{root}/slip_changes.parquet")
+    expected = sorted((int(k), pd.Timestamp(t).value // 1000, o) for k, t, o in brute.strict_outcomes_by_runs(cur, log))
+    got = control.strict_outcomes(spark.read.parquet(f"{root}/slip_current.parquet"),
+                                  spark.read.parquet(f"{root}/slip_changes.parquet")).toPandas()
+    got = sorted((int(r.slip_seq_id), pd.Timestamp(r.ingestion_time, tz="UTC").value // 1000
+                  if pd.Timestamp(r.ingestion_time).tzinfo is None else pd.Timestamp(r.ingestion_time).value // 1000,
+                  r.outcome) for r in got.itertuples())
+    assert got == expected

@@ -170,3 +170,19 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, small, workspace):
     after = table.read()
     assert after.count() == cur.count() - 1
     assert after.exceptAll(cur).count() == 0
+
+
+def test_site_totals_kept_incrementally_equal_a_full_recount(spark, small, workspace):
+    flows = spark.read.parquet(f"{small}/flow_settings.parquet")
+    flow = declarative.load_flow(flows, "slip_silver_declared")
+    log = spark.read.parquet(f"{small}/slip_changes.parquet")
+    cut = F.col("_INGESTION_TIME") < F.lit(dt.datetime(2026, 3, 12, tzinfo=UTC))
+    log.where(cut).write.parquet(f"{workspace}/bronze/a")
+    declarative.run_flow(spark, flow, f"{workspace}/bronze", f"{workspace}/s", f"{workspace}/ck",
+                         totals=f"{workspace}/totals", buckets=8)
+    log.where(~cut).write.parquet(f"{workspace}/bronze/b")
+    declarative.run_flow(spark, flow, f"{workspace}/bronze", f"{workspace}/s", f"{workspace}/ck",
+                         totals=f"{workspace}/totals", buckets=8)
+    kept = declarative.read_site_totals(spark, f"{workspace}/totals")
+    recount = declarative.site_totals(declarative.read_current(spark, f"{workspace}/s", flow.except_columns))
+    assert kept.exceptAll(recount).count() == 0 and recount.exceptAll(kept).count() == 0
