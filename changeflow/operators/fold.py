@@ -73,9 +73,14 @@ def strict_fold(state: DataFrame, changes: DataFrame, keys: Sequence[str] = (KEY
     ``batch`` names the column whose distinct values are the batches, applied
     in ascending order (``None``: all changes form one batch).
     """
+    return fold_run_winners(state, run_winners(changes, keys, batch), keys, sequence)
+
+
+def fold_run_winners(state: DataFrame, winners: DataFrame, keys: Sequence[str] = (KEY,),
+                     sequence: str = SEQUENCE) -> DataFrame:
+    """Strict fold of precomputed run winners (``run_winners``) into ``state``."""
     columns = state.columns
-    events = (run_winners(changes, keys, batch)
-              .withColumn("_kind", _kind(F.col(OPERATION)))
+    events = (winners.withColumn("_kind", _kind(F.col(OPERATION)))
               .where(F.col("_kind").isNotNull())
               .select(*columns, "_pos", "_kind"))
     stored = state.select(*columns, F.lit(_BEFORE_ALL).cast("long").alias("_pos"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from changeflow.plans import state as state_queries
 from changeflow.sources.warehouse import Warehouse
 from changeflow.streaming import declarative
 
+log = logging.getLogger("changeflow.control")
+
 CURRENT_TARGET = "silver.retail.slip_current"
 DECLARED_FLOW = "slip_silver_declared"
 
@@ -56,10 +60,17 @@ def upsert_cursors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expect_or_drop(spark: SparkSession, root: str) -> DataFrame:
-    """Typed changes passing every expectation of the declared flow (null fails)."""
+    """Typed changes passing every expectation of the declared flow (null fails).
+
+    The rows dropped by each rule are counted in one aggregation and logged.
+    """
     wh = Warehouse(spark, root)
     flow = declarative.load_flow(wh.flows(), DECLARED_FLOW)
-    return declarative.apply_expectations(contract_cast(wh.changes()), flow.expectations)
+    typed = contract_cast(wh.changes())
+    for r in declarative.expectation_counts(typed, flow.expectations).collect():
+        log.info("flow %s: expectation %s dropped %d of %d rows", flow.flow_name, r["rule_name"],
+                 r["failed"], r["passed"] + r["failed"])
+    return declarative.apply_expectations(typed, flow.expectations)
 
 
 def expectation_metrics(spark: SparkSession, root: str) -> DataFrame:

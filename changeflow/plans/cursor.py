@@ -70,6 +70,20 @@ def backlog_stats(source: DataFrame, column: str, cursor: dt.datetime) -> DataFr
                       F.max(F.when(newer, c)).alias("new_watermark"))
 
 
+def backlog(source: DataFrame, column: str, cursor: dt.datetime) -> tuple[int, int, dt.datetime | None]:
+    """(total rows, rows newer than the cursor, newest value among them) for the job's log line.
+
+    The total is a bare count, which Parquet answers from file footers when
+    aggregate pushdown is on; the newer rows carry a literal filter, so row
+    groups at or below the cursor are skipped by their statistics. Neither
+    reads the whole column.
+    """
+    c = F.col(column)
+    total = source.select(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
+    newer = source.where(c > F.lit(cursor)).agg(F.count(F.lit(1)).alias("n"), F.max(c).alias("w")).collect()[0]
+    return total, newer["n"], newer["w"]
+
+
 @dataclass
 class BatchRun:
     cursor_before: dt.datetime
@@ -97,12 +111,11 @@ def run_cursor_batch(spark: SparkSession, source: str, target: str, control: str
     control_df = snapshots.read(spark, control)
     cursor = read_cursor(control_df, target_name)
     bronze = read_bronze(spark, source)
-    stats = backlog_stats(bronze, watermark_column, cursor).collect()[0]
-    log.info("%s: %d total rows, %d newer than %s", target_name, stats["total_rows"], stats["new_rows"], cursor)
-    upper = stats["new_watermark"]
+    total_rows, new_rows, upper = backlog(bronze, watermark_column, cursor)
+    log.info("%s: %d total rows, %d newer than %s", target_name, total_rows, new_rows, cursor)
     if upper is None:
         log.info("%s: nothing newer than %s; target and cursor untouched", target_name, cursor)
-        return BatchRun(cursor, cursor, stats["total_rows"], 0, False, None)
+        return BatchRun(cursor, cursor, total_rows, 0, False, None)
     wm = F.col(watermark_column)
     if max_runs:
         upper = (bronze.where(wm > F.lit(cursor)).select(wm.alias("w")).distinct()
@@ -129,7 +142,7 @@ def run_cursor_batch(spark: SparkSession, source: str, target: str, control: str
         after_target_write()
     snapshots.write(advance_cursor(control_df, target_name, upper), control, {"target_name": target_name})
     log.info("%s: cursor advanced to %s", target_name, upper)
-    return BatchRun(cursor, upper, stats["total_rows"], stats["new_rows"], True, version)
+    return BatchRun(cursor, upper, total_rows, new_rows, True, version)
 
 
 def catch_up(spark: SparkSession, source: str, target: str, control: str, target_name: str,

@@ -65,23 +65,24 @@ def run_strict_stream(spark: SparkSession, source: str, target: str, checkpoint:
         if batch.isEmpty():
             run.batches_skipped.append(batch_id)
             return
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # Each key's latest change per ingestion run, computed once and reused
+        # for the counts, the touched buckets and the fold.
+        winners = fold.run_winners(batch, keys).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if quarantine:
                 nulls = fold.null_key_rows(batch, keys)
                 nulls.write.mode("overwrite").parquet(f"{quarantine}/batch-{batch_id:08d}")
             if log_counts:
-                winners = fold.run_winners(batch, keys)
                 log_operation_counts(operation_counts_of(winners, "operation_type"), f"batch {batch_id}")
-            touched = table.touched(batch)
-            merged = fold.strict_fold(table.read(touched), batch, keys)
+            touched = table.touched(winners)
+            merged = fold.fold_run_winners(table.read(touched), winners, keys)
             merged = snapshots.require_non_null(merged, list(keys))
             table.replace_buckets(merged, touched, {"checkpoint": checkpoint, "batch_id": batch_id})
             run.batches_merged.append(batch_id)
             if after_write:
                 after_write(batch_id)
         finally:
-            batch.unpersist()
+            winners.unpersist()
 
     query = (stream_bronze(spark, source).writeStream
              .foreachBatch(merge_batch)
