@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.contract import KEY, contract_cast, target_projection
+from changeflow.functions.contract import contract_cast, target_projection
 from changeflow.operators import fold, merge
 from changeflow.operators.latest import latest_per_key
 from changeflow.sources.warehouse import Warehouse

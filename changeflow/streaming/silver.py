@@ -23,7 +23,6 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changeflow.functions.contract import KEY, SILVER_SCHEMA
 from changeflow.operators import fold
