@@ -138,3 +138,40 @@ def strict_outcomes_by_runs(current: pd.DataFrame, changes: pd.DataFrame) -> lis
             out.append((k, t, outcome))
         apply_strict(state, by_run[t])
     return out
+
+
+# --- landing lines, parsed with Python's csv module ------------------------------
+
+def _fields(line: str) -> list[str]:
+    import csv
+    return next(csv.reader([line])) if line != "" else [""]
+
+
+def landing_parse(lines: pd.DataFrame) -> dict:
+    """file_path -> (header names, [(line_no, raw line, fields)]) for data lines."""
+    out: dict = {}
+    for path, g in lines.sort_values("line_no").groupby("file_path"):
+        rows = list(g.itertuples(index=False))
+        header_line = [r.line for r in rows if r.line_no == 1]
+        header = ([h.strip().upper() for h in _fields(header_line[0].rstrip("\r").lstrip("\ufeff"))]
+                  if header_line else [])
+        data = []
+        for r in rows:
+            text = r.line[:-1] if r.line.endswith("\r") else r.line
+            if r.line_no > 1 and text != "":
+                data.append((r.line_no, text, _fields(text)))
+        out[path] = (header, data)
+    return out
+
+
+def default_operations(lines: pd.DataFrame) -> list[tuple]:
+    out = []
+    for path, (header, data) in landing_parse(lines).items():
+        for line_no, _, fields in data:
+            if "OPERATION_TYPE" in header:
+                i = header.index("OPERATION_TYPE")
+                value = fields[i] if i < len(fields) else None
+                out.append((path, line_no, value if value != "" else None))
+            else:
+                out.append((path, line_no, "I"))
+    return sorted(out, key=lambda r: (r[0], r[1]))

@@ -87,3 +87,28 @@ def test_default_operation(spark):
     out = sorted(landing.with_headers(df).select("file_path", "line_no", landing.operation_or_insert().alias("op"))
                  .collect())
     assert [(r.file_path, r.op) for r in out] == [("with", " U"), ("with", None), ("without", "I")]
+
+
+def test_default_operation_matches_python_csv(spark, odd):
+    import pandas as pd
+
+    import brute
+    from changeflow.plans import landing_reports
+    lines = pd.read_parquet(f"{odd}/landing_lines.parquet")
+    expected = brute.default_operations(lines)
+    got = sorted((r.file_path, r.line_no, r.operation_type)
+                 for r in landing_reports.default_operation(spark, odd).collect())
+    assert got == expected
+
+
+def test_field_counts_match_python_csv(spark, odd):
+    import pandas as pd
+
+    import brute
+    lines = pd.read_parquet(f"{odd}/landing_lines.parquet")
+    parsed = brute.landing_parse(lines)
+    df = spark.read.parquet(f"{odd}/landing_lines.parquet")
+    got = {(r.file_path, r.line_no): r.n for r in landing.with_headers(df)
+           .select("file_path", "line_no", F.size("fields").alias("n")).collect()}
+    expected = {(p, n): len(f) for p, (_, data) in parsed.items() for n, _, f in data}
+    assert got == expected
