@@ -22,13 +22,17 @@ REQUIRED_CONF = {
 }
 
 
+# Builder-only defaults: batch jobs run without the web UI.
+BUILDER_DEFAULTS = {"spark.ui.enabled": "false"}
+
+
 def build_session(app_name: str = "changeflow", master: str | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs need."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, **(extra_conf or {})}.items():
+    for key, value in {**BUILDER_DEFAULTS, **REQUIRED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     prepare(spark)

@@ -186,3 +186,12 @@ def test_site_totals_kept_incrementally_equal_a_full_recount(spark, small, works
     kept = declarative.read_site_totals(spark, f"{workspace}/totals")
     recount = declarative.site_totals(declarative.read_current(spark, f"{workspace}/s", flow.except_columns))
     assert kept.exceptAll(recount).count() == 0 and recount.exceptAll(kept).count() == 0
+
+
+def test_command_line_runs_the_cursor_job(spark, small, workspace):
+    from changeflow import cli
+    KeyedTable(spark, f"{workspace}/t", [KEY], 8).write_full(spark.read.parquet(f"{small}/slip_current.parquet"))
+    snapshots.write(spark.read.parquet(f"{small}/cdc_cursors.parquet"), f"{workspace}/c")
+    assert cli.main(["silver-batch", "--source", f"{small}/slip_changes.parquet", "--target", f"{workspace}/t",
+                     "--control", f"{workspace}/c", "--target-name", "silver.retail.slip_current"]) == 0
+    assert KeyedTable(spark, f"{workspace}/t", [KEY]).latest() == 2
