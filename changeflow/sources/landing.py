@@ -84,16 +84,55 @@ def read_landing_lines(spark: SparkSession, landing_dir: str, streaming: bool =
 
 def lines_of(files: DataFrame, landing_dir: str | None = None, path_root: str | None = None) -> DataFrame:
     """Split ``(file_path, value)`` whole-file rows into numbered lines."""
-    path = F.col("file_path")
-    if path_root is not None and landing_dir is not None:
-        physical = landing_dir.rstrip("/").split(":", 1)[-1] if "://" not in landing_dir else landing_dir.rstrip("/")
-        rel = F.regexp_extract(path, "^.*?" + _regex_escape(physical) + "(/.*)$", 1)
-        path = F.when(rel != "", F.concat(F.lit(path_root.rstrip("/")), rel)).otherwise(path)
+    path = _mapped_path(F.col("file_path"), landing_dir, path_root)
     body = F.regexp_replace(F.col("value"), "\n$", "")
     return (files.select(path.alias("file_path"), F.posexplode(F.split(body, "\n")).alias("pos", "line"))
             .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
+def split_landing(raw: DataFrame, landing_dir: str | None = None,
+                  path_root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Header-bound data lines and per-file headers from Spark's splittable line reader.
+
+    ``raw`` is ``read_split_lines`` output: ``file_path``, ``block_start``
+    (the split offset) and ``value``. A large extract is read by many tasks;
+    its header is the first line of the split that starts at offset 0, found
+    as the smallest row id there (ids grow in reading order inside a task).
+    The line reader already strips line endings. Returns
+    ``(file_path, header, line, fields)`` for non-empty data lines, and
+    ``(file_path, header)`` for every file with a header line.
+    """
+    path = _mapped_path(F.col("file_path"), landing_dir, path_root)
+    rows = raw.select(path.alias("file_path"), F.col("block_start"), F.col("value").alias("line"),
+                      F.monotonically_increasing_id().alias("_row"))
+    first = (rows.where(F.col("block_start") == 0).groupBy("file_path")
+             .agg(F.min("_row").alias("_header_row")))
+    headers = (rows.join(first, (rows["file_path"] == first["file_path"]) & (rows["_row"] == first["_header_row"]),
+                         "left_semi")
+               .select("file_path", header_names(F.col("line")).alias("header")))
+    data = (rows.join(first, "file_path", "left")
+            .where((F.col("_row") != F.col("_header_row")) & (strip_cr(F.col("line")) != ""))
+            .select("file_path", strip_cr(F.col("line")).alias("line")))
+    bound = (data.join(headers, "file_path", "left")
+             .select("file_path", "header", "line", field_values(F.col("line")).alias("fields")))
+    return bound, headers
+
+
+def read_split_lines(reader, landing_dir: str) -> DataFrame:
+    """Landing files (recursively) through the splittable line reader, with split offsets."""
+    return (reader.option("recursiveFileLookup", "true").text(landing_dir)
+            .select(F.col("_metadata.file_path").alias("file_path"),
+                    F.col("_metadata.file_block_start").alias("block_start"), "value"))
+
+
+def _mapped_path(path: Column, landing_dir: str | None, path_root: str | None) -> Column:
+    if path_root is None or landing_dir is None:
+        return path
+    physical = landing_dir.rstrip("/").split(":", 1)[-1] if "://" not in landing_dir else landing_dir.rstrip("/")
+    rel = F.regexp_extract(path, "^.*?" + _regex_escape(physical) + "(/.*)$", 1)
+    return F.when(rel != "", F.concat(F.lit(path_root.rstrip("/")), rel)).otherwise(path)
+
+
 def _regex_escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
 
@@ -179,7 +218,12 @@ def header_columns(lines: DataFrame, files: DataFrame | None = None) -> DataFram
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """(column_name, data_type): the narrowest type parsing every non-empty value."""
-    cells = (with_headers(lines)
+    return infer_bound_types(with_headers(lines))
+
+
+def infer_bound_types(bound: DataFrame) -> DataFrame:
+    """``infer_column_types`` over data lines already bound to their headers."""
+    cells = (bound
              .select(F.posexplode(F.arrays_zip(F.col("header").alias("name"),
                                                F.col("fields").alias("value"))).alias("i", "cell"))
              .select(F.col("cell.name").alias("column_name"), F.col("cell.value").alias("value"))
@@ -192,6 +236,13 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     return agg.select("column_name", chosen.alias("data_type"))
 
 
+def header_order(headers: DataFrame) -> DataFrame:
+    """(column_name, first) from per-file headers ``(file_path, header)``, files by path."""
+    return (headers.select("file_path", F.posexplode("header").alias("col_pos", "column_name"))
+            .where(F.col("column_name") != "")
+            .groupBy("column_name").agg(F.min(F.struct("file_path", "col_pos")).alias("first")))
+
+
 def infer_schema_table(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """(column_name, data_type, position): one row per column across all files.
 

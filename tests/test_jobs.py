@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import brute
 from changeflow.functions.contract import KEY
 from changeflow.plans import cursor, jobs
-from changeflow.sources import layout, snapshots
+from changeflow.sources import landing, layout, snapshots
 from changeflow.sources.keyed import KeyedTable
 from changeflow.streaming import bronze as bronze_io
 from changeflow.streaming import declarative, ingest, silver
@@ -195,3 +195,22 @@ def test_command_line_runs_the_cursor_job(spark, small, workspace):
     assert cli.main(["silver-batch", "--source", f"{small}/slip_changes.parquet", "--target", f"{workspace}/t",
                      "--control", f"{workspace}/c", "--target-name", "silver.retail.slip_current"]) == 0
     assert KeyedTable(spark, f"{workspace}/t", [KEY]).latest() == 2
+
+
+def test_ingest_splits_one_large_extract_across_tasks(spark, workspace):
+    land = workspace.replace("file:", "") + "/landing"
+    # A made-up extract, large enough to be read by many tasks once splits are tiny.
+    lines = [f"{i},U,{i}.5" for i in range(1, 3001)]
+    write_files(land, {"big.csv": "\ufeffSLIP_SEQ_ID,OPERATION_TYPE,AMOUNT_RP\r\n"
+                       + "\r\n".join(lines) + "\r\n"})
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        raw = landing.read_split_lines(spark.read, land)
+        assert raw.rdd.getNumPartitions() > 4
+        ingest.run_ingest(spark, land, f"{workspace}/bronze", f"{workspace}/progress")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows = bronze_io.read_bronze(spark, f"{workspace}/bronze")
+    got = sorted((r.SLIP_SEQ_ID, r.OPERATION_TYPE, r.AMOUNT_RP) for r in rows.collect())
+    assert got == [(i, "U", i + 0.5) for i in range(1, 3001)]
