@@ -241,10 +241,11 @@ def change_history(changes: DataFrame) -> DataFrame:
     slip and hour) then give each bucket its offset and the next bucket's
     first sequence for the interval end.
     """
+    # Copies collapse first, in a map-side partial aggregate, so even a huge
+    # group of identical rows never reaches one task.
     rows = (changes.where(F.col("SLIP_SEQ_ID").isNotNull() & F.col("CREATION_DATE").isNotNull())
-            .withColumn("_bucket", F.date_trunc("hour", "CREATION_DATE"))
-            .repartition("SLIP_SEQ_ID", "_bucket")
-            .dropDuplicates())
+            .dropDuplicates()
+            .withColumn("_bucket", F.date_trunc("hour", "CREATION_DATE")))
     earliest_first = change_order(rows, ["SLIP_SEQ_ID", "_bucket"], latest_first=False)
     in_bucket = Window.partitionBy("SLIP_SEQ_ID", "_bucket").orderBy(*earliest_first)
     local = (rows.withColumn("_n", F.row_number().over(in_bucket))
