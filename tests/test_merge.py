@@ -4,6 +4,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import brute
@@ -26,7 +27,8 @@ def stored(spark, rows):
 
 def winners(spark, rows):
     data = [(k, h(seq), 2, None, None, 2, 2, None, 2, T0, "batch", op) for k, seq, op in rows]
-    schema = T.StructType(SILVER_SCHEMA.fields + [T.StructField("operation_type", T.StringType())])
+    fields = [T.StructField(f.name, f.dataType, True) for f in SILVER_SCHEMA.fields]
+    schema = T.StructType(fields + [T.StructField("operation_type", T.StringType())])
     return spark.createDataFrame(data, schema)
 
 
@@ -111,3 +113,48 @@ def test_merge_replay_changes_nothing(spark, small):
     once = merge.cdc_merge(cur, log).cache()
     twice = merge.cdc_merge(once, log)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+# Sequenced mode: (stored sequence or absent, change sequence, operation) -> row that remains
+SEQUENCED_RULES = [
+    (None, 5, "I", "batch"),          # insert an absent key
+    (3, 5, "I", "batch"),             # a newer insert replaces
+    (3, 3, "I", "batch"),             # equal sequence: the later arrival wins
+    (5, 3, "I", "stored"),            # older insert ignored
+    (3, 5, "U", "batch"),
+    (3, 3, "U", "batch"),
+    (5, 3, "U", "stored"),            # older update ignored
+    (None, 5, "U", "batch"),          # update of an absent key inserts
+    (3, None, "U", "stored"),         # null change sequence ranks last
+    ("null", 5, "U", "batch"),        # null stored sequence loses
+    (3, 5, "D", "absent"),
+    (3, 3, "D", "absent"),
+    (5, 3, "D", "stored"),            # older delete ignored
+    (3, None, "D", "stored"),         # delete with a null sequence ignored
+    (None, 5, "D", "absent"),
+    (3, 5, "u", "batch"),             # unknown operations upsert
+    (3, 5, None, "batch"),
+]
+
+
+@pytest.mark.parametrize("stored_seq,change_seq,op,expected", SEQUENCED_RULES)
+def test_sequenced_rule(spark, stored_seq, change_seq, op, expected):
+    present = stored_seq is not None
+    target = stored(spark, [(1, None if stored_seq == "null" else stored_seq)] if present else [])
+    later = winners(spark, [(1, change_seq, op)]).withColumn("_ingestion_time", F.lit(h(100)).cast("timestamp"))
+    out = fold.sequenced_apply(target, later).collect()
+    assert ("absent" if not out else out[0]._source_file) == expected
+
+
+def test_sequenced_insert_older_than_an_applied_delete_stays_deleted(spark):
+    target = stored(spark, [(1, 1)])
+    delete = winners(spark, [(1, 5, "D")]).withColumn("_ingestion_time", F.lit(h(100)).cast("timestamp"))
+    late_insert = winners(spark, [(1, 3, "I")]).withColumn("_ingestion_time", F.lit(h(200)).cast("timestamp"))
+    state = fold.sequenced_winners(target, delete)
+    assert fold.visible(fold.sequenced_winners(state, late_insert)).count() == 0
+
+
+def test_sequenced_drops_null_keys(spark):
+    target = stored(spark, [])
+    changes = winners(spark, [(None, 5, "I")])
+    assert fold.sequenced_apply(target, changes).count() == 0
