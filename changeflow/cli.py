@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--target", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--quarantine", default=None)
-    p.add_argument("--buckets", type=int, default=64)
+    p.add_argument("--buckets", type=int, default=None, help="bucket count when the target is created")
 
     p = sub.add_parser("silver-batch", help="merge rows newer than the stored cursor, then advance it")
     p.add_argument("--source", required=True)
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--target-name", required=True)
     p.add_argument("--watermark-column", default="_INGESTION_TIME")
     p.add_argument("--per-run", action="store_true", help="merge the backlog one ingestion run after another")
-    p.add_argument("--buckets", type=int, default=64)
+    p.add_argument("--buckets", type=int, default=None, help="bucket count when the target is created")
 
     p = sub.add_parser("declared-flow", help="run a sequenced flow declared in a settings table")
     p.add_argument("--settings", required=True, help="Parquet table of flow declarations")
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--target", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--totals", default=None, help="also keep per-site totals here")
-    p.add_argument("--buckets", type=int, default=64)
+    p.add_argument("--buckets", type=int, default=None, help="bucket count when the target is created")
 
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")

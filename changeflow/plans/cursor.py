@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from changeflow.functions.contract import EPOCH, KEY, SILVER_SCHEMA
 from changeflow.operators import fold, merge
 from changeflow.sources import snapshots
-from changeflow.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from changeflow.sources.keyed import KeyedTable
 from changeflow.streaming.bronze import read_bronze
 
 log = logging.getLogger("changeflow.silver_batch")
@@ -97,7 +97,7 @@ class BatchRun:
 def run_cursor_batch(spark: SparkSession, source: str, target: str, control: str, target_name: str,
                      watermark_column: str = "_INGESTION_TIME", per_run: bool = False,
                      max_runs: int | None = None, keys: tuple[str, ...] = (KEY,),
-                     buckets: int = DEFAULT_BUCKETS,
+                     buckets: int | None = None,
                      after_target_write: Callable[[], None] | None = None) -> BatchRun:
     """One run of the cursor job.
 

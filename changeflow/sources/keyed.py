@@ -9,9 +9,9 @@ by reference, so its cost follows the batch, not the table. The manifest is
 written last; a version without it does not exist for readers, and a failed
 merge leaves the previous version intact.
 
-Choose ``B`` so that one bucket is around a few hundred megabytes to a
-gigabyte of Parquet at the expected table size; the bucket count is fixed
-when the table is created. Old version folders stay while a later manifest
+``B`` is fixed when the table is created: given explicitly, or sized from
+the first write at about two million rows per bucket (a few hundred
+megabytes of Parquet), so a bucket always fits one task. Old version folders stay while a later manifest
 references one of their buckets.
 """
 
@@ -32,7 +32,11 @@ log = logging.getLogger("changeflow.keyed")
 
 BUCKET = "_b"
 _VERSION = re.compile(r"^v(\d{8})$")
+# Bucket count of a table created empty; a table created from data sizes
+# itself at about ROWS_PER_BUCKET rows per bucket, never below MIN_BUCKETS.
 DEFAULT_BUCKETS = 64
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 8
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
@@ -42,12 +46,14 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
 class KeyedTable:
     """A current-state table at ``path`` bucketed on ``keys``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None):
+        """``buckets`` applies only when the table is created; ``None`` sizes it from the data."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         manifest = self.manifest()
-        self.buckets = int(manifest["buckets"]) if manifest else buckets
+        stored = manifest.get("buckets") if manifest else None
+        self.buckets = int(stored) if stored is not None else buckets
 
     # --- versions and manifests -------------------------------------------------
 
@@ -98,6 +104,8 @@ class KeyedTable:
 
     def touched(self, changes: DataFrame) -> list[int]:
         """Bucket ids holding the keys of ``changes`` (at most ``buckets`` values)."""
+        if self.buckets is None:
+            return []
         present = F.lit(True)
         for k in self.keys:
             present = present & F.col(k).isNotNull()
@@ -109,6 +117,10 @@ class KeyedTable:
     def _write(self, df: DataFrame, buckets: Sequence[int] | None, meta: dict | None,
                max_records_per_file: int | None = None) -> int:
         previous = self.manifest()
+        full = buckets is None or not previous or previous.get("buckets") is None
+        if self.buckets is None:
+            rows = df.count()
+            self.buckets = max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET)) if rows else DEFAULT_BUCKETS
         v = (self.latest() or 0) + 1
         folder = f"{self.path}/v{v:08d}"
         out = df.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
@@ -119,7 +131,7 @@ class KeyedTable:
         writer.parquet(f"{folder}/data")
         written = {name.split("=", 1)[1] for name, is_dir in fs.list_dir(self.spark, f"{folder}/data")
                    if is_dir and name.startswith(f"{BUCKET}=")}
-        if buckets is None or not previous:
+        if full:
             parts = {str(b): (v if str(b) in written else None) for b in range(self.buckets)}
         else:
             parts = dict(previous["parts"])
@@ -145,7 +157,17 @@ class KeyedTable:
         return self._write(df, buckets, meta)
 
     def create_if_absent(self, schema: T.StructType) -> bool:
+        """Create an empty table with ``schema`` unless one exists; returns whether it was created.
+
+        Without an explicit bucket count, the count is chosen by the first
+        write that carries rows.
+        """
         if self.exists():
             return False
+        if self.buckets is None:
+            manifest = {"buckets": None, "keys": self.keys, "schema": json.loads(schema.json()), "parts": {},
+                        "note": {"created": True}, "rewritten": []}
+            fs.write_text(self.spark, f"{self.path}/v{1:08d}/_MANIFEST.json", json.dumps(manifest))
+            return True
         self._write(self.spark.createDataFrame([], schema), None, {"created": True})
         return True

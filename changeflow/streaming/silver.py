@@ -28,7 +28,7 @@ from changeflow.functions.contract import KEY, SILVER_SCHEMA
 from changeflow.operators import fold
 from changeflow.plans.reports import log_operation_counts, operation_counts_of
 from changeflow.sources import snapshots
-from changeflow.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from changeflow.sources.keyed import KeyedTable
 from changeflow.streaming.bronze import stream_bronze
 
 log = logging.getLogger("changeflow.silver_stream")
@@ -43,7 +43,7 @@ class StreamRun:
 
 def run_strict_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                       quarantine: str | None = None, keys: tuple[str, ...] = (KEY,),
-                      log_counts: bool = True, buckets: int = DEFAULT_BUCKETS,
+                      log_counts: bool = True, buckets: int | None = None,
                       after_write: Callable[[int], None] | None = None) -> StreamRun:
     """Drain the bronze stream at ``source`` into the strict current state at ``target``.
 

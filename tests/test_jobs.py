@@ -179,10 +179,10 @@ def test_site_totals_kept_incrementally_equal_a_full_recount(spark, small, works
     cut = F.col("_INGESTION_TIME") < F.lit(dt.datetime(2026, 3, 12, tzinfo=UTC))
     log.where(cut).write.parquet(f"{workspace}/bronze/a")
     declarative.run_flow(spark, flow, f"{workspace}/bronze", f"{workspace}/s", f"{workspace}/ck",
-                         totals=f"{workspace}/totals", buckets=8)
+                         totals=f"{workspace}/totals")
     log.where(~cut).write.parquet(f"{workspace}/bronze/b")
     declarative.run_flow(spark, flow, f"{workspace}/bronze", f"{workspace}/s", f"{workspace}/ck",
-                         totals=f"{workspace}/totals", buckets=8)
+                         totals=f"{workspace}/totals")
     kept = declarative.read_site_totals(spark, f"{workspace}/totals")
     recount = declarative.site_totals(declarative.read_current(spark, f"{workspace}/s", flow.except_columns))
     assert kept.exceptAll(recount).count() == 0 and recount.exceptAll(kept).count() == 0
