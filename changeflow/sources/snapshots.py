@@ -127,7 +127,9 @@ def register_external(spark: SparkSession, name: str, location: str, schema: T.S
     """
     parts = name.split(".")
     db, tbl = ("_".join(parts[:-1]) or "default"), parts[-1]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    if not spark.catalog.databaseExists(db):
+        from changeflow.session import checkpoint_root
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{checkpoint_root(spark)}/catalog/{db}.db'")
     if spark.catalog.tableExists(tbl, db):
         return False
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
