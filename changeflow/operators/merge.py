@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.contract import (DELETE, INSERT, KEY, OPERATION, SEQUENCE, UPDATE,
@@ -65,9 +65,19 @@ def guarded(source_seq: Column, target_seq: Column) -> Column:
 
 
 def strict_merge(target: DataFrame, winners: DataFrame, keys: Sequence[str] = (KEY,),
-                 sequence: str = SEQUENCE, operation: str = OPERATION) -> DataFrame:
-    """Apply one batch (one row per key, contract columns plus operation) to the target."""
+                 sequence: str = SEQUENCE, operation: str = OPERATION, check_unique: bool = True) -> DataFrame:
+    """Apply one batch (one row per key, contract columns plus operation) to the target.
+
+    With ``check_unique`` a source holding two rows for one key fails the job
+    (a merge needs at most one change per key); the per-key count runs on the
+    partitioning the join already needs.
+    """
     columns = target.columns
+    if check_unique:
+        per_key = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+        winners = winners.withColumn(
+            "_dup", F.when(per_key > 1, F.raise_error(F.lit("merge source has more than one row for a key")))
+            .otherwise(F.lit(None)))
     j = _aligned(target, winners, keys, "full_outer")
     in_t = F.coalesce(F.col("t._in_target"), F.lit(False))
     in_s = F.coalesce(F.col("s._in_source"), F.lit(False))
@@ -77,7 +87,10 @@ def strict_merge(target: DataFrame, winners: DataFrame, keys: Sequence[str] = (K
     is_delete = in_t & in_s & (op == F.lit(DELETE))
     keep = (in_t & ~F.coalesce(is_delete, F.lit(False))) | F.coalesce(is_insert, F.lit(False))
     take_source = F.coalesce(is_update | is_insert, F.lit(False))
-    return j.where(keep).select(*_pick(columns, keys, take_source))
+    out = j.where(keep)
+    if check_unique:
+        out = out.where(F.col("s._dup").isNull())
+    return out.select(*_pick(columns, keys, take_source))
 
 
 def merge_delete(target: DataFrame, winners: DataFrame, keys: Sequence[str] = (KEY,),
@@ -114,4 +127,4 @@ def upsert_all(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
 def cdc_merge(target: DataFrame, changes: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """Strict merge of a whole bronze batch: dedupe, cast, then apply the clauses."""
     winners, _ = batch_winners(changes, keys)
-    return strict_merge(target, contract_cast(winners), keys)
+    return strict_merge(target, contract_cast(winners), keys, check_unique=False)

@@ -39,7 +39,7 @@ def _whole_log_winners(wh: Warehouse) -> DataFrame:
 def merged_whole_log(spark: SparkSession, root: str) -> DataFrame:
     """The stored state after one strict merge of the whole change log."""
     wh = Warehouse(spark, root)
-    return merge.strict_merge(wh.current(), _whole_log_winners(wh))
+    return merge.strict_merge(wh.current(), _whole_log_winners(wh), check_unique=False)
 
 
 def deleted_whole_log(spark: SparkSession, root: str) -> DataFrame:

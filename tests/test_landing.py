@@ -1,6 +1,8 @@
 """Landing CSV parsing: field splitting, header binding, typing, inference, drift."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,3 +114,18 @@ def test_field_counts_match_python_csv(spark, odd):
            .select("file_path", "line_no", F.size("fields").alias("n")).collect()}
     expected = {(p, n): len(f) for p, (_, data) in parsed.items() for n, _, f in data}
     assert got == expected
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"\t-x1')), min_size=0, max_size=6)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(fields=st.lists(field_text, min_size=1, max_size=6))
+def test_split_round_trips_python_csv_writer(spark, fields):
+    import csv
+    import io
+    buf = io.StringIO()
+    csv.writer(buf, lineterminator="").writerow(fields)
+    line = buf.getvalue()
+    got = spark.createDataFrame([(line,)], "line string").select(landing.field_values(F.col("line"))).first()[0]
+    assert got == [f if f != "" else None for f in fields]

@@ -158,3 +158,11 @@ def test_sequenced_drops_null_keys(spark):
     target = stored(spark, [])
     changes = winners(spark, [(None, 5, "I")])
     assert fold.sequenced_apply(target, changes).count() == 0
+
+
+def test_merge_rejects_two_changes_for_one_key(spark):
+    target = stored(spark, [(1, 1)])
+    batch = winners(spark, [(1, 2, "U"), (1, 3, "U")])
+    with pytest.raises(Exception, match="more than one row"):
+        merge.strict_merge(target, batch).collect()
+    assert merge.strict_merge(target, winners(spark, [(1, 2, "U")])).count() == 1
