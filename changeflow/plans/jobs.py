@@ -126,7 +126,7 @@ def sized_write(spark: SparkSession, root: str) -> DataFrame:
 def invalid_change_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rows no merge can apply, with a reason, written to their own table and read back."""
     ws = new_workspace(spark, "quarantine")
-    reports.invalid_changes(Warehouse(spark, root).changes()).write.mode("overwrite").parquet(f"{ws}/quarantine")
+    reports.invalid_changes(Warehouse(spark, root).changes()).write.mode("errorifexists").parquet(f"{ws}/quarantine")
     return spark.read.parquet(f"{ws}/quarantine")
 
 

@@ -28,7 +28,7 @@ def feed_folder_name(name: str) -> str:
 def export_csv(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as a CSV feed with a header under ``<root>/<trimmed lower-case name>``."""
     path = f"{root.rstrip('/')}/{feed_folder_name(name)}"
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -44,7 +44,7 @@ def export_feeds(df: DataFrame, root: str, feed_col: str = "feed") -> list[str]:
     """
     spark = df.sparkSession
     staging = f"{root.rstrip('/')}/_staging"
-    df.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(feed_col).csv(staging)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy(feed_col).csv(staging)
     out = []
     for name, is_dir in fs.list_dir(spark, staging):
         if is_dir and name.startswith(f"{feed_col}="):

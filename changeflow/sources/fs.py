@@ -7,6 +7,8 @@ disk, HDFS or an object store, just as Spark's own readers and writers do.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -52,18 +54,39 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it atomically where the FS allows."""
+    """Write a small text file that must not exist yet (written aside, then renamed into place)."""
     fs, p = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not move {tmp} to {path}")
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` completed (its ``_SUCCESS`` marker exists)."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def write_once(df, folder: str, fmt: str = "parquet") -> bool:
+    """Write ``df`` to ``folder`` unless an earlier attempt already completed it.
+
+    Used for outputs keyed by a stream batch id, which Spark may replay after
+    a failure: a completed folder is left as it is; otherwise the rows are
+    appended (an interrupted attempt leaves only hidden temporary files, which
+    readers skip). Nothing is deleted. Returns whether rows were written.
+    """
+    spark = df.sparkSession
+    if committed(spark, folder):
+        return False
+    df.write.mode("append").format(fmt).save(folder)
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -69,6 +69,12 @@ class KeyedTable:
         vs = self.versions()
         return vs[-1] if vs else None
 
+    def _next_version(self) -> int:
+        """One past every version folder present, committed or not, so none is reused."""
+        used = [int(m.group(1)) for name, is_dir in fs.list_dir(self.spark, self.path)
+                if is_dir and (m := _VERSION.match(name))]
+        return max(used, default=0) + 1
+
     def manifest(self, version: int | None = None) -> dict:
         v = self.latest() if version is None else version
         if v is None:
@@ -121,11 +127,11 @@ class KeyedTable:
         if self.buckets is None:
             rows = df.count()
             self.buckets = max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET)) if rows else DEFAULT_BUCKETS
-        v = (self.latest() or 0) + 1
+        v = self._next_version()
         folder = f"{self.path}/v{v:08d}"
         out = df.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
         writer = (out.repartition(BUCKET).sortWithinPartitions(BUCKET, *self.keys)
-                  .write.mode("overwrite").partitionBy(BUCKET))
+                  .write.mode("errorifexists").partitionBy(BUCKET))
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.parquet(f"{folder}/data")
@@ -167,7 +173,7 @@ class KeyedTable:
         if self.buckets is None:
             manifest = {"buckets": None, "keys": self.keys, "schema": json.loads(schema.json()), "parts": {},
                         "note": {"created": True}, "rewritten": []}
-            fs.write_text(self.spark, f"{self.path}/v{1:08d}/_MANIFEST.json", json.dumps(manifest))
+            fs.write_text(self.spark, f"{self.path}/v{self._next_version():08d}/_MANIFEST.json", json.dumps(manifest))
             return True
         self._write(self.spark.createDataFrame([], schema), None, {"created": True})
         return True

@@ -33,7 +33,7 @@ def clustered_write(df: DataFrame, path: str, keys: list[str], rows_per_file: in
     parts = file_budget(n, rows_per_file)
     (df.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys])
        .sortWithinPartitions(*keys)
-       .write.mode("overwrite").parquet(path))
+       .write.mode("errorifexists").parquet(path))
 
 
 def sized_write(df: DataFrame, path: str, rows_per_file: int = TARGET_ROWS_PER_FILE,
@@ -46,7 +46,7 @@ def sized_write(df: DataFrame, path: str, rows_per_file: int = TARGET_ROWS_PER_F
     """
     n = rows if rows is not None else df.count()
     (df.repartition(file_budget(n, rows_per_file))
-       .write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file).parquet(path))
+       .write.mode("errorifexists").option("maxRecordsPerFile", max_rows_per_file).parquet(path))
 
 
 def compact(spark, source: str, target: str, rows_per_file: int = TARGET_ROWS_PER_FILE) -> None:

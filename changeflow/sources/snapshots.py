@@ -73,9 +73,10 @@ def write(df: DataFrame, table: str, meta: dict | None = None, max_records_per_f
     the old version keep working.
     """
     spark = df.sparkSession
-    v = (latest_version(spark, table) or 0) + 1
+    used = [int(m.group(1)) for name, is_dir in fs.list_dir(spark, table) if is_dir and (m := _VERSION.match(name))]
+    v = max(used, default=0) + 1
     path = version_path(table, v)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     # The note is written before the data commits; _SUCCESS makes both visible.

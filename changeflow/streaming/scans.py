@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.contract import contract_cast
-from changeflow.sources import snapshots
+from changeflow.sources import fs, snapshots
 from changeflow.streaming.bronze import stream_bronze
 
 
@@ -25,12 +25,12 @@ def drain_batches(stream: DataFrame, out: str, checkpoint: str) -> list[int]:
     """Run a stream until drained, storing each micro-batch in ``<out>/batch-<id>``.
 
     Returns the ids of the micro-batches this run handled, so a caller can
-    tell which rows one run saw. A replayed batch overwrites its own folder.
+    tell which rows one run saw. A replayed batch finds its folder committed.
     """
     handled: list[int] = []
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch-{batch_id:08d}")
+        fs.write_once(batch, f"{out}/batch-{batch_id:08d}")
         handled.append(batch_id)
 
     q = (stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.functions.contract import KEY, SILVER_SCHEMA
 from changeflow.operators import fold
 from changeflow.plans.reports import log_operation_counts, operation_counts_of
-from changeflow.sources import snapshots
+from changeflow.sources import fs, snapshots
 from changeflow.sources.keyed import KeyedTable
 from changeflow.streaming.bronze import stream_bronze
 
@@ -70,7 +70,7 @@ def run_strict_stream(spark: SparkSession, source: str, target: str, checkpoint:
         try:
             if quarantine:
                 nulls = fold.null_key_rows(batch, keys)
-                nulls.write.mode("overwrite").parquet(f"{quarantine}/batch-{batch_id:08d}")
+                fs.write_once(nulls, f"{quarantine}/batch-{batch_id:08d}")
             if log_counts:
                 log_operation_counts(operation_counts_of(winners, "operation_type"), f"batch {batch_id}")
             touched = table.touched(winners)
