@@ -28,7 +28,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from changeflow.functions.contract import (DELETE, INSERT, KEY, OPERATION, SEQUENCE, UPDATE,
                                            change_order, contract_cast)
@@ -139,7 +138,3 @@ def sequenced_apply(state: DataFrame, changes: DataFrame, keys: Sequence[str] =
     """Visible sequenced state (contract columns only) after all ``changes``."""
     columns = [c for c in state.columns if c.lower() != OPERATION]
     return visible(sequenced_winners(state, changes, keys), delete_when, columns)
-
-
-def empty_state(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -34,9 +34,3 @@ def landing_header_drift(spark: SparkSession, root: str) -> DataFrame:
 def landing_parse_errors(spark: SparkSession, root: str) -> DataFrame:
     """Landed fields that do not parse as their bronze type, and lines of the wrong width."""
     return landing.parse_errors(Warehouse(spark, root).landing_lines(), FIELD_TYPES)
-
-
-def inferred_landing_schema(spark: SparkSession, root: str) -> DataFrame:
-    """One inferred schema over all landed files: (column_name, data_type, position)."""
-    wh = Warehouse(spark, root)
-    return landing.infer_schema_table(wh.landing_lines(), wh.landing_files())

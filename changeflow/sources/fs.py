@@ -107,9 +107,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def file_count(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
-    return len(list_files(spark, path, suffix))
-
 
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)

@@ -11,7 +11,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.sources import fs
 
 TARGET_ROWS_PER_FILE = 250_000
 
@@ -63,7 +62,3 @@ def parquet_file_stats(spark, path: str, key: str) -> DataFrame:
     """Per written file: rows and min/max of ``key`` (from the data, one pass)."""
     return (spark.read.parquet(path).groupBy(F.input_file_name().alias("file"))
             .agg(F.count(F.lit(1)).alias("rows"), F.min(key).alias("min_key"), F.max(key).alias("max_key")))
-
-
-def data_files(spark, path: str) -> list[str]:
-    return fs.list_files(spark, path, ".parquet")

@@ -87,10 +87,6 @@ def write(df: DataFrame, table: str, meta: dict | None = None, max_records_per_f
     return v
 
 
-def read_path(spark: SparkSession, table: str, version: int | None = None) -> str:
-    v = latest_version(spark, table) if version is None else version
-    return version_path(table, v) + "/data"
-
 
 def create_if_absent(spark: SparkSession, table: str, schema: T.StructType) -> bool:
     """Create an empty typed table unless one exists; returns whether it was created."""
