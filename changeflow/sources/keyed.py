@@ -1,17 +1,23 @@
 """Current-state tables bucketed by key, where a merge rewrites only touched buckets.
 
-Rows live in ``B`` buckets (``pmod(xxhash64(keys), B)``). Every version is a
-folder ``v<N>/`` holding the buckets it rewrote (``data/_b=<k>``, files sorted
-by key) and a manifest naming, for each bucket, the version folder that holds
+A single integral key is bucketed by key range: bucket ``floor(key / W)``
+with a fixed width ``W``. Slip ids are handed out in clustered ranges, so one
+ingestion run touches two or three ranges, where hashing would spread the
+same keys over nearly every bucket; new ids simply open new buckets. Other
+keys fall back to ``pmod(xxhash64(keys), B)``. Every version is a folder
+``v<N>/`` holding the buckets it rewrote (``data/_b=<k>``, files sorted by
+key) and a manifest naming, for each bucket, the version folder that holds
 its current rows. A merge reads only the buckets its batch touches, writes
 those buckets into a new version folder, and carries every other bucket over
 by reference, so its cost follows the batch, not the table. The manifest is
 written last; a version without it does not exist for readers, and a failed
 merge leaves the previous version intact.
 
-``B`` is fixed when the table is created: given explicitly, or sized from
-the first write at about two million rows per bucket (a few hundred
-megabytes of Parquet), so a bucket always fits one task. Old version folders stay while a later manifest
+The width (or ``B``) is fixed by the first write that carries rows: given
+explicitly as a bucket count, or sized at about two million rows per bucket
+(a few hundred megabytes of Parquet). The range width comes from the 1st to
+99th percentile of the keys, so stray ids do not stretch it. Writes are
+rebalanced by adaptive execution, so a denser bucket is split over tasks. Old version folders stay while a later manifest
 references one of their buckets.
 """
 
@@ -40,7 +46,11 @@ MIN_BUCKETS = 8
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("long")
+
+
+def range_bucket_of(key: str, width: int) -> Column:
+    return F.floor(F.col(key) / F.lit(width)).cast("long")
 
 
 class KeyedTable:
@@ -54,6 +64,16 @@ class KeyedTable:
         manifest = self.manifest()
         stored = manifest.get("buckets") if manifest else None
         self.buckets = int(stored) if stored is not None else buckets
+        self.width = manifest.get("width") if manifest else None
+
+    def _bucket(self) -> Column:
+        if self.width is not None:
+            return range_bucket_of(self.keys[0], self.width)
+        return bucket_of(self.keys, self.buckets)
+
+    def sized(self) -> bool:
+        """Whether the bucketing is fixed (it is once rows were first written)."""
+        return self.width is not None or self.buckets is not None
 
     # --- versions and manifests -------------------------------------------------
 
@@ -110,12 +130,12 @@ class KeyedTable:
 
     def touched(self, changes: DataFrame) -> list[int]:
         """Bucket ids holding the keys of ``changes`` (at most ``buckets`` values)."""
-        if self.buckets is None:
+        if not self.sized():
             return []
         present = F.lit(True)
         for k in self.keys:
             present = present & F.col(k).isNotNull()
-        rows = changes.where(present).select(bucket_of(self.keys, self.buckets).alias("b")).distinct().collect()
+        rows = changes.where(present).select(self._bucket().alias("b")).distinct().collect()
         return sorted(r["b"] for r in rows)
 
     # --- writing --------------------------------------------------------------------
@@ -123,14 +143,13 @@ class KeyedTable:
     def _write(self, df: DataFrame, buckets: Sequence[int] | None, meta: dict | None,
                max_records_per_file: int | None = None) -> int:
         previous = self.manifest()
-        full = buckets is None or not previous or previous.get("buckets") is None
-        if self.buckets is None:
-            rows = df.count()
-            self.buckets = max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET)) if rows else DEFAULT_BUCKETS
+        full = buckets is None or not previous or not (previous.get("buckets") or previous.get("width"))
+        if not self.sized():
+            self._choose_layout(df)
         v = self._next_version()
         folder = f"{self.path}/v{v:08d}"
-        out = df.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
-        writer = (out.repartition(BUCKET).sortWithinPartitions(BUCKET, *self.keys)
+        out = df.withColumn(BUCKET, self._bucket())
+        writer = (out.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.keys)
                   .write.mode("errorifexists").partitionBy(BUCKET))
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
@@ -138,18 +157,38 @@ class KeyedTable:
         written = {name.split("=", 1)[1] for name, is_dir in fs.list_dir(self.spark, f"{folder}/data")
                    if is_dir and name.startswith(f"{BUCKET}=")}
         if full:
-            parts = {str(b): (v if str(b) in written else None) for b in range(self.buckets)}
+            parts = {b: v for b in written}
         else:
-            parts = dict(previous["parts"])
+            parts = {b: ver for b, ver in previous["parts"].items() if ver is not None}
             for b in buckets:
-                parts[str(b)] = v if str(b) in written else None
-        manifest = {"buckets": self.buckets, "keys": self.keys, "schema": json.loads(df.schema.json()),
+                if str(b) in written:
+                    parts[str(b)] = v
+                else:
+                    parts.pop(str(b), None)
+        manifest = {"buckets": self.buckets, "width": self.width, "keys": self.keys,
+                    "schema": json.loads(df.schema.json()),
                     "parts": parts, "note": meta or {},
                     "rewritten": sorted(int(b) for b in written)}
         fs.write_text(self.spark, f"{folder}/_MANIFEST.json", json.dumps(manifest, default=str))
         log.info("committed %s version %d (%d buckets rewritten)", self.path, v, len(written))
         return v
 
+    def _choose_layout(self, df: DataFrame) -> None:
+        """Fix the bucketing from the first rows written (a count and key percentiles)."""
+        key = self.keys[0]
+        integral = len(self.keys) == 1 and isinstance(df.schema[key].dataType,
+                                                      (T.LongType, T.IntegerType, T.ShortType))
+        stats = df.agg(F.count(F.lit(1)).alias("n"),
+                       F.percentile_approx(key, [0.01, 0.99], 1000).alias("q") if integral else F.lit(None)
+                       ).collect()[0]
+        rows = stats["n"]
+        target = max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET)) if rows else DEFAULT_BUCKETS
+        if integral and rows and stats["q"] and stats["q"][0] is not None:
+            lo, hi = stats["q"]
+            self.width = max(1, -(-(hi - lo + 1) // target))
+        else:
+            self.buckets = target
+
     def write_full(self, df: DataFrame, meta: dict | None = None) -> int:
         """Write all rows as a new version (every bucket rewritten)."""
         return self._write(df, None, meta)
@@ -170,8 +209,8 @@ class KeyedTable:
         """
         if self.exists():
             return False
-        if self.buckets is None:
-            manifest = {"buckets": None, "keys": self.keys, "schema": json.loads(schema.json()), "parts": {},
+        if not self.sized():
+            manifest = {"buckets": None, "width": None, "keys": self.keys, "schema": json.loads(schema.json()), "parts": {},
                         "note": {"created": True}, "rewritten": []}
             fs.write_text(self.spark, f"{self.path}/v{self._next_version():08d}/_MANIFEST.json", json.dumps(manifest))
             return True

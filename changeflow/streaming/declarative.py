@@ -155,7 +155,7 @@ def run_flow(spark: SparkSession, flow: Flow, source: str, target: str, checkpoi
                 p, f = run.rule_counts.get(name, (0, 0))
                 run.rule_counts[name] = (p + passed, f + failed)
             kept = apply_expectations(batch, flow.expectations)
-            first_rows = table.buckets is None
+            first_rows = not table.sized()
             touched = table.touched(kept)
             old_state = table.read(touched)
             new_state = fold_batch(old_state, kept, flow)

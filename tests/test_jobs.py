@@ -214,3 +214,18 @@ def test_ingest_splits_one_large_extract_across_tasks(spark, workspace):
     rows = bronze_io.read_bronze(spark, f"{workspace}/bronze")
     got = sorted((r.SLIP_SEQ_ID, r.OPERATION_TYPE, r.AMOUNT_RP) for r in rows.collect())
     assert got == [(i, "U", i + 0.5) for i in range(1, 3001)]
+
+
+def test_integral_keys_get_range_buckets_touched_sparsely(spark, data_dir, workspace):
+    root = f"{data_dir}/sf0.01"
+    cur = spark.read.parquet(f"{root}/slip_current.parquet")
+    ranged = KeyedTable(spark, f"{workspace}/r", [KEY])
+    ranged.write_full(cur)
+    assert ranged.manifest()["width"] and ranged.manifest()["buckets"] is None
+    hashed = KeyedTable(spark, f"{workspace}/h", [KEY], len(ranged.manifest()["parts"]))
+    hashed.write_full(cur)
+    log = spark.read.parquet(f"{root}/slip_changes.parquet").where(F.col("SLIP_SEQ_ID").isNotNull())
+    runs = [r[0] for r in log.select("_INGESTION_TIME").distinct().orderBy("_INGESTION_TIME").limit(5).collect()]
+    for t in runs:
+        one_run = log.where(F.col("_INGESTION_TIME") == F.lit(t))
+        assert len(ranged.touched(one_run)) <= len(hashed.touched(one_run))
