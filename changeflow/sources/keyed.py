@@ -3,8 +3,10 @@
 A single integral key is bucketed by key range: bucket ``floor(key / W)``
 with a fixed width ``W``. Slip ids are handed out in clustered ranges, so one
 ingestion run touches two or three ranges, where hashing would spread the
-same keys over nearly every bucket; new ids simply open new buckets. Other
-keys fall back to ``pmod(xxhash64(keys), B)``. Every version is a folder
+same keys over nearly every bucket; new ids simply open new buckets. Stray
+ids far outside the dense range (outside a window of ten times its span on
+either side) go to a few overflow hash buckets instead of opening one tiny
+bucket each. Other keys fall back to ``pmod(xxhash64(keys), B)``. Every version is a folder
 ``v<N>/`` holding the buckets it rewrote (``data/_b=<k>``, files sorted by
 key) and a manifest naming, for each bucket, the version folder that holds
 its current rows. A merge reads only the buckets its batch touches, writes
@@ -15,8 +17,8 @@ merge leaves the previous version intact.
 
 The width (or ``B``) is fixed by the first write that carries rows: given
 explicitly as a bucket count, or sized at about two million rows per bucket
-(a few hundred megabytes of Parquet). The range width comes from the 1st to
-99th percentile of the keys, so stray ids do not stretch it. Writes are
+(a few hundred megabytes of Parquet). The range width comes from the 10th to
+90th percentile of the keys, so stray ids do not stretch it. Writes are
 rebalanced by adaptive execution, so a denser bucket is split over tasks. Old version folders stay while a later manifest
 references one of their buckets.
 """
@@ -49,8 +51,11 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("long")
 
 
-def range_bucket_of(key: str, width: int) -> Column:
-    return F.floor(F.col(key) / F.lit(width)).cast("long")
+def range_bucket_of(key: str, width: int, low: int, high: int, overflow: int) -> Column:
+    """Key-range bucket inside [low, high]; stray keys outside go to ``overflow`` hash buckets (ids < 0)."""
+    k = F.col(key)
+    return (F.when(k.between(F.lit(low), F.lit(high)), F.floor(k / F.lit(width)))
+            .otherwise(F.lit(-1) - F.pmod(F.xxhash64(k), F.lit(overflow)))).cast("long")
 
 
 class KeyedTable:
@@ -65,10 +70,12 @@ class KeyedTable:
         stored = manifest.get("buckets") if manifest else None
         self.buckets = int(stored) if stored is not None else buckets
         self.width = manifest.get("width") if manifest else None
+        self.window = manifest.get("window") if manifest else None
 
     def _bucket(self) -> Column:
         if self.width is not None:
-            return range_bucket_of(self.keys[0], self.width)
+            low, high = self.window
+            return range_bucket_of(self.keys[0], self.width, low, high, MIN_BUCKETS)
         return bucket_of(self.keys, self.buckets)
 
     def sized(self) -> bool:
@@ -165,7 +172,7 @@ class KeyedTable:
                     parts[str(b)] = v
                 else:
                     parts.pop(str(b), None)
-        manifest = {"buckets": self.buckets, "width": self.width, "keys": self.keys,
+        manifest = {"buckets": self.buckets, "width": self.width, "window": self.window, "keys": self.keys,
                     "schema": json.loads(df.schema.json()),
                     "parts": parts, "note": meta or {},
                     "rewritten": sorted(int(b) for b in written)}
@@ -179,13 +186,18 @@ class KeyedTable:
         integral = len(self.keys) == 1 and isinstance(df.schema[key].dataType,
                                                       (T.LongType, T.IntegerType, T.ShortType))
         stats = df.agg(F.count(F.lit(1)).alias("n"),
-                       F.percentile_approx(key, [0.01, 0.99], 1000).alias("q") if integral else F.lit(None)
+                       F.percentile_approx(key, [0.1, 0.9], 1000).alias("q") if integral else F.lit(None)
                        ).collect()[0]
         rows = stats["n"]
         target = max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET)) if rows else DEFAULT_BUCKETS
         if integral and rows and stats["q"] and stats["q"][0] is not None:
             lo, hi = stats["q"]
-            self.width = max(1, -(-(hi - lo + 1) // target))
+            span = hi - lo + 1
+            # 80% of the keys lie in [lo, hi]; the width spreads them over the
+            # bucket target, and the window leaves room for ten times that
+            # span of new ids on either side before keys overflow to hashing.
+            self.width = max(1, -(-span // max(1, int(target * 0.8))))
+            self.window = [lo - 10 * span, hi + 10 * span]
         else:
             self.buckets = target
 
