@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import decontaminate, pieces, pii, simhash, toxicity
+from changeflow.llm import decontaminate, pieces, pii, quality, simhash, toxicity, url_filter
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,23 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     decoded = pieces.decode_pieces(encoded, model)
     listed = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document, and whether it is fit for training."""
+    texts = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    measured = quality.add_measures(texts)
+    rules = quality.RULES
+    judged = measured.withColumn("broken", quality.first_broken(rules, quality.ordered_rules(measured, rules)))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *measures, failed.alias("base_failed"), (~failed & F.col("broken").isNull()).alias("kept"), "broken")
+
+
+#: Addresses that are left out of the corpus, and exceptions from them.
+PAGE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by its address and those of its aliases."""
+    return url_filter.judge_pages(table(spark, folder, "pages"), PAGE_RULES)
