@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import decontaminate, pieces, pii, quality, simhash, toxicity, url_filter
+from changeflow.llm import decontaminate, pieces, pii, quality, simhash, token_files, toxicity, url_filter
+from changeflow.llm.durable import new_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +83,11 @@ PAGE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "b
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, by its address and those of its aliases."""
     return url_filter.judge_pages(table(spark, folder, "pages"), PAGE_RULES)
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, read them back, and tell where each document lies."""
+    path = new_folder(spark, "token-files")
+    token_files.store_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), 2, path)
+    read = token_files.read_token_files(spark, path)
+    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
