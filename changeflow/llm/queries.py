@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import decontaminate, pieces, pii, quality, simhash, token_files, toxicity, url_filter
+from changeflow.llm import decontaminate, language, language_model, pieces, pii, quality, simhash, token_files, toxicity, url_filter
 from changeflow.llm.durable import new_folder
 
 
@@ -91,3 +91,16 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     token_files.store_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), 2, path)
     read = token_files.read_token_files(spark, path)
     return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the words of every document fit their neighbours, by a network trained on all documents."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    vocabulary = language_model.learn_vocabulary(docs)
+    scored = language_model.add_pseudo_likelihood(docs, vocabulary, language_model.train_network(docs, vocabulary))
+    return scored.select("doc_id", "n_tokens", "log_likelihood", "per_token")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page from its text, markup, address and host."""
+    return language.identify_languages(table(spark, folder, "pages"), language.train_languages(table(spark, folder, "documents")))
