@@ -40,11 +40,17 @@ HEADER = struct.Struct("<4s5I")
 #: White space as Unicode defines it. The split patterns of byte-level vocabularies never join a word to what stands after it.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNITS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+").findall
+#: One space, then a word.
+PLAIN_UNIT = re.compile(f" [^{SPACES}]+").fullmatch
 REMEMBERED = 400_000
+#: Characters of texts whose new words are encoded together.
+TOGETHER = 1_000_000
 
 
-def encode_ids(df: DataFrame, tokenizer_file: str, end_id: int, text: str = "text") -> DataFrame:
-    """Append `ids binary`: the ids of each whole text and `end_id`, as little-endian unsigned 32-bit integers.
+def encode_ids(df: DataFrame, tokenizer_file: str, end_id: int, text: str = "text", width: str = "<u4") -> DataFrame:
+    """Append `ids binary`: the ids of each whole text and `end_id`, as little-endian unsigned integers.
+
+    `width` is `<u4`, or `<u2` for vocabularies of up to 65,536 ids.
 
     The file must hold a byte-level vocabulary with the usual split pattern.
     Words are encoded by the library once and then remembered. Null counts as
@@ -55,20 +61,38 @@ def encode_ids(df: DataFrame, tokenizer_file: str, end_id: int, text: str = "tex
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
         known: dict[str, bytes] = {}
-        end = struct.pack("<I", end_id)
+        end = np.array([end_id], width).tobytes()
+        (line_break,) = tokenizer.encode("\n", add_special_tokens=False).ids
+
+        def encoded(texts: list[str]) -> list[bytes]:
+            units = [UNITS(t) for t in texts]
+            words = set().union(*units)
+            new = list(words.difference(known))
+            if len(known) + len(new) > REMEMBERED:
+                known.clear()
+                new = list(words)
+            plain = [u for u in new if PLAIN_UNIT(u)]
+            others = [u for u in new if not PLAIN_UNIT(u)]
+            for unit, found in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+                known[unit] = np.array(found.ids, width).tobytes()
+            if plain:  # as lines of one text, which costs less; a line break before a space is an id of its own
+                (found,) = tokenizer.encode_batch_fast(["\n".join(plain)], add_special_tokens=False)
+                ids = np.array(found.ids, width)
+                breaks = np.flatnonzero(ids == line_break)
+                data, size = ids.tobytes(), ids.itemsize
+                for unit, a, b in zip(plain, [0, *(size * (breaks + 1)).tolist()], [*(size * breaks).tolist(), len(data)]):
+                    known[unit] = data[a:b]
+            return [b"".join(map(known.__getitem__, own)) + end for own in units]
 
         def work(column: pa.Array) -> list[pa.Array]:
-            packed = []
+            packed, waiting, size = [], [], 0
             for text in texts_of(column):
-                units = UNITS(text)
-                new = [u for u in dict.fromkeys(units) if u not in known]
-                if len(known) + len(new) > REMEMBERED:
-                    known.clear()
-                    new = list(dict.fromkeys(units))
-                for unit, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[unit] = np.array(found.ids, "<u4").tobytes()
-                packed.append(b"".join([known[u] for u in units]) + end)
-            return [pa.array(packed, pa.binary())]
+                waiting.append(text)
+                size += len(text)
+                if size > TOGETHER:
+                    packed += encoded(waiting)
+                    waiting, size = [], 0
+            return [pa.array(packed + encoded(waiting), pa.binary())]
 
         return work
 
@@ -166,7 +190,7 @@ def _table_of(rows: list) -> FrequencyTable:
     return FrequencyTable(np.array([r.id for r in rows], np.int64), np.array([r.n for r in rows], np.int64))
 
 
-def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id") -> None:
+def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id", width: str = "<u4") -> None:
     """Write `ids binary` of all rows in ascending order of `key` to the new folder `path`.
 
     `path`/frequencies has the table, `path`/blocks the blocks with the number
@@ -180,7 +204,7 @@ def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id") -> None
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                own = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
+                own = np.bincount(np.frombuffer(ids.as_py(), width))
                 if len(own) > len(total):
                     own, total = total, own
                 total[: len(own)] += own
@@ -204,7 +228,7 @@ def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id") -> None
             key_type = batch.column(0).type
             for key, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
                 keys.append(key)
-                documents.append(np.frombuffer(ids.as_py(), "<u4"))
+                documents.append(np.frombuffer(ids.as_py(), width))
                 size += len(documents[-1])
                 if size >= BLOCK_IDS:
                     yield block()
@@ -246,5 +270,6 @@ def store_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, path: str, k
     spark = docs.sparkSession
     plain = new_folder(spark, "ids")
     source = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    encode_ids(source, tokenizer_file, end_id).select("key", "ids").write.option("compression", "zstd").parquet(plain)
-    write_token_files(spark.read.parquet(plain), path, "key")
+    width = "<u2" if Tokenizer.from_file(tokenizer_file).get_vocab_size() <= 1 << 16 else "<u4"
+    encode_ids(source, tokenizer_file, end_id, width=width).select("key", "ids").write.option("compression", "zstd").parquet(plain)
+    write_token_files(spark.read.parquet(plain), path, "key", width)
