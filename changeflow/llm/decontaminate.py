@@ -2,8 +2,8 @@
 
 Both sides are rewritten as templates: numbers, names and units become typed
 slots. Documents and benchmark items that share a window of a template are
-joined on the window's hash. A copy with changed slots counts only if every
-slot value of the item was replaced by the same value throughout.
+joined on the window's hash. A window with changed slots counts only if every
+slot value of the item was replaced by the same value throughout the passage.
 """
 
 from __future__ import annotations
@@ -104,9 +104,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 8, slots: i
     """One row for each document and benchmark item it holds: `key`, `item`, windows, share, reworded.
 
     Windows of `words` words with at most `slots` slots are compared. A passage
-    that runs along an item at one offset counts if its slots are unchanged, or
-    if they are replaced consistently and it covers at least `least_share` of
-    the item's windows. `reworded` tells the two apart, `windows` and `share`
+    that runs along an item at one offset counts if a window of it is copied
+    as it stands, or if its slots are replaced consistently and it covers at
+    least `least_share` of the item's windows. `reworded` marks consistent replacements, `windows` and `share`
     are those of the longest such passage. Texts shorter than a window, null
     texts and null keys match nothing; repeated keys count as one document.
     """
@@ -116,12 +116,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 8, slots: i
     of_item = items.select(F.col("key").alias("item"), "hash", F.col("position").alias("at"), "total", F.col("slots").alias("old"))
     shared = found.join(of_item, "hash").withColumn("offset", F.col("position") - F.col("at"))
     swaps: Column = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("old", "slots"))))
-    passages = shared.groupBy("key", "item", "offset").agg(F.count_distinct("at").alias("windows"), F.first("total").alias("total"), swaps.alias("swaps"))
-    reworded = F.exists("swaps", lambda s: s["old"] != s["slots"])
+    copied = F.count_if(F.col("slots") == F.col("old"))
+    passages = shared.groupBy("key", "item", "offset").agg(F.count_distinct("at").alias("windows"), F.first("total").alias("total"), swaps.alias("swaps"), copied.alias("copied"))
     consistent = F.size(F.array_distinct("swaps.old")) == F.size("swaps")
-    share = F.col("windows") / F.col("total")
-    passages = passages.select("key", "item", "windows", share.alias("share"), reworded.alias("reworded"), consistent.alias("consistent"))
-    kept = passages.where(~F.col("reworded") | F.col("consistent") & (F.col("share") >= least_share))
+    reworded = consistent & F.exists("swaps", lambda s: s["old"] != s["slots"])
+    passages = passages.select("key", "item", "windows", "copied", (F.col("windows") / F.col("total")).alias("share"), reworded.alias("reworded"))
+    kept = passages.where((F.col("copied") > 0) | F.col("reworded") & (F.col("share") >= least_share))
     best = kept.groupBy("key", "item").agg(F.max(F.struct("windows", "share", ~F.col("reworded"))).alias("best"))
     return best.select(F.col("key").alias(key), F.col("item").alias(item), "best.windows", "best.share", (~F.col("best.col3")).alias("reworded"))
 
