@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--bronze", required=True)
     p.add_argument("--progress", required=True)
     p.add_argument("--path-root", default=None, help="volume name recorded instead of the landing folder")
+    p.add_argument("--table", default=None, help="name under which the bronze table is registered")
 
     p = sub.add_parser("silver-stream", help="fold new bronze rows into the strict current state")
     p.add_argument("--source", required=True)
@@ -57,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.job == "ingest":
         from changeflow.streaming import ingest
-        ingest.run_ingest(spark, args.landing, args.bronze, args.progress, path_root=args.path_root)
+        ingest.run_ingest(spark, args.landing, args.bronze, args.progress, path_root=args.path_root,
+                          table=args.table)
     elif args.job == "silver-stream":
         from changeflow.streaming import silver
         silver.run_strict_stream(spark, args.source, args.target, args.checkpoint,

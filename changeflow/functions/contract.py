@@ -129,11 +129,12 @@ ORDER_PAYLOAD = ["amount_rp", "item_count", "line_count", "end_date", "start_dat
 
 
 def change_order(df: DataFrame, keys: Iterable[str] = (KEY,), extra: Iterable[Column] = (),
-                 latest_first: bool = True) -> list[Column]:
+                 latest_first: bool = True, sequence: str = SEQUENCE) -> list[Column]:
     """Sort expressions ordering a key's changes, latest first (or earliest first).
 
     Works on bronze (upper-case) and silver (lower-case) frames. ``extra``
-    expressions rank after the payload; any remaining columns follow as final
+    expressions rank after the payload; ``sequence`` names the column that decides
+    first; any remaining columns follow as final
     tie-breakers, so the winner never depends on physical row order.
     """
     def direct(c: Column) -> Column:
@@ -142,7 +143,7 @@ def change_order(df: DataFrame, keys: Iterable[str] = (KEY,), extra: Iterable[Co
     names = column_lookup(df)
     order: list[Column] = []
     used = {k.lower() for k in keys}
-    for name in ORDER_LEAD:
+    for name in dict.fromkeys([sequence.lower(), *ORDER_LEAD]):
         if name in names:
             order.append(direct(F.col(names[name])))
             used.add(name)

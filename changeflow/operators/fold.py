@@ -102,7 +102,8 @@ def fold_run_winners(state: DataFrame, winners: DataFrame, keys: Sequence[str] =
             .select(*columns))
 
 
-def sequenced_winners(state: DataFrame, changes: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
+def sequenced_winners(state: DataFrame, changes: DataFrame, keys: Sequence[str] = (KEY,),
+                      sequence: str = SEQUENCE) -> DataFrame:
     """Per key, the latest of the stored row and the typed changes (markers included).
 
     ``state`` has the contract columns plus ``operation_type`` (stored rows
@@ -116,7 +117,7 @@ def sequenced_winners(state: DataFrame, changes: DataFrame, keys: Sequence[str]
             .unionByName(changes.select(*cols, F.lit(1).alias("_origin"))))
     for k in keys:
         both = both.where(F.col(k).isNotNull())
-    order = change_order(both, keys, extra=[F.col("_origin")])
+    order = change_order(both, keys, extra=[F.col("_origin")], sequence=sequence)
     return latest_per_key(both, keys, order).drop("_origin")
 
 

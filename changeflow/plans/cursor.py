@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 
 from changeflow.functions.contract import EPOCH, KEY, SILVER_SCHEMA
 from changeflow.operators import fold, merge
-from changeflow.sources import snapshots
+from changeflow.sources import fs, snapshots
 from changeflow.sources.keyed import KeyedTable
 from changeflow.streaming.bronze import read_bronze
 
@@ -128,6 +129,9 @@ def run_cursor_batch(spark: SparkSession, source: str, target: str, control: str
         version = table.latest()
     else:
         slice_ = slice_.persist()
+        # Named by the slice, so that a repeated job finds the rows it set aside.
+        name = re.sub("[^0-9]", "", str(upper))
+        fs.write_once(fold.null_key_rows(slice_, keys), f"{target.rstrip('/')}-null-keys/up-to-{name}")
         touched = table.touched(slice_)
         state = table.read(touched)
         if per_run:

@@ -8,12 +8,13 @@ reads back the stored result.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.contract import BRONZE_SCHEMA, FEED_COLUMNS, KEY
-from changeflow.operators import merge
+from changeflow.operators import fold, merge
 from changeflow.plans import reports
 from changeflow.plans import state as state_queries
 from changeflow.session import new_workspace
@@ -90,10 +91,14 @@ def table_snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).current()
 
 
-def external_table_create(spark: SparkSession, root: str, name: str = "bronze.retail.slip_changes") -> DataFrame:
-    """Register the log under a name at its location (only if absent) and read through the name."""
+def external_table_create(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Register the log under a name at its location (only if absent) and read through the name.
+
+    The default name has a mark of the location, so that each folder has a table of its own.
+    """
     wh = Warehouse(spark, root)
     location = wh.path(SLIP_CHANGES)
+    name = name or f"bronze.retail.slip_changes_{hashlib.sha1(location.encode()).hexdigest()[:8]}"
     schema = wh.changes().schema
     snapshots.register_external(spark, name, location, schema)
     snapshots.register_external(spark, name, location, schema)
@@ -161,6 +166,8 @@ def initial_load_merge(spark: SparkSession, root: str, run_time: dt.datetime = R
                          landing.operation_or_insert().alias("OPERATION_TYPE"),
                          F.lit(run_time).cast("timestamp").alias("_INGESTION_TIME"),
                          F.col("file_path").alias("_SOURCE_FILE"))
+    # Rows without a key can't be merged; they are kept apart for repair.
+    fold.null_key_rows(typed, ["SLIP_SEQ_ID"]).write.parquet(f"{new_workspace(spark, 'initial-load')}/null-keys")
     return merge.cdc_merge(wh.current(), typed)
 
 

@@ -50,7 +50,9 @@ def log_operation_counts(counts: DataFrame, label: str) -> dict:
 def operation_counts(spark: SparkSession, root: str) -> DataFrame:
     """Changes per operation after collapsing to each slip's latest change."""
     latest = latest_per_key(Warehouse(spark, root).changes(), ["SLIP_SEQ_ID"])
-    return operation_counts_of(latest)
+    counts = operation_counts_of(latest)
+    logged = log_operation_counts(counts, "latest change of each slip")
+    return spark.createDataFrame(list(logged.items()), counts.schema)
 
 
 def operation_mix_by_site(spark: SparkSession, root: str) -> DataFrame:
@@ -64,30 +66,17 @@ def operation_mix_by_site(spark: SparkSession, root: str) -> DataFrame:
                     "changes", "slips", "amount"))
 
 
-# Below this estimate a single HyperLogLog++ register collision can move the
-# estimate by more than a few percent, so such groups are recounted exactly.
-EXACT_BELOW = 1000
+def approx_distinct_slips_per_site(spark: SparkSession, root: str, lg_registers: int = 14) -> DataFrame:
+    """Exact change count and a distinct-slip estimate per site, in one pass.
 
-
-def approx_distinct_slips_per_site(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Exact change count and a distinct-slip estimate per site.
-
-    Every site gets a HyperLogLog++ sketch (merged map-side, so the hot site
-    costs one small sketch). Spark's sketch has no sparse mode, so for small
-    sites a single hash collision is a large relative error: sites estimated
-    below ``EXACT_BELOW`` are recounted exactly, which only touches their
-    (few) rows.
+    Every site gets a sketch that is merged map-side, so the hot site costs one
+    small sketch. Small sites are counted all but exactly, as the sketch stays
+    sparse; with 2^14 registers the error of large ones is about 1%.
     """
-    ch = Warehouse(spark, root).changes().select("SITE_ID", "SLIP_SEQ_ID")
-    est = (ch.groupBy("SITE_ID")
-           .agg(F.count(F.lit(1)).alias("changes"),
-                F.approx_count_distinct("SLIP_SEQ_ID", rsd).cast("bigint").alias("approx")))
-    small = est.where(F.col("approx") < EXACT_BELOW).select(F.col("SITE_ID").alias("_site"))
-    exact = (ch.join(small, F.col("SITE_ID").eqNullSafe(F.col("_site")), "left_semi")
-             .groupBy("SITE_ID").agg(F.countDistinct("SLIP_SEQ_ID").alias("exact")))
-    joined = est.alias("e").join(exact.alias("x"), F.col("e.SITE_ID").eqNullSafe(F.col("x.SITE_ID")), "left")
-    return joined.select(F.col("e.SITE_ID").alias("site_id"), "changes",
-                         F.coalesce(F.col("exact"), F.col("approx")).alias("slips"))
+    sketch = F.hll_sketch_agg("SLIP_SEQ_ID", lg_registers)
+    return (Warehouse(spark, root).changes().groupBy(F.col("SITE_ID").alias("site_id"))
+            .agg(F.count(F.lit(1)).alias("changes"),
+                 F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("slips")))
 
 
 def top_changed_slips(spark: SparkSession, root: str, k: int = 20) -> DataFrame:

@@ -75,17 +75,25 @@ def committed(spark: SparkSession, folder: str) -> bool:
 
 
 def write_once(df, folder: str, fmt: str = "parquet") -> bool:
-    """Write ``df`` to ``folder`` unless an earlier attempt already completed it.
+    """Write ``df`` to ``folder`` in one step, unless an earlier attempt already did.
 
     Used for outputs keyed by a stream batch id, which Spark may replay after
-    a failure: a completed folder is left as it is; otherwise the rows are
-    appended (an interrupted attempt leaves only hidden temporary files, which
-    readers skip). Nothing is deleted. Returns whether rows were written.
+    a failure. Rows are written to a fresh hidden folder, which readers skip,
+    and appear all at once when it takes its final name. A folder that has the
+    final name but no ``_SUCCESS`` marker holds part of a write; it is given a
+    hidden name first, so no row is seen twice. Nothing is deleted. Returns
+    whether rows were written.
     """
     spark = df.sparkSession
     if committed(spark, folder):
         return False
-    df.write.mode("append").format(fmt).save(folder)
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    pending = f"{parent}/.{name}-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(pending)
+    if exists(spark, folder) and not rename(spark, folder, f"{pending}-partial"):
+        raise OSError(f"could not set aside the partial {folder}")
+    if not rename(spark, pending, folder):
+        raise OSError(f"could not publish {folder}")
     return True
 
 

@@ -78,7 +78,7 @@ def read_landing_lines(spark: SparkSession, landing_dir: str, streaming: bool =
     """
     reader = spark.readStream if streaming else spark.read
     raw = reader.option("recursiveFileLookup", "true").text(landing_dir, wholetext=True)
-    return lines_of(raw.select(F.col("_metadata.file_path").alias("file_path"), "value"),
+    return lines_of(raw.select(plain_path(F.col("_metadata.file_path")).alias("file_path"), "value"),
                     landing_dir, path_root)
 
 
@@ -118,10 +118,20 @@ def split_landing(raw: DataFrame, landing_dir: str | None = None,
     return bound, headers
 
 
+# Longer than any file is old; a file stream skips files older than this.
+ANY_AGE = "36500d"
+
+
+def plain_path(uri: Column) -> Column:
+    """A file's path as it was given: file metadata writes it as a URI, with a space as ``%20``."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def read_split_lines(reader, landing_dir: str) -> DataFrame:
     """Landing files (recursively) through the splittable line reader, with split offsets."""
-    return (reader.option("recursiveFileLookup", "true").text(landing_dir)
-            .select(F.col("_metadata.file_path").alias("file_path"),
+    # Files count as new whatever their modification time: copies often keep an old one.
+    return (reader.option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE).text(landing_dir)
+            .select(plain_path(F.col("_metadata.file_path")).alias("file_path"),
                     F.col("_metadata.file_block_start").alias("block_start"), "value"))
 
 

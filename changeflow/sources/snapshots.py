@@ -127,7 +127,11 @@ def register_external(spark: SparkSession, name: str, location: str, schema: T.S
     if not spark.catalog.databaseExists(db):
         from changeflow.session import checkpoint_root
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{checkpoint_root(spark)}/catalog/{db}.db'")
-    if spark.catalog.tableExists(tbl, db):
+    if spark.catalog.tableExists(f"{db}.{tbl}"):
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{tbl}`").where("col_name = 'Location'").collect()
+        bare = lambda path: re.sub("^file:/*", "/", path).rstrip("/")
+        if details and bare(details[0].data_type) != bare(location):
+            raise ValueError(f"{name} is registered at {details[0].data_type}, not at {location}")
         return False
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{db}`.`{tbl}` ({cols}) USING {fmt} "

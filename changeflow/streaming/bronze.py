@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from changeflow.sources import fs
+from changeflow.sources.landing import ANY_AGE
 
 
 def source_path(spark: SparkSession, path: str) -> str:
@@ -36,7 +37,8 @@ def stream_bronze(spark: SparkSession, path: str, schema: T.StructType | None =
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Bronze as a stream from its beginning, with the schema declared up front."""
     schema = schema or stored_schema(spark, path)
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+              .option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_path(spark, path))

@@ -102,13 +102,13 @@ def fold_batch(state: DataFrame, batch: DataFrame, flow: Flow) -> DataFrame:
     Excepted columns (the operation code) are not stored, so a stored row
     competes as a delete when it is a marker and as an insert otherwise; the
     operation only ranks changes with equal sequence, run and file, which
-    never span two micro-batches.
+    never span two micro-batches. The delete predicate is tested on the
+    changes themselves; a stored row keeps the marker it has.
     """
-    stored_cols = [c for c in state.columns if c != MARKER]
-    live = (state.withColumn(OPERATION, F.when(F.col(MARKER), F.lit("D")).otherwise(F.lit("I")))
-            .drop(MARKER))
-    winners = fold.sequenced_winners(live, batch.select(*live.columns), flow.keys)
-    return winners.select(*stored_cols, fold.is_delete(flow.delete_when).alias(MARKER))
+    live = state.withColumn(OPERATION, F.when(F.col(MARKER), F.lit("D")).otherwise(F.lit("I")))
+    marked = batch.withColumn(MARKER, fold.is_delete(flow.delete_when))
+    winners = fold.sequenced_winners(live, marked.select(*live.columns), flow.keys, flow.sequence_by)
+    return winners.select(*state.columns)
 
 
 def read_current(spark: SparkSession, target: str, except_columns: list[str] | None = None,
@@ -144,6 +144,8 @@ def run_flow(spark: SparkSession, flow: Flow, source: str, target: str, checkpoi
     def apply(batch: DataFrame, batch_id: int) -> None:
         stored = table.note()
         if stored.get("checkpoint") == checkpoint and stored.get("batch_id", -1) >= batch_id:
+            if totals and totals_batch(spark, totals) < batch_id:  # stopped between the two writes
+                recount_site_totals(table.read().where(~F.col(MARKER)), totals, batch_id)
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -220,6 +222,19 @@ def update_site_totals(spark: SparkSession, totals: str, before: DataFrame, afte
     snapshots.write(updated.where(F.col("slips") > 0).coalesce(1), totals, {"batch_id": batch_id})
 
 
+def totals_batch(spark: SparkSession, totals: str) -> int:
+    """The last micro-batch whose changes the totals include; -1 before the first."""
+    return snapshots.note(spark, totals).get("batch_id", -1) if snapshots.exists(spark, totals) else -1
+
+
+def recount_site_totals(current: DataFrame, totals: str, batch_id: int) -> None:
+    """Replace the totals by a count over the whole current state."""
+    counted = current.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("slips"), F.coalesce(F.sum("amount_rp"), F.lit(0)).cast("decimal(28,2)").alias("amount_sum"),
+        F.count("amount_rp").alias("amount_n"))
+    snapshots.write(counted.coalesce(1), totals, {"batch_id": batch_id})
+
+
 def read_site_totals(spark: SparkSession, totals: str) -> DataFrame:
     """Per-site current sales: present slips and amount sum (null when no amount is known)."""
     t = snapshots.read(spark, totals)

@@ -47,10 +47,12 @@ def run_strict_stream(spark: SparkSession, source: str, target: str, checkpoint:
                       after_write: Callable[[int], None] | None = None) -> StreamRun:
     """Drain the bronze stream at ``source`` into the strict current state at ``target``.
 
-    ``quarantine`` receives rows with a null key (they are never stored);
+    ``quarantine`` receives rows with a null key, which are never stored (by
+    default a folder beside the checkpoint);
     ``after_write`` is called with the batch id after the table write and
     before Spark commits the batch (a hook for failure testing).
     """
+    quarantine = quarantine or f"{checkpoint.rstrip('/')}-null-keys"
     table = KeyedTable(spark, target, keys, buckets)
     table.create_if_absent(SILVER_SCHEMA)
     run = StreamRun()
@@ -68,9 +70,7 @@ def run_strict_stream(spark: SparkSession, source: str, target: str, checkpoint:
         # for the counts, the touched buckets and the fold.
         winners = fold.run_winners(batch, keys).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if quarantine:
-                nulls = fold.null_key_rows(batch, keys)
-                fs.write_once(nulls, f"{quarantine}/batch-{batch_id:08d}")
+            fs.write_once(fold.null_key_rows(batch, keys), f"{quarantine}/batch-{batch_id:08d}")
             if log_counts:
                 log_operation_counts(operation_counts_of(winners, "operation_type"), f"batch {batch_id}")
             touched = table.touched(winners)

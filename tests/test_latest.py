@@ -1,8 +1,8 @@
-"""Latest change per key: the reference's unit cases plus ties, nulls and composite keys."""
+"""Latest change per key: a random log against a plain loop, ties, nulls and composite keys."""
 
 import datetime as dt
+import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from changeflow.functions.contract import change_order
@@ -15,27 +15,22 @@ def at(day, hour):
     return dt.datetime.fromisoformat(day) + dt.timedelta(hours=hour)
 
 
-CASES = [
-    ("2026-01-01", [(1, 10, "I", 100.0), (1, 12, "U", 150.0)], [(1, 12, "U", 150.0)]),
-    ("2026-03-01", [(7, 8, "I", 10.0), (7, 9, "U", 20.0), (7, 10, "D", 20.0)], [(7, 10, "D", 20.0)]),
-    ("2026-01-01", [(1, 10, "I", 100.0), (1, 11, "U", 110.0), (2, 9, "I", 200.0)],
-     [(1, 11, "U", 110.0), (2, 9, "I", 200.0)]),
-    ("2026-01-01", [(1, 10, "I", 100.0), (2, 10, "I", 200.0), (3, 10, "I", 300.0)],
-     [(1, 10, "I", 100.0), (2, 10, "I", 200.0), (3, 10, "I", 300.0)]),
-    ("2026-02-01", [(5, h, "U", float(h)) for h in range(1, 6)], [(5, 5, "U", 5.0)]),
-    ("2026-01-01", [], []),
-]
-
-
 def frame(spark, day, rows):
     return spark.createDataFrame([(k, at(day, h), op, a) for k, h, op, a in rows], SCHEMA)
 
 
-@pytest.mark.parametrize("day,rows,expected", CASES)
-def test_reference_cases(spark, day, rows, expected):
-    out = latest_per_key(frame(spark, day, rows), ["slip_seq_id"])
-    assert out.schema == frame(spark, day, rows).schema
-    assert sorted(out.collect()) == sorted(frame(spark, day, expected).collect())
+def test_random_log_keeps_the_newest_change_of_each_key(spark):
+    rng = random.Random(4)
+    hours = rng.sample(range(2000), 300)  # no hour twice, so there is one newest change
+    rows = [(rng.randint(1, 40), hour, rng.choice("IUD"), float(hour)) for hour in hours]
+    newest = {}
+    for row in rows:
+        if row[0] not in newest or row[1] > newest[row[0]][1]:
+            newest[row[0]] = row
+    out = latest_per_key(frame(spark, "2026-01-01", rows), ["slip_seq_id"])
+    assert out.schema == frame(spark, "2026-01-01", rows).schema
+    assert sorted(out.collect()) == sorted(frame(spark, "2026-01-01", list(newest.values())).collect())
+    assert latest_per_key(frame(spark, "2026-01-01", []), ["slip_seq_id"]).count() == 0
 
 
 def test_ties_resolve_by_operation_then_payload(spark):

@@ -64,4 +64,6 @@ def test_change_history_numbers_versions(spark, odd):
 
 def test_landing_reports_run(spark, odd):
     assert landing_reports.landing_header_drift(spark, odd).count() > 0
-    assert landing_reports.default_operation(spark, odd).where("operation_type IS NULL").count() >= 0
+    files = spark.read.parquet(f"{odd}/landing_files.parquet").where("trim(lower(feed_name)) = 'transactions'")
+    marked = landing_reports.default_operation(spark, odd).join(files, "file_path", "left_semi")
+    assert {r.operation_type for r in marked.collect()} == {"I"}
