@@ -29,12 +29,8 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}").finditer
 NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])++").finditer
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]").finditer
 
-#: Letters of other scripts that look like ASCII letters.
-LOOKALIKES = {
-    "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s",
-    "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P", "С": "C", "Т": "T", "Х": "X",
-    "α": "a", "ο": "o", "ν": "v", "ι": "i", "ρ": "p", "Α": "A", "Β": "B", "Ε": "E", "Ο": "O", "Ρ": "P", "Τ": "T", "Χ": "X",
-}
+#: Cyrillic, then Greek letters that look like ASCII letters.
+LOOKALIKES = dict(zip("аеорсухіјѕАВЕКМНОРСТХαονιρΑΒΕΟΡΤΧ", "aeopcyxijsABEKMHOPCTXaovipABEOPTX"))
 DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 
 DISGUISED_CHARACTERS = re.compile(f"[{''.join(LOOKALIKES)}·․。！-～٠-٩۰-۹०-९‐-―−​-‍⁠﻿\U0001d7ce-\U0001d7ff]")

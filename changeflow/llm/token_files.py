@@ -37,52 +37,86 @@ MOST_CODERS = 2048
 #: Steps between checkpoints; a step codes one id with every coder.
 CHECKPOINT_STEPS = 128
 HEADER = struct.Struct("<4s5I")
-#: White space as Unicode defines it. The split patterns of byte-level vocabularies never join a word to what stands after it.
+#: White space as Unicode defines it. The split pattern never joins a word to what stands after it.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNITS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+").findall
-#: One space, then a word.
-PLAIN_UNIT = re.compile(f" [^{SPACES}]+").fullmatch
+#: A space that does not stand right before a word; texts without one can be cut at each space.
+LOOSE_SPACE = re.compile(f" (?:[{SPACES}]|\\Z)").search
+#: What stands between two spaces if it has no white space but single line breaks.
+LINES = re.compile(f"[^{SPACES}]+(?:\n[^{SPACES}]+)*").fullmatch
+#: A word and the punctuation after it, which the split pattern parts.
+PUNCTUATION = tuple(".,;:!?&")
+PUNCTUATED = re.compile("(.*[0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f])([.,;:!?&]+)", re.DOTALL).fullmatch
 REMEMBERED = 400_000
 #: Characters of texts whose new words are encoded together.
 TOGETHER = 1_000_000
 
 
+class WordEncoder:
+    """Encodes whole texts as the library does, but each word only once while it is remembered."""
+
+    def __init__(self, tokenizer: Tokenizer, width: str):
+        self.tokenizer, self.width = tokenizer, width
+        self.after_space: dict[str, bytes] = {}  # ids of a space and the word
+        self.exact: dict[str, bytes] = {}
+        (self.line_break,) = tokenizer.encode("\n", add_special_tokens=False).ids
+
+    def _learn_exact(self, units: set[str]) -> None:
+        if len(self.exact) > REMEMBERED // 4:
+            self.exact = {u: self.exact[u] for u in units.intersection(self.exact)}
+        new = list(units.difference(self.exact))
+        for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.exact[unit] = np.array(found.ids, self.width).tobytes()
+
+    def _learn_after_space(self, words: set[str]) -> None:
+        if len(self.after_space) > REMEMBERED:  # common words are in use now too
+            self.after_space = {w: self.after_space[w] for w in words.intersection(self.after_space)}
+        known = self.after_space
+        new = words.difference(known)
+        parted = {w: found.groups() for w in new if w.endswith(PUNCTUATION) and (found := PUNCTUATED(w))}
+        stems = new.difference(parted).union(stem for stem, _ in parted.values()).difference(known)
+        plain = list(filter(LINES, stems))
+        others = list(stems.difference(plain))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast([" " + w for w in others], add_special_tokens=False)):
+            known[word] = np.array(found.ids, self.width).tobytes()
+        if plain:  # as lines of one text, which costs less; each single line break is an id of its own
+            (found,) = self.tokenizer.encode_batch_fast([" " + "\n ".join(plain)], add_special_tokens=False)
+            ids = np.array(found.ids, self.width)
+            breaks = np.flatnonzero(ids == self.line_break)[np.cumsum([w.count("\n") + 1 for w in plain[:-1]], dtype=int) - 1]
+            data, size = ids.tobytes(), ids.itemsize
+            places = map(slice, [0, *(size * (breaks + 1)).tolist()], [*(size * breaks).tolist(), len(data)])
+            known.update(zip(plain, map(data.__getitem__, places)))
+        self._learn_exact({tail for _, tail in parted.values()})
+        for word, (stem, tail) in parted.items():
+            known[word] = known[stem] + self.exact[tail]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        cut = []  # for each text, units as they stand and words after a space
+        for text in texts:
+            if LOOSE_SPACE(text):
+                cut.append((UNITS(text), []))
+            else:
+                words = text.split(" ")
+                cut.append((words[:1], words[1:]))
+        self._learn_after_space(set().union(*(words for _, words in cut)))
+        self._learn_exact(set().union(*(units for units, _ in cut)))
+        exact, after_space = self.exact.__getitem__, self.after_space.__getitem__
+        return [b"".join(map(exact, units)) + b"".join(map(after_space, words)) for units, words in cut]
+
+
 def encode_ids(df: DataFrame, tokenizer_file: str, end_id: int, text: str = "text", width: str = "<u4") -> DataFrame:
     """Append `ids binary`: the ids of each whole text and `end_id`, as little-endian unsigned integers.
 
-    `width` is `<u4`, or `<u2` for vocabularies of up to 65,536 ids.
-
-    The file must hold a byte-level vocabulary with the usual split pattern.
-    Words are encoded by the library once and then remembered. Null counts as
-    empty and has the end id alone.
+    `width` is `<u4`, or `<u2` for vocabularies of up to 65,536 ids. The file
+    must hold a byte-level vocabulary with the split pattern that such files
+    use by default, and no added token may hold white space or end in
+    punctuation. Null counts as empty and has the end id alone.
     """
 
     def start():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        known: dict[str, bytes] = {}
+        encoder = WordEncoder(Tokenizer.from_file(tokenizer_file), width)
         end = np.array([end_id], width).tobytes()
-        (line_break,) = tokenizer.encode("\n", add_special_tokens=False).ids
-
-        def encoded(texts: list[str]) -> list[bytes]:
-            units = [UNITS(t) for t in texts]
-            words = set().union(*units)
-            new = list(words.difference(known))
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(words)
-            plain = [u for u in new if PLAIN_UNIT(u)]
-            others = [u for u in new if not PLAIN_UNIT(u)]
-            for unit, found in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-                known[unit] = np.array(found.ids, width).tobytes()
-            if plain:  # as lines of one text, which costs less; a line break before a space is an id of its own
-                (found,) = tokenizer.encode_batch_fast(["\n".join(plain)], add_special_tokens=False)
-                ids = np.array(found.ids, width)
-                breaks = np.flatnonzero(ids == line_break)
-                data, size = ids.tobytes(), ids.itemsize
-                for unit, a, b in zip(plain, [0, *(size * (breaks + 1)).tolist()], [*(size * breaks).tolist(), len(data)]):
-                    known[unit] = data[a:b]
-            return [b"".join(map(known.__getitem__, own)) + end for own in units]
 
         def work(column: pa.Array) -> list[pa.Array]:
             packed, waiting, size = [], [], 0
@@ -90,9 +124,9 @@ def encode_ids(df: DataFrame, tokenizer_file: str, end_id: int, text: str = "tex
                 waiting.append(text)
                 size += len(text)
                 if size > TOGETHER:
-                    packed += encoded(waiting)
+                    packed += encoder.encode(waiting)
                     waiting, size = [], 0
-            return [pa.array(packed + encoded(waiting), pa.binary())]
+            return [pa.array([ids + end for ids in packed + encoder.encode(waiting)], pa.binary())]
 
         return work
 

@@ -107,6 +107,17 @@ def test_quality_measures_and_rule_order(spark):
     assert sorted(quality.ordered_rules(frame, rules)) == ["never", "short"]
 
 
+byte_level = token_files.Tokenizer.from_file(BYTE_LEVEL)
+remembering = token_files.WordEncoder(byte_level, "<u2")
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text(alphabet=" \n\t\r.,!&'<|>abstlé12日\u0301\xa0\u3000", max_size=40), max_size=4))
+def test_remembered_words_give_the_ids_of_whole_texts(texts):
+    found = [np.frombuffer(ids, "<u2").tolist() for ids in remembering.encode(texts)]
+    assert found == [byte_level.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_round_trip(spark, tmp_path):
     docs = spark.createDataFrame([(9 - i, t) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string")
     token_files.store_tokens(docs, BYTE_LEVEL, 2, str(tmp_path / "files"))
