@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from changeflow.functions.contract import EPOCH, KEY, SILVER_SCHEMA
 from changeflow.operators import fold, merge
 from changeflow.sources import fs, snapshots
-from changeflow.sources.keyed import KeyedTable
+from changeflow.sources.keyed import BUCKET_ROWS, KeyedTable
 from changeflow.streaming.bronze import read_bronze
 
 log = logging.getLogger("changeflow.silver_batch")
@@ -98,7 +98,7 @@ class BatchRun:
 def run_cursor_batch(spark: SparkSession, source: str, target: str, control: str, target_name: str,
                      watermark_column: str = "_INGESTION_TIME", per_run: bool = False,
                      max_runs: int | None = None, keys: tuple[str, ...] = (KEY,),
-                     buckets: int | None = None,
+                     bucket_rows: int = BUCKET_ROWS,
                      after_target_write: Callable[[], None] | None = None) -> BatchRun:
     """One run of the cursor job.
 
@@ -106,7 +106,7 @@ def run_cursor_batch(spark: SparkSession, source: str, target: str, control: str
     per run) instead of as a single batch; ``max_runs`` limits the slice to the
     next that many distinct watermark values.
     """
-    table = KeyedTable(spark, target, keys, buckets)
+    table = KeyedTable(spark, target, keys, bucket_rows)
     table.create_if_absent(SILVER_SCHEMA)
     snapshots.create_if_absent(spark, control, CONTROL_SCHEMA)
     control_df = snapshots.read(spark, control)
@@ -139,7 +139,7 @@ def run_cursor_batch(spark: SparkSession, source: str, target: str, control: str
         else:
             merged = merge.cdc_merge(state, slice_, keys)
         merged = snapshots.require_non_null(merged, list(keys))
-        version = table.replace_buckets(merged, touched, {"target_name": target_name, "cursor_from": str(cursor),
+        version = table.replace_ranges(merged, touched, {"target_name": target_name, "cursor_from": str(cursor),
                                                           "cursor_to": str(upper)})
         slice_.unpersist()
     if after_target_write:

@@ -1,26 +1,19 @@
-"""Current-state tables bucketed by key, where a merge rewrites only touched buckets.
-
-A single integral key is bucketed by key range: bucket ``floor(key / W)``
-with a fixed width ``W``. Slip ids are handed out in clustered ranges, so one
-ingestion run touches two or three ranges, where hashing would spread the
-same keys over nearly every bucket; new ids simply open new buckets. Stray
-ids far outside the dense range (outside a window of ten times its span on
-either side) go to a few overflow hash buckets instead of opening one tiny
-bucket each. Other keys fall back to ``pmod(xxhash64(keys), B)``. Every version is a folder
-``v<N>/`` holding the buckets it rewrote (``data/_b=<k>``, files sorted by
-key) and a manifest naming, for each bucket, the version folder that holds
-its current rows. A merge reads only the buckets its batch touches, writes
-those buckets into a new version folder, and carries every other bucket over
-by reference, so its cost follows the batch, not the table. The manifest is
+"""Current-state tables kept in key ranges, where a merge rewrites only the ranges it touches.
+
+Keys have a position: a single integral key is its own, all others use a hash.
+A table starts as one range of positions. When a write leaves more rows in a
+range than a bucket should hold, the range is split at quantiles of its keys,
+so ranges follow the keys however the table grows: new slip ids fill the last
+range until it splits, and a few stray ids far above them cost nothing.
+
+Every version is a folder ``v<N>/`` holding the buckets it rewrote
+(``data/_b=<i>``, files sorted by key) and a manifest that names the folder of
+each range's current rows. A merge reads only the ranges its batch touches,
+writes them into a new version folder, and carries all others over by
+reference, so its cost follows the batch, not the table. The manifest is
 written last; a version without it does not exist for readers, and a failed
-merge leaves the previous version intact.
-
-The width (or ``B``) is fixed by the first write that carries rows: given
-explicitly as a bucket count, or sized at about two million rows per bucket
-(a few hundred megabytes of Parquet). The range width comes from the 10th to
-90th percentile of the keys, so stray ids do not stretch it. Writes are
-rebalanced by adaptive execution, so a denser bucket is split over tasks. Old version folders stay while a later manifest
-references one of their buckets.
+merge leaves the previous version intact. Old version folders stay, as later
+manifests may refer to them.
 """
 
 from __future__ import annotations
@@ -28,8 +21,10 @@ from __future__ import annotations
 import json
 import logging
 import re
+from bisect import bisect_right
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,48 +34,37 @@ from changeflow.sources import fs
 log = logging.getLogger("changeflow.keyed")
 
 BUCKET = "_b"
+_POSITION = "_position"
 _VERSION = re.compile(r"^v(\d{8})$")
-# Bucket count of a table created empty; a table created from data sizes
-# itself at about ROWS_PER_BUCKET rows per bucket, never below MIN_BUCKETS.
-DEFAULT_BUCKETS = 64
-ROWS_PER_BUCKET = 2_000_000
-MIN_BUCKETS = 8
+#: A range with more rows is split; so many rows take a few hundred megabytes of Parquet.
+BUCKET_ROWS = 2_000_000
+LOWEST, HIGHEST = -(2**63), 2**64
 
-
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("long")
-
-
-def range_bucket_of(key: str, width: int, low: int, high: int, overflow: int) -> Column:
-    """Key-range bucket inside [low, high]; stray keys outside go to ``overflow`` hash buckets (ids < 0)."""
-    k = F.col(key)
-    return (F.when(k.between(F.lit(low), F.lit(high)), F.floor(k / F.lit(width)))
-            .otherwise(F.lit(-1) - F.pmod(F.xxhash64(k), F.lit(overflow)))).cast("long")
+#: Positions from the first up to, but not including, the second.
+KeyRange = tuple[int, int]
 
 
 class KeyedTable:
     """A current-state table at ``path`` bucketed on ``keys``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None):
-        """``buckets`` applies only when the table is created; ``None`` sizes it from the data."""
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], bucket_rows: int = BUCKET_ROWS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        manifest = self.manifest()
-        stored = manifest.get("buckets") if manifest else None
-        self.buckets = int(stored) if stored is not None else buckets
-        self.width = manifest.get("width") if manifest else None
-        self.window = manifest.get("window") if manifest else None
+        self.bucket_rows = bucket_rows
 
-    def _bucket(self) -> Column:
-        if self.width is not None:
-            low, high = self.window
-            return range_bucket_of(self.keys[0], self.width, low, high, MIN_BUCKETS)
-        return bucket_of(self.keys, self.buckets)
+    def _position(self, df: DataFrame) -> Column:
+        """Where a row's key lies; rounding to double keeps the order, and equal keys stay together."""
+        integral = len(self.keys) == 1 and isinstance(df.schema[self.keys[0]].dataType, T.IntegralType)
+        return (F.col(self.keys[0]) if integral else F.xxhash64(*self.keys)).cast("double")
 
-    def sized(self) -> bool:
-        """Whether the bucketing is fixed (it is once rows were first written)."""
-        return self.width is not None or self.buckets is not None
+    def _with_bucket(self, df: DataFrame, bounds: list[int]) -> DataFrame:
+        """Add the index of the range that holds each row's key."""
+        if len(bounds) == 1:
+            return df.withColumn(BUCKET, F.lit(0))
+        splits = [float("-inf"), *map(float, bounds[1:]), float("inf")]
+        found = Bucketizer(splits=splits, inputCol=_POSITION, outputCol=BUCKET).transform(df.withColumn(_POSITION, self._position(df)))
+        return found.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(_POSITION)
 
     # --- versions and manifests -------------------------------------------------
 
@@ -119,112 +103,94 @@ class KeyedTable:
 
     # --- reading ------------------------------------------------------------------
 
-    def _paths(self, manifest: dict, only: Sequence[int] | None = None) -> list[str]:
-        parts = manifest["parts"]
-        chosen = parts.keys() if only is None else [str(b) for b in only]
-        return [f"{self.path}/v{parts[b]:08d}/data/{BUCKET}={b}" for b in chosen if parts.get(b) is not None]
-
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The latest version (or only some buckets of it)."""
+    def read(self, ranges: Sequence[KeyRange] | None = None) -> DataFrame:
+        """The latest version, or only the rows of some ranges that ``touched`` returned."""
         manifest = self.manifest()
         if not manifest:
             raise FileNotFoundError(f"no committed version under {self.path}")
         schema = T.StructType.fromJson(manifest["schema"])
-        paths = self._paths(manifest, buckets)
+        parts = manifest["parts"]
+        paths = [f"{self.path}/v{parts[str(b)][0]:08d}/data/{BUCKET}={parts[str(b)][1]}"
+                 for b in _within(manifest["bounds"], ranges) if str(b) in parts]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def touched(self, changes: DataFrame) -> list[int]:
-        """Bucket ids holding the keys of ``changes`` (at most ``buckets`` values)."""
-        if not self.sized():
-            return []
-        present = F.lit(True)
-        for k in self.keys:
-            present = present & F.col(k).isNotNull()
-        rows = changes.where(present).select(self._bucket().alias("b")).distinct().collect()
-        return sorted(r["b"] for r in rows)
+    def touched(self, changes: DataFrame) -> list[KeyRange]:
+        """The ranges that hold the keys of ``changes`` (no more than the table has)."""
+        bounds = self.manifest().get("bounds", [LOWEST])
+        keyed = changes.dropna(subset=self.keys).select(*self.keys)
+        rows = self._with_bucket(keyed, bounds).select(BUCKET).distinct().collect()
+        ends = [*bounds[1:], HIGHEST]
+        return sorted((bounds[r[BUCKET]], ends[r[BUCKET]]) for r in rows)
 
     # --- writing --------------------------------------------------------------------
 
-    def _write(self, df: DataFrame, buckets: Sequence[int] | None, meta: dict | None,
-               max_records_per_file: int | None = None) -> int:
+    def _write(self, df: DataFrame, ranges: Sequence[KeyRange] | None, meta: dict | None, cuts: Sequence[int] = ()) -> int:
+        """Write ``df`` as the rows of ``ranges`` (of the whole table if None), which new bounds may cut."""
         previous = self.manifest()
-        full = buckets is None or not previous or not (previous.get("buckets") or previous.get("width"))
-        if not self.sized():
-            self._choose_layout(df)
+        bounds = sorted({*previous.get("bounds", [LOWEST]), *cuts})
         v = self._next_version()
         folder = f"{self.path}/v{v:08d}"
-        out = df.withColumn(BUCKET, self._bucket())
-        writer = (out.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.keys)
-                  .write.mode("errorifexists").partitionBy(BUCKET))
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        writer.parquet(f"{folder}/data")
-        written = {name.split("=", 1)[1] for name, is_dir in fs.list_dir(self.spark, f"{folder}/data")
-                   if is_dir and name.startswith(f"{BUCKET}=")}
-        if full:
-            parts = {b: v for b in written}
-        else:
-            parts = {b: ver for b, ver in previous["parts"].items() if ver is not None}
-            for b in buckets:
-                if str(b) in written:
-                    parts[str(b)] = v
-                else:
-                    parts.pop(str(b), None)
-        manifest = {"buckets": self.buckets, "width": self.width, "window": self.window, "keys": self.keys,
-                    "schema": json.loads(df.schema.json()),
-                    "parts": parts, "note": meta or {},
-                    "rewritten": sorted(int(b) for b in written)}
+        (self._with_bucket(df, bounds).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.keys)
+         .write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{folder}/data"))
+        written = sorted(int(name.split("=", 1)[1]) for name, is_dir in fs.list_dir(self.spark, f"{folder}/data")
+                         if is_dir and name.startswith(f"{BUCKET}="))
+        replaced = {str(b) for b in _within(bounds, ranges)}
+        parts = {b: at for b, at in previous.get("parts", {}).items() if b not in replaced}
+        parts |= {str(bounds[i]): [v, i] for i in written}
+        manifest = {"keys": self.keys, "schema": json.loads(df.schema.json()), "bounds": bounds, "parts": parts,
+                    "note": meta or {}, "rewritten": [bounds[i] for i in written]}
         fs.write_text(self.spark, f"{folder}/_MANIFEST.json", json.dumps(manifest, default=str))
         log.info("committed %s version %d (%d buckets rewritten)", self.path, v, len(written))
+        if written:
+            self._split_full(f"{folder}/data", bounds, meta)
         return v
 
-    def _choose_layout(self, df: DataFrame) -> None:
-        """Fix the bucketing from the first rows written (a count and key percentiles)."""
-        key = self.keys[0]
-        integral = len(self.keys) == 1 and isinstance(df.schema[key].dataType,
-                                                      (T.LongType, T.IntegerType, T.ShortType))
-        stats = df.agg(F.count(F.lit(1)).alias("n"),
-                       F.percentile_approx(key, [0.1, 0.9], 1000).alias("q") if integral else F.lit(None)
-                       ).collect()[0]
-        rows = stats["n"]
-        target = max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET)) if rows else DEFAULT_BUCKETS
-        if integral and rows and stats["q"] and stats["q"][0] is not None:
-            lo, hi = stats["q"]
-            span = hi - lo + 1
-            # 80% of the keys lie in [lo, hi]; the width spreads them over the
-            # bucket target, and the window leaves room for ten times that
-            # span of new ids on either side before keys overflow to hashing.
-            self.width = max(1, -(-span // max(1, int(target * 0.8))))
-            self.window = [lo - 10 * span, hi + 10 * span]
-        else:
-            self.buckets = target
+    def _split_full(self, data: str, bounds: list[int], meta: dict | None) -> None:
+        """Split the ranges just written to ``data`` that have too many rows, in a version of their own.
+
+        Pieces start half full. A stop before this version is committed leaves
+        a right table, whose large ranges are split when next written.
+        """
+        stored = self.spark.read.schema(T.StructType([*self.schema().fields, T.StructField(BUCKET, T.IntegerType())])).parquet(data)
+        counts = stored.groupBy(BUCKET).count().where(F.col("count") > self.bucket_rows).collect()  # from file footers
+        if not counts:
+            return
+        pieces = {r[BUCKET]: -(-2 * r["count"] // self.bucket_rows) for r in counts}
+        steps = max(pieces.values())
+        quantiles = F.percentile_approx(self._position(stored), [i / steps for i in range(1, steps)], max(10_000, 20 * steps))
+        rows = stored.where(F.col(BUCKET).isin(list(pieces))).groupBy(BUCKET).agg(quantiles.alias("at")).collect()
+        cuts = {int(r["at"][i * steps // pieces[r[BUCKET]] - 1]) for r in rows for i in range(1, pieces[r[BUCKET]])}
+        if cuts.issubset(bounds):
+            return
+        ends = [*bounds[1:], HIGHEST]
+        full = sorted((bounds[i], ends[i]) for i in pieces)
+        self._write(self.read(full), full, meta, sorted(cuts))
 
     def write_full(self, df: DataFrame, meta: dict | None = None) -> int:
-        """Write all rows as a new version (every bucket rewritten)."""
+        """Write all rows as a new version."""
         return self._write(df, None, meta)
 
-    def replace_buckets(self, df: DataFrame, buckets: Sequence[int], meta: dict | None = None) -> int:
-        """New version whose ``buckets`` hold exactly the rows of ``df``; others unchanged.
+    def replace_ranges(self, df: DataFrame, ranges: Sequence[KeyRange], meta: dict | None = None) -> int:
+        """New version whose ``ranges`` hold exactly the rows of ``df``; others unchanged.
 
-        ``df`` must hold only keys of those buckets (the merge of their stored
+        ``df`` must hold only keys of those ranges (the merge of their stored
         rows with the batch).
         """
-        return self._write(df, buckets, meta)
+        return self._write(df, ranges, meta)
 
     def create_if_absent(self, schema: T.StructType) -> bool:
-        """Create an empty table with ``schema`` unless one exists; returns whether it was created.
-
-        Without an explicit bucket count, the count is chosen by the first
-        write that carries rows.
-        """
+        """Create an empty table with ``schema`` unless one exists; returns whether it was created."""
         if self.exists():
             return False
-        if not self.sized():
-            manifest = {"buckets": None, "width": None, "keys": self.keys, "schema": json.loads(schema.json()), "parts": {},
-                        "note": {"created": True}, "rewritten": []}
-            fs.write_text(self.spark, f"{self.path}/v{self._next_version():08d}/_MANIFEST.json", json.dumps(manifest))
-            return True
         self._write(self.spark.createDataFrame([], schema), None, {"created": True})
         return True
+
+
+def _within(bounds: list[int], ranges: Sequence[KeyRange] | None) -> list[int]:
+    """The lower bounds that lie in one of the sorted ranges; all of them for None."""
+    if ranges is None:
+        return bounds
+    starts = [a for a, _ in ranges]
+    return [b for b in bounds if (i := bisect_right(starts, b)) and b < ranges[i - 1][1]]

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from changeflow.functions.contract import OPERATION, SILVER_SCHEMA, contract_cast
 from changeflow.operators import fold
 from changeflow.sources import snapshots
-from changeflow.sources.keyed import KeyedTable
+from changeflow.sources.keyed import BUCKET_ROWS, KeyedTable
 from changeflow.streaming.bronze import stream_bronze
 
 log = logging.getLogger("changeflow.declarative")
@@ -127,7 +127,7 @@ class FlowRun:
 
 def run_flow(spark: SparkSession, flow: Flow, source: str, target: str, checkpoint: str,
              view_name: str | None = None, totals: str | None = None,
-             buckets: int | None = None) -> FlowRun:
+             bucket_rows: int = BUCKET_ROWS) -> FlowRun:
     """Drain the declared flow once (process what is available, then stop).
 
     ``totals`` optionally names a table kept with per-site current sales after
@@ -135,7 +135,7 @@ def run_flow(spark: SparkSession, flow: Flow, source: str, target: str, checkpoi
     """
     if flow.mode != "sequenced":
         raise ValueError(f"flow {flow.flow_name} is {flow.mode}; use the strict jobs for it")
-    table = KeyedTable(spark, target, flow.keys, buckets)
+    table = KeyedTable(spark, target, flow.keys, bucket_rows)
     table.create_if_absent(state_schema(flow.except_columns))
     view = view_name or f"{flow.flow_name}_changes"
     register_change_view(spark, source, view)
@@ -157,14 +157,12 @@ def run_flow(spark: SparkSession, flow: Flow, source: str, target: str, checkpoi
                 p, f = run.rule_counts.get(name, (0, 0))
                 run.rule_counts[name] = (p + passed, f + failed)
             kept = apply_expectations(batch, flow.expectations)
-            first_rows = not table.sized()
             touched = table.touched(kept)
             old_state = table.read(touched)
             new_state = fold_batch(old_state, kept, flow)
-            table.replace_buckets(new_state, touched, {"checkpoint": checkpoint, "batch_id": batch_id})
+            table.replace_ranges(new_state, touched, {"checkpoint": checkpoint, "batch_id": batch_id})
             if totals:
-                # The first rows written into a table created empty fill every bucket.
-                after = table.read() if first_rows else table.read(touched)
+                after = table.read(touched)
                 update_site_totals(spark, totals, old_state.where(~F.col(MARKER)),
                                    after.where(~F.col(MARKER)), batch_id)
             run.batches.append(batch_id)

@@ -34,7 +34,7 @@ def test_stream_replay_after_failure_and_rerun(spark, small, workspace):
     log = spark.read.parquet(f"{small}/slip_changes.parquet")
     cut = F.col("_INGESTION_TIME") < F.lit(dt.datetime(2026, 3, 10, tzinfo=UTC))
     log.where(cut).write.parquet(f"{workspace}/bronze/a")
-    KeyedTable(spark, f"{workspace}/t", [KEY], 8).write_full(spark.read.parquet(f"{small}/slip_current.parquet"))
+    KeyedTable(spark, f"{workspace}/t", [KEY]).write_full(spark.read.parquet(f"{small}/slip_current.parquet"))
     silver.run_strict_stream(spark, f"{workspace}/bronze", f"{workspace}/t", f"{workspace}/ck")
     log.where(~cut).write.parquet(f"{workspace}/bronze/b")
 
@@ -54,7 +54,7 @@ def test_stream_replay_after_failure_and_rerun(spark, small, workspace):
 
 def test_cursor_job_recovers_between_writes(spark, small, workspace):
     source = f"{small}/slip_changes.parquet"
-    KeyedTable(spark, f"{workspace}/t", [KEY], 8).write_full(spark.read.parquet(f"{small}/slip_current.parquet"))
+    KeyedTable(spark, f"{workspace}/t", [KEY]).write_full(spark.read.parquet(f"{small}/slip_current.parquet"))
     snapshots.write(spark.read.parquet(f"{small}/cdc_cursors.parquet"), f"{workspace}/c")
     name = "silver.retail.slip_current"
 
@@ -156,20 +156,22 @@ def test_null_key_write_fails_and_keeps_previous_version(spark, small, workspace
     assert snapshots.latest_version(spark, f"{workspace}/t") == 1
 
 
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, small, workspace):
+def test_merge_rewrites_only_touched_ranges(spark, small, workspace):
     cur = spark.read.parquet(f"{small}/slip_current.parquet")
-    table = KeyedTable(spark, f"{workspace}/k", [KEY], 16)
+    rows = cur.count()
+    table = KeyedTable(spark, f"{workspace}/k", [KEY], bucket_rows=rows // 8)
     table.write_full(cur)
+    before = table.manifest()
+    assert 8 <= len(before["bounds"]) <= 24
     one_key = cur.orderBy(KEY).limit(1)
     touched = table.touched(one_key)
     assert len(touched) == 1
-    table.replace_buckets(table.read(touched).join(one_key.select(KEY), KEY, "left_anti"), touched)
-    m = table.manifest()
-    assert m["rewritten"] == touched or m["rewritten"] == []
-    assert sum(1 for b, v in m["parts"].items() if v == 2) <= 1
-    after = table.read()
-    assert after.count() == cur.count() - 1
-    assert after.exceptAll(cur).count() == 0
+    table.replace_ranges(table.read(touched).join(one_key.select(KEY), KEY, "left_anti"), touched)
+    after = table.manifest()
+    assert after["rewritten"] == [touched[0][0]]
+    assert [b for b in before["parts"] if after["parts"].get(b) != before["parts"][b]] == [str(touched[0][0])]
+    assert table.read().count() == rows - 1
+    assert table.read().exceptAll(cur).count() == 0
 
 
 def test_site_totals_kept_incrementally_equal_a_full_recount(spark, small, workspace):
@@ -190,7 +192,7 @@ def test_site_totals_kept_incrementally_equal_a_full_recount(spark, small, works
 
 def test_command_line_runs_the_cursor_job(spark, small, workspace):
     from changeflow import cli
-    KeyedTable(spark, f"{workspace}/t", [KEY], 8).write_full(spark.read.parquet(f"{small}/slip_current.parquet"))
+    KeyedTable(spark, f"{workspace}/t", [KEY]).write_full(spark.read.parquet(f"{small}/slip_current.parquet"))
     snapshots.write(spark.read.parquet(f"{small}/cdc_cursors.parquet"), f"{workspace}/c")
     assert cli.main(["silver-batch", "--source", f"{small}/slip_changes.parquet", "--target", f"{workspace}/t",
                      "--control", f"{workspace}/c", "--target-name", "silver.retail.slip_current"]) == 0
@@ -216,16 +218,20 @@ def test_ingest_splits_one_large_extract_across_tasks(spark, workspace):
     assert got == [(i, "U", i + 0.5) for i in range(1, 3001)]
 
 
-def test_integral_keys_get_range_buckets_touched_sparsely(spark, data_dir, workspace):
-    root = f"{data_dir}/sf0.01"
-    cur = spark.read.parquet(f"{root}/slip_current.parquet")
-    ranged = KeyedTable(spark, f"{workspace}/r", [KEY])
-    ranged.write_full(cur)
-    assert ranged.manifest()["width"] and ranged.manifest()["buckets"] is None
-    hashed = KeyedTable(spark, f"{workspace}/h", [KEY], len(ranged.manifest()["parts"]))
-    hashed.write_full(cur)
-    log = spark.read.parquet(f"{root}/slip_changes.parquet").where(F.col("SLIP_SEQ_ID").isNotNull())
-    runs = [r[0] for r in log.select("_INGESTION_TIME").distinct().orderBy("_INGESTION_TIME").limit(5).collect()]
-    for t in runs:
-        one_run = log.where(F.col("_INGESTION_TIME") == F.lit(t))
-        assert len(ranged.touched(one_run)) <= len(hashed.touched(one_run))
+@pytest.mark.parametrize("keys", [["id"], ["id", "name"]])
+def test_ranges_split_as_a_table_grows(spark, workspace, keys):
+    """A table that starts tiny has no large range later, wherever its new keys lie."""
+    def batch(a, b):
+        return spark.range(a, b).select("id", F.format_string("n%d", "id").alias("name"))
+    table = KeyedTable(spark, f"{workspace}/g", keys, bucket_rows=2_000)
+    table.write_full(batch(0, 100))
+    strays = batch(2**62, 2**62 + 30)
+    for new in (batch(100, 60_000), strays, batch(-20_000, 0)):
+        touched = table.touched(new)
+        table.replace_ranges(table.read(touched).unionByName(new), touched, {"batch": 1})
+    assert table.note() == {"batch": 1}
+    assert table.read().exceptAll(batch(-20_000, 60_000).union(strays)).count() == 0
+    assert table.read().count() == 80_030
+    sizes = [table.read([(b, b + 1)]).count() for b in table.manifest()["bounds"]]
+    assert max(sizes) <= 2_000 and len(sizes) < 160
+    assert len(table.touched(batch(500, 510))) <= (2 if keys == ["id"] else 10)
