@@ -108,7 +108,9 @@ def sequenced_winners(state: DataFrame, changes: DataFrame, keys: Sequence[str]
 
     ``state`` has the contract columns plus ``operation_type`` (stored rows
     that came from a plain table count as inserts); ``changes`` are typed
-    change rows with ``operation_type``. A stored row loses every full tie.
+    change rows with ``operation_type``. Where other columns than the slip id
+    are the keys, it decides between changes that are equal in change order. A
+    stored row loses every full tie.
     """
     if OPERATION not in [c.lower() for c in state.columns]:
         state = state.withColumn(OPERATION, F.lit(INSERT))
@@ -117,7 +119,8 @@ def sequenced_winners(state: DataFrame, changes: DataFrame, keys: Sequence[str]
             .unionByName(changes.select(*cols, F.lit(1).alias("_origin"))))
     for k in keys:
         both = both.where(F.col(k).isNotNull())
-    order = change_order(both, keys, extra=[F.col("_origin")], sequence=sequence)
+    slip = [F.col(KEY)] if KEY in both.columns and KEY not in keys else []
+    order = change_order(both, keys, extra=[*slip, F.col("_origin")], sequence=sequence)
     return latest_per_key(both, keys, order).drop("_origin")
 
 

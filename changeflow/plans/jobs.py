@@ -23,6 +23,12 @@ from changeflow.sources.warehouse import SLIP_CHANGES, Warehouse
 from changeflow.streaming import declarative, ingest, scans, silver
 
 DECLARED_FLOW = "slip_silver_declared"
+#: Sales matched by site and start; the latest arrival wins, and untidy delete codes count.
+SALES_BY_START = declarative.Flow(
+    "sales_by_start", "bronze.retail.slip_changes", "silver.retail.sales_by_start", "sequenced",
+    keys=["site_id", "start_date"], sequence_by="_ingestion_time",
+    delete_when="upper(trim(operation_type)) = 'D'", except_columns=["operation_type", "duration"],
+    expectations=[("site_known", "site_id IS NOT NULL"), ("start_known", "start_date IS NOT NULL")])
 # Clock used by registered runs so stored ingestion times are reproducible.
 RUN_CLOCK = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -33,6 +39,18 @@ HOURLY_CHANGE_VOLUME_SQL = """
 SELECT date_trunc('hour', CREATION_DATE) AS window_start, OPERATION_TYPE AS operation_type,
        count(*) AS changes, sum(AMOUNT_RP) AS amount
 FROM slip_changes WHERE CREATION_DATE IS NOT NULL GROUP BY 1, 2"""
+SALES_BY_START_SQL = """
+SELECT slip_seq_id, creation_date, site_id, start_date, end_date, item_count, amount_rp, line_count, _ingestion_time, _source_file
+FROM (SELECT SLIP_SEQ_ID AS slip_seq_id, CREATION_DATE AS creation_date, SITE_ID AS site_id, START_DATE AS start_date,
+        END_DATE AS end_date, ITEM_COUNT AS item_count, TRY_CAST(CAST(AMOUNT_RP AS VARCHAR) AS DECIMAL(18,2)) AS amount_rp,
+        LINE_COUNT AS line_count, _INGESTION_TIME AS _ingestion_time, _SOURCE_FILE AS _source_file, OPERATION_TYPE AS op,
+        row_number() OVER (PARTITION BY SITE_ID, START_DATE ORDER BY _INGESTION_TIME DESC NULLS LAST,
+          CREATION_DATE DESC NULLS LAST, _SOURCE_FILE DESC NULLS LAST,
+          CASE OPERATION_TYPE WHEN 'D' THEN 3 WHEN 'U' THEN 2 WHEN 'I' THEN 1 ELSE 0 END DESC,
+          AMOUNT_RP DESC NULLS LAST, ITEM_COUNT DESC NULLS LAST, LINE_COUNT DESC NULLS LAST, END_DATE DESC NULLS LAST,
+          DURATION DESC NULLS LAST, TENDER_TYPE DESC NULLS LAST, SLIP_SEQ_ID DESC NULLS LAST, OPERATION_TYPE DESC NULLS LAST) AS rn
+      FROM slip_changes WHERE SITE_ID IS NOT NULL AND START_DATE IS NOT NULL)
+WHERE rn = 1 AND upper(trim(op)) IS DISTINCT FROM 'D'"""
 LOG_FROM_MID_MARCH_SQL = "SELECT * FROM slip_changes WHERE _INGESTION_TIME >= TIMESTAMPTZ '2026-03-15 00:00:00+00'"
 
 
@@ -55,6 +73,13 @@ def silver_declarative_sequenced(spark: SparkSession, root: str) -> DataFrame:
     return declarative.read_current(spark, f"{ws}/target", flow.except_columns)
 
 
+def sales_by_start(spark: SparkSession, root: str) -> DataFrame:
+    """Present sales, one per site and start, by a declared flow with its own keys, sequence and delete rule."""
+    flow, ws = SALES_BY_START, new_workspace(spark, "sales-by-start")
+    declarative.run_flow(spark, flow, Warehouse(spark, root).path(SLIP_CHANGES), f"{ws}/target", f"{ws}/checkpoint")
+    return declarative.read_current(spark, f"{ws}/target", flow.except_columns, flow.keys)
+
+
 def stream_site_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per-site current sales kept up to date from the stream under sequenced rules."""
     wh = Warehouse(spark, root)

@@ -290,14 +290,18 @@ def delete_tombstones(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce(F.col("_stored"), F.lit(False)).alias("was_stored")))
 
 
+def invalid_reason() -> Column:
+    """Why no merge can apply a bronze row correctly; null for a sound one."""
+    op = F.col("OPERATION_TYPE")
+    return (F.when(F.col("SLIP_SEQ_ID").isNull(), "null_key")
+            .when(F.col("CREATION_DATE").isNull(), "null_sequence")
+            .when(op.isNull() | ~op.isin(INSERT, UPDATE, DELETE), "bad_operation")
+            .when(F.col("AMOUNT_RP").isNotNull() & amount_decimal(F.col("AMOUNT_RP")).isNull(), "amount_overflow"))
+
+
 def invalid_changes(changes: DataFrame) -> DataFrame:
     """Rows no merge can apply correctly, each with its first failing reason."""
-    op = F.col("OPERATION_TYPE")
-    reason = (F.when(F.col("SLIP_SEQ_ID").isNull(), "null_key")
-              .when(F.col("CREATION_DATE").isNull(), "null_sequence")
-              .when(op.isNull() | ~op.isin(INSERT, UPDATE, DELETE), "bad_operation")
-              .when(F.col("AMOUNT_RP").isNotNull() & amount_decimal(F.col("AMOUNT_RP")).isNull(), "amount_overflow"))
-    return (changes.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (changes.withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
             .select("SLIP_SEQ_ID", "CREATION_DATE", "OPERATION_TYPE", "AMOUNT_RP", "_SOURCE_FILE",
                     "_INGESTION_TIME", "reason"))
 

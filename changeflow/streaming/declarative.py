@@ -99,13 +99,16 @@ def state_schema(except_columns: list[str]) -> T.StructType:
 def fold_batch(state: DataFrame, batch: DataFrame, flow: Flow) -> DataFrame:
     """State (with markers) after one micro-batch of typed changes.
 
-    Excepted columns (the operation code) are not stored, so a stored row
-    competes as a delete when it is a marker and as an insert otherwise; the
-    operation only ranks changes with equal sequence, run and file, which
+    Excepted columns are not stored, so a stored row competes as a delete when
+    it is a marker and as an insert otherwise, and has null for the other
+    ones; they only rank changes with equal sequence, run and file, which
     never span two micro-batches. The delete predicate is tested on the
     changes themselves; a stored row keeps the marker it has.
     """
     live = state.withColumn(OPERATION, F.when(F.col(MARKER), F.lit("D")).otherwise(F.lit("I")))
+    for column in flow.except_columns:
+        if column != OPERATION:
+            live = live.withColumn(column, F.lit(None).cast(batch.schema[column].dataType))
     marked = batch.withColumn(MARKER, fold.is_delete(flow.delete_when))
     winners = fold.sequenced_winners(live, marked.select(*live.columns), flow.keys, flow.sequence_by)
     return winners.select(*state.columns)
