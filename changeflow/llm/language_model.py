@@ -3,8 +3,10 @@
 A small network sees the two words on either side of a place, never the word
 itself, and predicts the word that stands there: first its class, then the word
 within the class by its frequency. The sum over all places is the text's masked
-pseudo-likelihood. Frequencies are counted over all documents. Every part of
-the corpus trains a copy of the network from the same start, over all of its
+pseudo-likelihood. Frequencies are counted over all documents. The network
+knows the most frequent words, more of them the larger the corpus is; a rarer
+word is predicted with all words of its ending, then by its own frequency among
+them, which is joined from a table of all words. Every part of the corpus trains a copy of the network from the same start, over all of its
 texts, and the copies are averaged by the words they saw.
 """
 
@@ -14,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 from zlib import crc32
 
 import numpy as np
@@ -21,10 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.llm.durable import durable, new_folder
 from changeflow.llm.rows import append_columns, texts_of
 
 WORDS = re.compile(r"\w+|[^\w\s]").findall
-#: Frequent words have ids of their own; others share one of RARE ids by their ending.
+#: At least so many frequent words have ids of their own; others share one of RARE ids by their ending.
 FREQUENT = 3000
 RARE = 256
 CLASSES = 64
@@ -37,11 +41,21 @@ REMEMBERED = 300_000
 
 @dataclass
 class Vocabulary:
-    """Ids of frequent words, each id's class and its log-frequency within the class."""
+    """Ids of frequent words, each id's class and its log-frequency within the class.
+
+    `spread` is the negative log-frequency of an ending, which its words share
+    by their own frequencies, and zero for frequent words. `counts` has all words.
+    """
 
     ids: dict[str, int]
     classes: np.ndarray
     within: np.ndarray
+    spread: np.ndarray
+    counts: DataFrame | None
+
+    def __getstate__(self) -> dict:
+        """Tasks get everything but the table of all words."""
+        return self.__dict__ | {"counts": None}
 
     def reader(self):
         known = dict(self.ids)
@@ -60,7 +74,7 @@ class Vocabulary:
 
 
 def rare_id(word: str) -> int:
-    return 1 + FREQUENT + crc32(word[-3:].encode("utf-8", "replace")) % RARE
+    return 1 + crc32(word[-3:].encode("utf-8", "replace")) % RARE
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -84,34 +98,36 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def learn_vocabulary(docs: DataFrame, text: str = "text") -> Vocabulary:
-    """The FREQUENT most frequent words, and classes of about equal frequency; all other words are counted with their ending."""
-    counts = count_words(docs, text).persist()
-    try:
-        top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-        endings = F.pmod(F.crc32(F.substring("word", -3, 3).cast("binary")), F.lit(RARE))
-        rest = {r.ending: r.n for r in counts.groupBy(endings.alias("ending")).agg(F.sum("n").alias("n")).collect()}
-    finally:
-        counts.unpersist()
-    ids = {r.word: i + 1 for i, r in enumerate(top)}
-    n = np.ones(1 + FREQUENT + RARE)
+    """Counts of all words, ids for the most frequent ones, and classes of about equal frequency.
+
+    The number of ids grows with the square root of the corpus, as the number of
+    different words does; all other words are also counted with their ending.
+    """
+    counts = durable(count_words(docs, text))
+    frequent = max(FREQUENT, isqrt(counts.agg(F.sum("n")).first()[0] or 0))
+    top = counts.orderBy(F.desc("n"), "word").limit(frequent).collect()
+    endings = F.pmod(F.crc32(F.substring("word", -3, 3).cast("binary")), F.lit(RARE))
+    ids = {r.word: 1 + RARE + i for i, r in enumerate(top)}
+    n = np.ones(1 + RARE + len(top))
+    for row in counts.groupBy(endings.alias("ending")).agg(F.sum("n").alias("n")).collect():
+        n[1 + row.ending] += row.n
     for row in top:
         n[ids[row.word]] += row.n
-        rest[rare_id(row.word) - 1 - FREQUENT] -= row.n
-    for ending, left in rest.items():
-        n[1 + FREQUENT + ending] += left
+        n[rare_id(row.word)] -= row.n
     order = np.argsort(-n, kind="stable")
     before = np.cumsum(n[order]) - n[order]
     classes = np.empty(len(n), np.int64)
     classes[order] = np.minimum(CLASSES - 1, before / n.sum() * CLASSES).astype(np.int64)
-    return Vocabulary(ids, classes, np.log(n / np.bincount(classes, n, CLASSES)[classes]))
+    spread = np.where(np.arange(len(n)) <= RARE, -np.log(n), 0)
+    return Vocabulary(ids, classes, np.log(n / np.bincount(classes, n, CLASSES)[classes]), spread, counts)
 
 
 class Network:
     """Word vectors for each offset, summed, squashed, and turned into class probabilities."""
 
-    def __init__(self, parts: list[np.ndarray] | None = None):
+    def __init__(self, vocabulary: Vocabulary, parts: list[np.ndarray] | None = None):
         rng = np.random.default_rng(11)
-        shapes = ((len(OFFSETS), 1 + FREQUENT + RARE, WIDTH), (WIDTH, CLASSES), (CLASSES,))
+        shapes = ((len(OFFSETS), len(vocabulary.classes), WIDTH), (WIDTH, CLASSES), (CLASSES,))
         self.parts = parts or [(rng.normal(0, 0.1, s) if len(s) > 1 else np.zeros(s)).astype(np.float32) for s in shapes]
 
     def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +164,7 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", r
     """One pass over all texts in every partition, then the average of all copies weighted by words."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, network, seen = vocabulary.reader(), Network(), 0
+        read, network, seen = vocabulary.reader(), Network(vocabulary), 0
         waiting, places = [], 0
 
         def learn() -> None:
@@ -185,11 +201,11 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", r
     schema = "piece bigint, seen bigint, sums array<double>"
     copies = docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(train, schema)
     pieces = sorted(copies.repartition("piece").mapInArrow(add, schema).collect(), key=lambda r: r.piece)  # one network in 64 pieces
-    network = Network()
+    network = Network(vocabulary)
     if pieces:
         flat = np.concatenate([np.array(r.sums) / r.seen for r in pieces]).astype(np.float32)
         ends = np.cumsum([p.size for p in network.parts])
-        network = Network([part.reshape(p.shape) for part, p in zip(np.split(flat, ends[:-1]), network.parts)])
+        network = Network(vocabulary, [part.reshape(p.shape) for part, p in zip(np.split(flat, ends[:-1]), network.parts)])
     return network
 
 
@@ -197,13 +213,15 @@ def add_pseudo_likelihood(df: DataFrame, vocabulary: Vocabulary, network: Networ
     """Append `n_tokens bigint`, `log_likelihood double` (the sum over all places) and `per_token double`.
 
     Null, empty and blank texts have no tokens, a sum of zero and a null mean.
+    The rows are stored once, so that the frequencies of rare words can be joined to them.
     """
 
     def start():
         read = vocabulary.reader()
 
         def work(column: pa.Array) -> list[pa.Array]:
-            texts = [read(t) for t in texts_of(column)]
+            values = texts_of(column)
+            texts = [read(t) for t in values]
             sizes = np.array([len(t) for t in texts], np.int64)
             sums, at = np.zeros(len(texts)), 0
             while at < len(texts):  # whole texts together, up to some 64 batches of places
@@ -213,15 +231,23 @@ def add_pseudo_likelihood(df: DataFrame, vocabulary: Vocabulary, network: Networ
                 ids = np.concatenate(texts[at:stop])
                 if len(ids):
                     around, target = np.concatenate([neighbours(t) for t in texts[at:stop]], axis=1), vocabulary.classes[ids]
-                    chance = vocabulary.within[ids]
+                    chance = vocabulary.within[ids] + vocabulary.spread[ids]
                     for a in range(0, len(ids), BATCH):
                         _, logits = network.forward(around[:, a : a + BATCH])
                         chance[a : a + BATCH] += logits[np.arange(len(logits)), target[a : a + BATCH]]
                     sums[at:stop] = np.bincount(np.repeat(np.arange(stop - at), sizes[at:stop]), chance, stop - at)
                 at = stop
-            mean = np.divide(sums, sizes, out=np.zeros(len(sums)), where=sizes > 0)
-            return [pa.array(sizes), pa.array(sums), pa.array(mean, mask=sizes == 0)]
+            rare = [[w for w in WORDS(t.lower()) if w not in vocabulary.ids] for t in values]
+            return [pa.array(sizes), pa.array(sums), pa.nulls(len(sums), pa.float64()), pa.array(rare, pa.list_(pa.string()))]
 
         return work
 
-    return append_columns(df, text, "n_tokens bigint, log_likelihood double, per_token double", start)
+    path = new_folder(df.sparkSession, "likelihoods")
+    fields = "n_tokens bigint, log_likelihood double, per_token double, __rare array<string>"
+    append_columns(df, text, fields, start).withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    scored = df.sparkSession.read.parquet(path)
+    repeated = vocabulary.counts.where("n > 1")  # the logarithm of one adds nothing, nor do words that were never counted
+    own = scored.select("__row", F.explode("__rare").alias("word")).join(repeated, "word").groupBy("__row").agg(F.sum(F.ln("n")).alias("__own"))
+    total = F.col("log_likelihood") + F.coalesce("__own", F.lit(0.0))
+    whole = scored.drop("__rare").join(own, "__row", "left").withColumn("log_likelihood", total)
+    return whole.withColumn("per_token", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))).drop("__row", "__own")

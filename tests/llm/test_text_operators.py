@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from changeflow.llm import language_model, pieces, pii, quality, token_files, toxicity
@@ -164,3 +165,16 @@ def test_pseudo_likelihood_prefers_word_order(spark):
     good, bad, empty = language_model.add_pseudo_likelihood(probes, vocabulary, network).orderBy("k").collect()
     assert good.per_token > bad.per_token
     assert (empty.n_tokens, empty.log_likelihood, empty.per_token) == (0, 0.0, None)
+
+
+def test_rare_words_are_scored_by_their_own_frequency(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 3)
+    common = " ".join(f"word{i}" for i in range(30))
+    texts = [common] * 5 + ["nation nation nation qzxtion"]  # the last word is made up for the test
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    vocabulary = language_model.learn_vocabulary(docs)
+    assert len(vocabulary.ids) == 12  # the root of 154 words
+    network = language_model.train_network(docs, vocabulary)
+    probes = spark.createDataFrame([(0, "word1 nation word2"), (0, "word1 qzxtion word2"), (0, "word1 neverseention word2")], "k int, text string")
+    known, junk, unseen = (r.log_likelihood for r in language_model.add_pseudo_likelihood(probes, vocabulary, network).orderBy(F.length("text"), "text").collect())
+    assert np.isclose(known - junk, np.log(3)) and np.isclose(junk, unseen)
