@@ -2,7 +2,7 @@
 
 A small network sees the two words on either side of a place, never the word
 itself, and predicts the word that stands there: first its class, then the word
-within the class by its frequency. The sum over all places is the text's masked
+among those of the class, both from the neighbours. The sum over all places is the text's masked
 pseudo-likelihood. Frequencies are counted over all documents. The network
 knows the most frequent words, more of them the larger the corpus is; a rarer
 word is predicted with all words of its ending, then by its own frequency among
@@ -43,6 +43,7 @@ REMEMBERED = 300_000
 class Vocabulary:
     """Ids of frequent words, each id's class and its log-frequency within the class.
 
+    `members` lists the ids class by class; those of class c start at `first[c]`.
     `spread` is the negative log-frequency of an ending, which its words share
     by their own frequencies, and zero for frequent words. `counts` has all words.
     """
@@ -50,6 +51,8 @@ class Vocabulary:
     ids: dict[str, int]
     classes: np.ndarray
     within: np.ndarray
+    members: np.ndarray
+    first: np.ndarray
     spread: np.ndarray
     counts: DataFrame | None
 
@@ -119,33 +122,70 @@ def learn_vocabulary(docs: DataFrame, text: str = "text") -> Vocabulary:
     classes = np.empty(len(n), np.int64)
     classes[order] = np.minimum(CLASSES - 1, before / n.sum() * CLASSES).astype(np.int64)
     spread = np.where(np.arange(len(n)) <= RARE, -np.log(n), 0)
-    return Vocabulary(ids, classes, np.log(n / np.bincount(classes, n, CLASSES)[classes]), spread, counts)
+    within = np.log(n / np.bincount(classes, n, CLASSES)[classes])
+    return Vocabulary(ids, classes, within, order, np.searchsorted(classes[order], np.arange(CLASSES + 1)), spread, counts)
+
+
+def exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Logits less each row's largest (in place), their exponentials, and the sum of those in each row."""
+    logits -= logits.max(axis=1, keepdims=True)
+    raised = np.exp(logits)
+    return logits, raised, raised.sum(axis=1)
 
 
 class Network:
-    """Word vectors for each offset, summed, squashed, and turned into class probabilities."""
+    """Word vectors for each offset, summed, squashed, and turned into probabilities of classes and of the words within each.
+
+    The words of a class start out with their frequencies. Their weights are
+    kept class by class, in the order of the vocabulary's `members`.
+    """
 
     def __init__(self, vocabulary: Vocabulary, parts: list[np.ndarray] | None = None):
         rng = np.random.default_rng(11)
         shapes = ((len(OFFSETS), len(vocabulary.classes), WIDTH), (WIDTH, CLASSES), (CLASSES,))
-        self.parts = parts or [(rng.normal(0, 0.1, s) if len(s) > 1 else np.zeros(s)).astype(np.float32) for s in shapes]
-
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        vectors, out, bias = self.parts
-        hidden = np.tanh(sum(vectors[i][around[i]] for i in range(len(OFFSETS))))
-        logits = hidden @ out + bias
-        logits -= logits.max(axis=1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        return hidden, logits
-
-    def learn(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
-        vectors, out, bias = self.parts
-        hidden, logits = self.forward(around)
-        wrong = np.exp(logits)
-        wrong[np.arange(len(target)), target] -= 1
-        back = (wrong @ out.T) * (1 - hidden * hidden)
-        out -= rate / len(target) * (hidden.T @ wrong)
-        bias -= rate / len(target) * wrong.sum(axis=0)
+        start = [rng.normal(0, 0.1, s) if len(s) > 1 else np.zeros(s) for s in shapes]
+        start += [np.zeros((len(vocabulary.classes), WIDTH)), vocabulary.within[vocabulary.members]]
+        self.parts = parts or [p.astype(np.float32) for p in start]
+        self.classes, self.first = vocabulary.classes, vocabulary.first
+        self.place = np.argsort(vocabulary.members)
+
+    def hidden(self, around: np.ndarray) -> np.ndarray:
+        return np.tanh(sum(self.parts[0][i][around[i]] for i in range(len(OFFSETS))))
+
+    def choices(self, hidden: np.ndarray, words: np.ndarray) -> Iterator[tuple[slice | np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """The choice of each word's class, then of the word in each class of several words.
+
+        For each choice: its rows, what was chosen in each, its weights and bias
+        (views that learning changes), and the logits.
+        """
+        _, out, bias, word_out, word_bias = self.parts
+        classes = self.classes[words]
+        yield slice(None), classes, out.T, bias, hidden @ out + bias
+        order = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        for c in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.first) > 1)):
+            rows, span = order[ends[c] : ends[c + 1]], slice(self.first[c], self.first[c + 1])
+            yield rows, self.place[words[rows]] - span.start, word_out[span], word_bias[span], hidden[rows] @ word_out[span].T + word_bias[span]
+
+    def score(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The log-probability of each word between its neighbours."""
+        chance = np.zeros(len(words))
+        for rows, chosen, _, _, logits in self.choices(self.hidden(around), words):
+            logits, _, total = exponentials(logits)
+            chance[rows] += logits[np.arange(len(chosen)), chosen] - np.log(total)
+        return chance
+
+    def learn(self, around: np.ndarray, words: np.ndarray, rate: float) -> None:
+        vectors, hidden = self.parts[0], self.hidden(around)
+        back = np.zeros_like(hidden)
+        for rows, chosen, weights, bias, logits in self.choices(hidden, words):
+            _, wrong, total = exponentials(logits)
+            wrong /= total[:, None]
+            wrong[np.arange(len(chosen)), chosen] -= 1
+            back[rows] += wrong @ weights
+            weights -= rate / len(chosen) * (wrong.T @ hidden[rows])
+            bias -= rate / len(chosen) * wrong.sum(axis=0)
+        back *= 1 - hidden * hidden
         for i, ids in enumerate(around):
             order = np.argsort(ids, kind="stable")
             first = np.flatnonzero(np.r_[True, np.diff(ids[order]) > 0])
@@ -169,9 +209,9 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", r
 
         def learn() -> None:
             around = np.concatenate([neighbours(ids) for ids in waiting], axis=1)
-            target = vocabulary.classes[np.concatenate(waiting)]
-            for a in range(0, len(target), BATCH):
-                network.learn(around[:, a : a + BATCH], target[a : a + BATCH], rate)
+            words = np.concatenate(waiting)
+            for a in range(0, len(words), BATCH):
+                network.learn(around[:, a : a + BATCH], words[a : a + BATCH], rate)
 
         for batch in batches:
             for value in texts_of(batch.column(0)):
@@ -230,11 +270,10 @@ def add_pseudo_likelihood(df: DataFrame, vocabulary: Vocabulary, network: Networ
                     stop += 1
                 ids = np.concatenate(texts[at:stop])
                 if len(ids):
-                    around, target = np.concatenate([neighbours(t) for t in texts[at:stop]], axis=1), vocabulary.classes[ids]
-                    chance = vocabulary.within[ids] + vocabulary.spread[ids]
+                    around = np.concatenate([neighbours(t) for t in texts[at:stop]], axis=1)
+                    chance = vocabulary.spread[ids]
                     for a in range(0, len(ids), BATCH):
-                        _, logits = network.forward(around[:, a : a + BATCH])
-                        chance[a : a + BATCH] += logits[np.arange(len(logits)), target[a : a + BATCH]]
+                        chance[a : a + BATCH] += network.score(around[:, a : a + BATCH], ids[a : a + BATCH])
                     sums[at:stop] = np.bincount(np.repeat(np.arange(stop - at), sizes[at:stop]), chance, stop - at)
                 at = stop
             rare = [[w for w in WORDS(t.lower()) if w not in vocabulary.ids] for t in values]

@@ -178,3 +178,15 @@ def test_rare_words_are_scored_by_their_own_frequency(spark, monkeypatch):
     probes = spark.createDataFrame([(0, "word1 nation word2"), (0, "word1 qzxtion word2"), (0, "word1 neverseention word2")], "k int, text string")
     known, junk, unseen = (r.log_likelihood for r in language_model.add_pseudo_likelihood(probes, vocabulary, network).orderBy(F.length("text"), "text").collect())
     assert np.isclose(known - junk, np.log(3)) and np.isclose(junk, unseen)
+
+
+def test_words_of_one_class_are_told_apart_by_their_neighbours():
+    classes = np.array([0, 0, 1, 1])
+    first = np.searchsorted(classes, np.arange(language_model.CLASSES + 1))
+    vocabulary = language_model.Vocabulary({}, classes, np.log(np.full(4, 0.5)), np.arange(4), first, np.zeros(4), None)
+    network = language_model.Network(vocabulary)
+    words = np.tile([0, 1], 50)
+    around = np.tile(words + 2, (4, 1))  # word 0 stands among words 2, word 1 among words 3
+    for _ in range(200):
+        network.learn(around, words, 1.0)
+    assert (network.score(around, words) > network.score(around, 1 - words) + 1).all()
