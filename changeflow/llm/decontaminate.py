@@ -1,9 +1,10 @@
 """Benchmark passages in documents, copied or with other numbers, names and units.
 
-Both sides are rewritten as templates: numbers, names and units become typed
-slots. Documents and benchmark items that share a window of a template are
-joined on the window's hash. A window with changed slots counts only if every
-slot value of the item was replaced by the same value throughout the passage.
+Both sides are read in two ways: word by word, and as a template in which
+numbers, names and units become typed slots. Documents and benchmark items that share
+a window of one reading are joined on the window's hash. A window with changed
+slots counts only if every slot value of the item was replaced by the same value
+throughout the passage.
 """
 
 from __future__ import annotations
@@ -14,80 +15,124 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNITS = frozenset("mm cm m km in ft yd mi g kg mg lb oz l ml s sec min h hr hrs ms kb mb gb tb hz khz mhz ghz w kw v a k c f % € $ £ usd eur gbp meter meters metre metres mile miles gram grams pound pounds liter liters litre litres second seconds minute minutes hour hours day days week weeks month months year years dollar dollars euro euros cent cents".split())
+#: Units that are also common words; they count as units only after a number.
+COMMON_WORDS = frozenset(("a", "in"))
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(?:st|nd|rd|th|%)?").fullmatch
 LITERAL, NUMERIC, UNIT, NAME = range(4)
+PLAIN, TEMPLATE = READINGS = range(2)
 SLOT_HASHES = np.array([0, *(xxhash.xxh64_intdigest(f"slot {k}") for k in (NUMERIC, UNIT, NAME))], np.uint64)
 #: Words whose template form a task remembers.
 REMEMBERED = 300_000
 #: The filter of benchmark windows has two to this power bits, whatever the size of the benchmark.
 FILTER_BITS = 22
 FACTOR = 0x9E3779B97F4A7C15
+#: Matches whose offsets differ by no more than this from the next belong to one passage.
+NEAR = 0
+MARKS = ".,;:!?\"'()[]{}<>|*#&$"
 
 
 def _forms():
-    """A function from words to (literal hash, kind if inside a sentence, whether a sentence ends here)."""
+    """A function from words to their literal hash, whether they are common words, whether a sentence ends here, and their kind, in one number."""
     known: dict[str, int] = {}
 
     def form(word: str) -> int:
         if len(known) >= REMEMBERED:
             known.clear()
-        bare = word.strip(".,;:!?\"'()[]{}<>|*#&$")
+        bare = word.strip(MARKS)
         kind = NUMERIC if NUMBER(bare) else UNIT if bare.lower() in UNITS and bare else NAME if len(bare) > 1 and bare.istitle() else LITERAL
         ends = word.rstrip("\"')]").endswith((".", "!", "?", ":"))
-        known[word] = value = xxhash.xxh64_intdigest(bare.casefold()) >> 3 << 3 | ends << 2 | kind
+        known[word] = value = xxhash.xxh64_intdigest(bare.casefold()) >> 4 << 4 | (bare.lower() in COMMON_WORDS) << 3 | ends << 2 | kind
         return value
 
     return lambda words: np.array([known[w] if w in known else form(w) for w in words], np.uint64)
 
 
-def _windows(forms: np.ndarray, words: int, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each window of a template: its hash, whether it has at most `slots` slots; and each word's kind."""
+class _Powers:
+    """Powers of an odd factor and of its inverse modulo 2 ** 64, as many as the longest text needs."""
+
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def to(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        if size > len(self.up):
+            grown = [np.full(2 * size, f, np.uint64) for f in (FACTOR, pow(FACTOR, -1, 1 << 64))]
+            for g in grown:
+                g[0] = 1
+            self.up, self.down = (np.multiply.accumulate(g) for g in grown)
+        return self.up[:size], self.down[:size]
+
+
+def _tokens(forms: np.ndarray, reading: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of one reading: hash, kind, and first word of each."""
+    if reading == PLAIN:
+        return forms >> np.uint64(4), np.zeros(len(forms), np.int64), np.arange(len(forms))
     kind = (forms & np.uint64(3)).astype(np.int64)
+    kind[((forms & np.uint64(8)) > 0) & (np.r_[LITERAL, kind[:-1]] != NUMERIC)] = LITERAL
     opens = np.r_[True, (forms[:-1] & np.uint64(4)) > 0]
-    kind[(kind == NAME) & opens] = LITERAL  # a capital at the start of a sentence says nothing
-    token = np.where(kind == LITERAL, forms >> np.uint64(3), SLOT_HASHES[kind])
-    count = len(token) - words + 1
-    hashes = np.zeros(count, np.uint64)
-    for i in range(words):
-        hashes = (hashes ^ token[i : i + count]) * np.uint64(FACTOR)
-        hashes ^= hashes >> np.uint64(29)
-    slot = np.r_[0, np.cumsum(kind != LITERAL)]
-    return hashes, slot[words:] - slot[:-words] <= slots, kind
+    kind[(kind == NAME) & opens] = LITERAL
+    first = np.arange(len(kind))
+    kind = kind[first]
+    return np.where(kind == LITERAL, forms[first] >> np.uint64(4), SLOT_HASHES[kind]), kind, first
+
+
+def _ends(kind: np.ndarray, words: int, literals: int) -> np.ndarray:
+    """Where the window from each token ends: after `words` tokens, or later, once it holds `literals` literal ones. Tokens too near the end have none."""
+    literal = np.r_[0, np.cumsum(kind == LITERAL)]
+    ends = np.maximum(np.arange(len(kind)) + words, np.searchsorted(literal, literal[:-1] + literals))
+    return ends[: np.searchsorted(ends, len(kind), "right")]
 
 
-def template_windows(texts: DataFrame, words: int, slots: int, only: np.ndarray | None = None) -> DataFrame:
-    """Windows of (key, text): key, hash, position, the text's number of windows, and the slots' values in lower case.
+def windows_of(texts: DataFrame, words: int, slots: int, only: np.ndarray | None = None, lengths: set[tuple[int, int]] = frozenset()) -> DataFrame:
+    """Windows of (key, text) in each reading: key, reading, hash, position, the text's number of windows, the slots' values in lower case, and `whole`.
 
-    `only` is a bit filter of hashes; windows that it lacks are left out.
+    A text without a window in some reading is one window as a whole; `whole` is
+    its number of tokens then, else zero. `only` is a bit filter of hashes;
+    windows that it lacks are left out. With it, texts are searched for windows
+    of the given (reading, length) too, and are not taken as a whole.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forms_of = _forms()
+        forms_of, powers = _forms(), _Powers()
         for batch in batches:
-            keys, hashes, positions, totals, values = [], [], [], [], []
+            rows: list[tuple] = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 own = (text or "").split()
-                if len(own) < words:
+                if not own:
                     continue
-                found, usable, kind = _windows(forms_of(own), words, slots)
-                total = int(usable.sum())
-                if only is not None:
-                    bit = found >> np.uint64(64 - FILTER_BITS)
-                    usable &= only[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
-                for i in np.flatnonzero(usable).tolist():
-                    keys.append(key)
-                    hashes.append(int(found[i].view(np.int64)))
-                    positions.append(i)
-                    totals.append(total)
-                    values.append([own[i + j].strip(".,;:!?\"'()[]{}<>|*#&$").lower() for j in np.flatnonzero(kind[i : i + words])])
-            yield pa.RecordBatch.from_arrays([pa.array(keys, batch.column(0).type), pa.array(hashes, pa.int64()), pa.array(positions, pa.int32()), pa.array(totals, pa.int32()), pa.array(values, pa.list_(pa.string()))], names=["key", "hash", "position", "total", "slots"])
+                forms = forms_of(own)
+                up, down = powers.to(len(own))
+                for reading in READINGS:
+                    token, kind, first = _tokens(forms, reading)
+                    size = len(token)
+                    sums = np.r_[np.uint64(0), np.cumsum(token * up[:size], dtype=np.uint64)]
+                    ends = _ends(kind, words, words - slots)
+                    spans, whole = [(np.arange(len(ends)), ends)], 0
+                    if only is not None:
+                        spans += [(np.arange(size - n + 1), np.arange(n, size + 1)) for r, n in lengths if r == reading and n <= size]
+                    elif not len(ends) and (kind == LITERAL).any():
+                        spans, whole = [(np.zeros(1, np.int64), np.array([size]))], size
+                    for starts, stops in spans:
+                        found = (sums[stops] - sums[starts]) * down[starts] + np.uint64(reading)
+                        found = (found ^ found >> np.uint64(32)) * np.uint64(FACTOR)
+                        chosen = range(len(starts))
+                        if only is not None:
+                            bit = found >> np.uint64(64 - FILTER_BITS)
+                            chosen = np.flatnonzero(only[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).tolist()
+                        for i in chosen:
+                            a, b = int(starts[i]), int(stops[i])
+                            limits = [*first[a:b].tolist(), int(first[b]) if b < size else len(own)]
+                            values = [" ".join(w.strip(MARKS) for w in own[limits[j] : limits[j + 1]]).lower() for j in np.flatnonzero(kind[a:b]).tolist()]
+                            rows.append((key, reading, int(found[i].view(np.int64)), a, len(starts), values, whole))
+            columns = list(zip(*rows)) or [()] * 7
+            types = (batch.column(0).type, pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.string()), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "reading", "hash", "position", "total", "slots", "whole"])
 
     pair = texts.toDF("key", "text")
-    return pair.mapInArrow(run, f"key {pair.schema['key'].dataType.simpleString()}, hash bigint, position int, total int, slots array<string>")
+    return pair.mapInArrow(run, f"key {pair.schema['key'].dataType.simpleString()}, reading int, hash bigint, position int, total int, slots array<string>, whole int")
 
 
 def _filter(windows: DataFrame) -> np.ndarray:
@@ -103,21 +148,29 @@ def _filter(windows: DataFrame) -> np.ndarray:
 def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 8, slots: int = 3, least_share: float = 0.5, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row for each document and benchmark item it holds: `key`, `item`, windows, share, reworded.
 
-    Windows of `words` words with at most `slots` slots are compared. A passage
-    that runs along an item at one offset counts if a window of it is copied
+    Windows have `words` words, and more where over `slots` of them are slots,
+    until enough are not; a shorter item is one window. A passage
+    that runs along an item at one offset, or at offsets near each other, counts if a window of it is copied
     as it stands, or if its slots are replaced consistently and it covers at
     least `least_share` of the item's windows. `reworded` marks consistent replacements, `windows` and `share`
-    are those of the longest such passage. Texts shorter than a window, null
-    texts and null keys match nothing; repeated keys count as one document.
+    are those of the longest such passage. Null texts and null keys match
+    nothing; repeated keys count as one document.
     """
-    items = template_windows(benchmark.select(F.col(f"`{item}`"), F.col(f"`{item_text}`")).where(F.col(f"`{item}`").isNotNull()), words, slots).distinct()
+    items = windows_of(benchmark.select(F.col(f"`{item}`"), F.col(f"`{item_text}`")).where(F.col(f"`{item}`").isNotNull()), words, slots).distinct()
+    lengths = {(r.reading, r.whole) for r in items.where("whole > 0").select("reading", "whole").distinct().collect()}
     source = docs.select(F.col(f"`{key}`"), F.col(f"`{text}`")).where(F.col(f"`{key}`").isNotNull())
-    found = template_windows(source, words, slots, _filter(items)).select("key", "hash", "position", "slots")
-    of_item = items.select(F.col("key").alias("item"), "hash", F.col("position").alias("at"), "total", F.col("slots").alias("old"))
+    found = windows_of(source, words, slots, _filter(items), lengths).select("key", "hash", "position", "slots")
+    of_item = items.select(F.col("key").alias("item"), "reading", "hash", F.col("position").alias("at"), "total", F.col("slots").alias("old"))
     shared = found.join(of_item, "hash").withColumn("offset", F.col("position") - F.col("at"))
     swaps: Column = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("old", "slots"))))
     copied = F.count_if(F.col("slots") == F.col("old"))
-    passages = shared.groupBy("key", "item", "offset").agg(F.count_distinct("at").alias("windows"), F.first("total").alias("total"), swaps.alias("swaps"), copied.alias("copied"))
+    runs = shared.groupBy("key", "item", "reading", "offset").agg(F.collect_set("at").alias("places"), F.first("total").alias("total"), swaps.alias("swaps"), copied.alias("copied"))
+    along = Window.partitionBy("key", "item", "reading").orderBy("offset")
+    runs = runs.withColumn("apart", (F.col("offset") - F.lag("offset").over(along) > NEAR).cast("int")).withColumn("passage", F.coalesce(F.sum("apart").over(along), F.lit(0)))
+    joined = F.struct(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.array_distinct(F.flatten(F.collect_list("swaps"))).alias("swaps"), F.sum("copied").alias("copied"))
+    each = F.collect_list(F.struct("places", "swaps", "copied"))
+    passages = runs.groupBy("key", "item", "reading", "passage").agg(F.first("total").alias("total"), F.concat(each, F.array(joined)).alias("runs"))
+    passages = passages.select("key", "item", "total", F.explode("runs").alias("run")).select("key", "item", "total", "run.*").withColumn("windows", F.size("places").cast("long"))
     consistent = F.size(F.array_distinct("swaps.old")) == F.size("swaps")
     reworded = consistent & F.exists("swaps", lambda s: s["old"] != s["slots"])
     passages = passages.select("key", "item", "windows", "copied", (F.col("windows") / F.col("total")).alias("share"), reworded.alias("reworded"))

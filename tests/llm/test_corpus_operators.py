@@ -61,6 +61,18 @@ def test_benchmark_items_with_new_slots(spark):
     assert decontaminate.contaminated(frame, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_that_are_short_or_full_of_numbers(spark):
+    train = "A train covers 90 km in 2 hours and 60 km in 1 hour."
+    benchmark = spark.createDataFrame([(1, train), (2, "What is the capital of France?")], "item_id long, text string")
+    docs = [
+        (1, f"Some words first. {train} And some after."),
+        (2, "They ask: what is the capital of France? Nobody knows."),
+        (3, "What is the name of the capital? Nobody in France knows, and a train leaves in 2 hours."),
+    ]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.reworded) for r in decontaminate.contaminated(frame, benchmark).collect()} == {(1, 1, False), (2, 2, False)}
+
+
 def test_blocks_reach_aliases_but_not_allowed_pages(spark):
     pages = [
         (1, "http://A.com/x", '<link rel="canonical" href="https://b.net/y">'),
