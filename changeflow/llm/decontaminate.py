@@ -1,7 +1,9 @@
 """Benchmark passages in documents, copied or with other numbers, names and units.
 
-Both sides are read in two ways: word by word, and as a template in which
-numbers, names and units become typed slots. Documents and benchmark items that share
+Both sides are read in three ways: word by word, and as two templates in which
+numbers, names and units become typed slots. A capital at the start of a
+sentence may or may not mark a name, so one template takes such words as they
+are and the other takes them for names. Documents and benchmark items that share
 a window of one reading are joined on the window's hash. A window with changed
 slots counts only if every slot value of the item was replaced by the same value
 throughout the passage.
@@ -23,7 +25,7 @@ UNITS = frozenset("mm cm m km in ft yd mi g kg mg lb oz l ml s sec min h hr hrs
 COMMON_WORDS = frozenset(("a", "in"))
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(?:st|nd|rd|th|%)?").fullmatch
 LITERAL, NUMERIC, UNIT, NAME = range(4)
-PLAIN, TEMPLATE = READINGS = range(2)
+PLAIN, TEMPLATE, OPENERS_AS_NAMES = READINGS = range(3)
 SLOT_HASHES = np.array([0, *(xxhash.xxh64_intdigest(f"slot {k}") for k in (NUMERIC, UNIT, NAME))], np.uint64)
 #: Words whose template form a task remembers.
 REMEMBERED = 300_000
@@ -31,7 +33,7 @@ REMEMBERED = 300_000
 FILTER_BITS = 22
 FACTOR = 0x9E3779B97F4A7C15
 #: Matches whose offsets differ by no more than this from the next belong to one passage.
-NEAR = 0
+NEAR = 3
 MARKS = ".,;:!?\"'()[]{}<>|*#&$"
 
 
@@ -67,14 +69,15 @@ class _Powers:
 
 
 def _tokens(forms: np.ndarray, reading: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens of one reading: hash, kind, and first word of each."""
+    """The tokens of one reading: hash, kind, and first word of each. Neighbouring words of a name are one token."""
     if reading == PLAIN:
         return forms >> np.uint64(4), np.zeros(len(forms), np.int64), np.arange(len(forms))
     kind = (forms & np.uint64(3)).astype(np.int64)
     kind[((forms & np.uint64(8)) > 0) & (np.r_[LITERAL, kind[:-1]] != NUMERIC)] = LITERAL
     opens = np.r_[True, (forms[:-1] & np.uint64(4)) > 0]
-    kind[(kind == NAME) & opens] = LITERAL
-    first = np.arange(len(kind))
+    if reading == TEMPLATE:
+        kind[(kind == NAME) & opens] = LITERAL
+    first = np.flatnonzero((kind != NAME) | opens | (np.r_[LITERAL, kind[:-1]] != NAME))
     kind = kind[first]
     return np.where(kind == LITERAL, forms[first] >> np.uint64(4), SLOT_HASHES[kind]), kind, first
 

@@ -73,6 +73,15 @@ def test_benchmark_items_that_are_short_or_full_of_numbers(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in decontaminate.contaminated(frame, benchmark).collect()} == {(1, 1, False), (2, 2, False)}
 
 
+def test_benchmark_items_with_new_names_at_the_start_of_sentences(spark):
+    item = "Tom has 5 apples. Mary gives him 3 more. How many apples does Tom have now?"
+    renamed = "Ben has 7 apples. Lucy gives him 4 more. How many apples does Ben have now?"
+    docs = [(1, renamed), (2, renamed.replace("Lucy", "Lucy Ann")), (3, renamed.replace("does Ben", "does Carl"))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {(r.doc_id, r.reworded) for r in decontaminate.contaminated(frame, benchmark).collect()} == {(1, True), (2, True)}
+
+
 def test_blocks_reach_aliases_but_not_allowed_pages(spark):
     pages = [
         (1, "http://A.com/x", '<link rel="canonical" href="https://b.net/y">'),
