@@ -3,9 +3,11 @@
 Plain identifiers are matched in the text as it stands. For disguised ones, the
 text is rewritten piece by piece: look-alike letters and digits become ASCII,
 spelled digits become digits, and worded or bracketed "at", "dot" and "plus"
-become their signs. Every character of the rewritten text remembers the source
+become their signs, each on its own and in English, German, French and Spanish.
+The patterns of plain identifiers then decide. Every character of the rewritten text remembers the source
 characters it came from, so what is detected there is reported as a span of the
-source. A disguised span is reported if no plain span overlaps it.
+source. A disguised span is reported if no plain span overlaps it, or if it
+reaches further than the plain one.
 """
 
 from __future__ import annotations
@@ -31,15 +33,20 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]").finditer
 
 #: Cyrillic, then Greek letters that look like ASCII letters.
 LOOKALIKES = dict(zip("аеорсухіјѕАВЕКМНОРСТХαονιρΑΒΕΟΡΤΧ", "aeopcyxijsABEKMHOPCTXaovipABEOPTX"))
-DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
+DIGIT_WORDS = {
+    word: str(digit)
+    for digit, words in enumerate(("zero oh null zéro cero", "one eins un uno", "two zwei zwo deux dos", "three drei trois tres", "four vier quatre cuatro", "five fünf fuenf cinq cinco", "six sechs seis", "seven sieben sept siete", "eight acht huit ocho", "nine neun neuf nueve"))
+    for word in words.split()
+}
+SIGN_WORDS = {"at": "@", "ät": "@", "klammeraffe": "@", "arobase": "@", "arroba": "@", "dot": ".", "punkt": ".", "point": ".", "punto": ".", "plus": "+", "más": "+"}
 
 DISGUISED_CHARACTERS = re.compile(f"[{''.join(LOOKALIKES)}·․。！-～٠-٩۰-۹०-९‐-―−​-‍⁠﻿\U0001d7ce-\U0001d7ff]")
-BRACKETED = re.compile(r"[\[({<]\s?(?:at|@|dot|\.|plus)\s?[\])}>]", re.IGNORECASE)
-DIGIT_WORD = "|".join(DIGIT_WORDS)
-SPELLED = re.compile(rf"\b(?:{DIGIT_WORD})(?:[\s,-]{{1,2}}(?:{DIGIT_WORD}|dot|[0-9]+)\b){{3,}}", re.IGNORECASE)
-#: Worded addresses such as "jo at mail dot org"; the plain word "at" alone is no disguise.
-WORDED = re.compile(r"[\w.%+-]+\s(?:at)\s[\w-]+(?:\s(?:dot)\s[\w-]+)+", re.IGNORECASE)
-WORDED_HINT = re.compile(r"\sdot\s", re.IGNORECASE).search
+BRACKETED = re.compile(rf"[\[({{<]\s?({'|'.join(SIGN_WORDS)}|[@.+])\s?[\])}}>]", re.IGNORECASE)
+SPOKEN = re.compile(rf"\b(?:{'|'.join([*SIGN_WORDS, *DIGIT_WORDS])})\b", re.IGNORECASE)
+GAP_BEFORE_DIGIT = re.compile(rf"[\s,-]{{1,2}}(?=[0-9]|(?:{'|'.join(DIGIT_WORDS)})\b)", re.IGNORECASE).match
+#: The plain word "at" stands for the sign only in an address that also has a disguised dot. "At this point" has none.
+PLAIN_AT = re.compile(r"\s[aä]t\s", re.IGNORECASE).search
+CLEAR_DOT = re.compile(r"\b(?:dot|punkt|punto)\b|[\[({<]|\bpoint\s+(?:fr|com|org|net|eu|be|ch|ca|info)$", re.IGNORECASE).search
 
 
 def luhn(digits: str) -> bool:
@@ -92,22 +99,27 @@ def _edits(text: str) -> list[tuple[int, int, str]]:
             else:
                 new = LOOKALIKES.get(c) or unicodedata.normalize("NFKC", c)
             edits.append((m.start(), m.end(), new))
-    sign = lambda word: "@" if "@" in word or "at" in word else "+" if "plus" in word else "."
-    for m in BRACKETED.finditer(text):
-        start, end = m.span()
-        while start and text[start - 1] == " ":
-            start -= 1
-        while end < len(text) and text[end] == " ":
-            end += 1
-        edits.append((start, end, sign(m[0].lower())))
-    for m in SPELLED.finditer(text):
-        for w in re.finditer(rf"({DIGIT_WORD}|dot|[0-9]+)[\s,-]*", m[0], re.IGNORECASE):
-            last = w.end() == len(m[0])
-            end = m.start() + (w.end(1) if last else w.end())
-            edits.append((m.start() + w.start(), end, DIGIT_WORDS.get(w[1].lower(), "." if w[1].lower() == "dot" else w[1])))
-    if WORDED_HINT(text):
-        for m in WORDED.finditer(text):
-            edits += [(m.start() + w.start(), m.start() + w.end(), sign(w[0].lower())) for w in re.finditer(r"\s(at|dot)\s", m[0], re.IGNORECASE)]
+    signs = [(*m.span(), SIGN_WORDS.get(m[1].lower(), m[1])) for m in BRACKETED.finditer(text)]
+    for m in SPOKEN.finditer(text):
+        word, (start, end) = m[0].lower(), m.span()
+        if word in SIGN_WORDS:
+            signs.append((start, end, SIGN_WORDS[word]))
+            continue
+        edits.append((start, end, DIGIT_WORDS[word]))
+        if gap := GAP_BEFORE_DIGIT(text, end):
+            edits.append((*gap.span(), ""))
+        before = start
+        while before > max(0, start - 2) and text[before - 1] in " ,-":
+            before -= 1
+        if 0 < before < start and text[before - 1] in "0123456789":
+            edits.append((before, start, ""))
+    for start, end, sign in signs:
+        low, high = start, end
+        while low and text[low - 1].isspace():
+            low -= 1
+        while high < len(text) and text[high].isspace():
+            high += 1
+        edits += [(low, start, "")] * (low < start) + [(start, end, sign)] + [(end, high, "")] * (end < high)
     edits.sort()
     kept: list[tuple[int, int, str]] = []
     for edit in edits:
@@ -144,18 +156,25 @@ def disguised(text: str) -> list[Span]:
     for start, end, kind in identifiers("".join(parts)):
         low, high = source(start, False), source(end - 1, True)
         first = bisect_left(edited, low)
+        if kind == "email" and PLAIN_AT(text, low, high) and not CLEAR_DOT(text[low:high]):
+            continue
         if first < len(edited) and edited[first] < high:
             found.append((low, high, kind))
     return found
 
 
 def find_pii(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and disguised ones that overlap no plain span; both by start, then kind."""
+    """Plain spans, and disguised ones that overlap no plain span or reach further; both by start, then kind.
+
+    A single word beside a plain number, as in "call 555 one day", is not part of it.
+    """
     order = lambda s: (s[0], KINDS.index(s[2]), s[1])
     plain = sorted(identifiers(text), key=order)
     more = []
     for span in sorted(disguised(text), key=order):
-        if not any(p[0] < span[1] and span[0] < p[1] for p in plain):
+        over = [p for p in plain if p[0] < span[1] and span[0] < p[1]]
+        beyond = text[span[0] : over[0][0]] + text[max(p[1] for p in over) : span[1]] if over else ""
+        if not over or len(beyond.split()) > 1:
             more.append(span)
     return plain, more
 

@@ -73,6 +73,18 @@ def test_plain_identifiers_equal_the_patterns(text):
         ("pay ４１１１ 1111 1111 1111 soon", "４１１１ 1111 1111 1111", "card"),
         ("host one two seven dot zero dot zero dot one", "one two seven dot zero dot zero dot one", "ip"),
         ("we met at noon and sat on a dot", None, None),
+        ("write to jane@example dot com now", "jane@example dot com", "email"),
+        ("write to jane [at] example dot com now", "jane [at] example dot com", "email"),
+        ("write to jane at mail.example dot com now", "jane at mail.example dot com", "email"),
+        ("mail jane dot doe at example dot com", "jane dot doe at example dot com", "email"),
+        ("an jo ät beispiel punkt de bitte", "jo ät beispiel punkt de", "email"),
+        ("jean arobase exemple point fr merci", "jean arobase exemple point fr", "email"),
+        ("a juan arroba ejemplo punto es hoy", "juan arroba ejemplo punto es", "email"),
+        ("call +49 151 two three 456789 now", "+49 151 two three 456789", "phone"),
+        ("call plus 49 151 23456789 now", "plus 49 151 23456789", "phone"),
+        ("ruf plus vier neun eins fünf eins zwei drei vier fünf sechs an", "plus vier neun eins fünf eins zwei drei vier fünf sechs", "phone"),
+        ("we looked at one point in time and at this point it ended", None, None),
+        ("look at example.com today", None, None),
     ],
 )
 def test_disguised_identifiers_map_back_to_the_source(text, hidden, kind):
@@ -81,6 +93,13 @@ def test_disguised_identifiers_map_back_to_the_source(text, hidden, kind):
     assert [(text[a:b], k) for a, b, k in more] == ([(hidden, kind)] if hidden else [])
 
 
+def test_disguised_parts_beside_plain_identifiers_are_found():
+    text = "mail jane dot doe@example.com or call +49 151 23456789 one day"  # made up for the test
+    plain, more = pii.find_pii(text)
+    assert [text[a:b] for a, b, _ in plain] == ["doe@example.com", "+49 151 23456789"]
+    assert [text[a:b] for a, b, _ in more] == ["jane dot doe@example.com"]
+
+
 def test_masking_keeps_columns_and_nulls(spark):
     docs = spark.createDataFrame([(1, "a b@c.de f", 3), (2, None, 4), (3, "", 5)], "k int, text string, pii int")  # made-up address
     assert [tuple(r) for r in pii.mask_pii(docs).orderBy("k").collect()] == [(1, "a <EMAIL> f", 3), (2, None, 4), (3, "", 5)]
