@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import decontaminate, language, language_model, pieces, pii, quality, simhash, token_files, toxicity, url_filter
+from changeflow.llm import centroids, decontaminate, language, language_model, pieces, pii, quality, sharding, simhash, token_files, toxicity, url_filter, whitening
 from changeflow.llm.durable import new_folder
 
 
@@ -104,3 +105,35 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every page from its text, markup, address and host."""
     return language.identify_languages(table(spark, folder, "pages"), language.train_languages(table(spark, folder, "documents")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document in a shuffle over eight shards whose numbers of rows differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + F.lit(1).cast("long")).alias("size"), F.crc32(text).alias("text_crc32"))
+    dealt = sharding.deal_to_shards(docs, ["doc_id"], shards=8, seed=11)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 40 centroids for every embedding, after five rounds over all of them."""
+    kept = centroids.usable(table(spark, folder, "embeddings"), "embedding", 64).select("vec_id", "embedding")
+    found = centroids.fit_centroids(kept, "embedding", "vec_id", count=40, rounds=5, salt=2)
+    clustered = centroids.add_clusters(kept, "embedding", found).select("vec_id", "cluster", "distance")
+    inertia = {r.cluster: r.inertia for r in clustered.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.tolist()]
+    facts = [(number, inertia.get(number), sum(inertia.values()), digest) for number, digest in enumerate(digests)]
+    facts = spark.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return clustered.join(F.broadcast(facts), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight uncorrelated components of every embedding."""
+    kept = whitening.usable(table(spark, folder, "embeddings"), "embedding").select("vec_id", "embedding")
+    model = whitening.fit_whitening(kept, "embedding", components=8, offset=100_000)
+    turned = whitening.add_whitened(kept, "embedding", model).select("vec_id", "deviation", "whitened")
+    error = whitening.identity_error(turned, len(model.explained))
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    parts = turned.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return parts.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+                        F.get(explained, F.col("at")).alias("explained"), F.lit(error).cast("double").alias("identity_error"))
