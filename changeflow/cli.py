@@ -14,7 +14,7 @@ import argparse
 import logging
 
 from changeflow.session import build_session
-from changeflow.sources.keyed import BUCKET_ROWS
+from changeflow.sources.keyed import BUCKETS
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--target", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--quarantine", default=None)
-    p.add_argument("--bucket-rows", type=int, default=BUCKET_ROWS, help="rows above which a key range of the target is split")
+    p.add_argument("--buckets", type=int, default=BUCKETS, help="buckets of a target that doesn't exist yet")
 
     p = sub.add_parser("silver-batch", help="merge rows newer than the stored cursor, then advance it")
     p.add_argument("--source", required=True)
@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--target-name", required=True)
     p.add_argument("--watermark-column", default="_INGESTION_TIME")
     p.add_argument("--per-run", action="store_true", help="merge the backlog one ingestion run after another")
-    p.add_argument("--bucket-rows", type=int, default=BUCKET_ROWS, help="rows above which a key range of the target is split")
+    p.add_argument("--buckets", type=int, default=BUCKETS, help="buckets of a target that doesn't exist yet")
 
     p = sub.add_parser("declared-flow", help="run a sequenced flow declared in a settings table")
     p.add_argument("--settings", required=True, help="Parquet table of flow declarations")
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--target", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--totals", default=None, help="also keep per-site totals here")
-    p.add_argument("--bucket-rows", type=int, default=BUCKET_ROWS, help="rows above which a key range of the target is split")
+    p.add_argument("--buckets", type=int, default=BUCKETS, help="buckets of a target that doesn't exist yet")
 
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
@@ -64,16 +64,16 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "silver-stream":
         from changeflow.streaming import silver
         silver.run_strict_stream(spark, args.source, args.target, args.checkpoint,
-                                 quarantine=args.quarantine, bucket_rows=args.bucket_rows)
+                                 quarantine=args.quarantine, buckets=args.buckets)
     elif args.job == "silver-batch":
         from changeflow.plans import cursor
         cursor.run_cursor_batch(spark, args.source, args.target, args.control, args.target_name,
-                                args.watermark_column, per_run=args.per_run, bucket_rows=args.bucket_rows)
+                                args.watermark_column, per_run=args.per_run, buckets=args.buckets)
     else:
         from changeflow.streaming import declarative
         flow = declarative.load_flow(spark.read.parquet(args.settings), args.flow)
         declarative.run_flow(spark, flow, args.source, args.target, args.checkpoint,
-                             totals=args.totals, bucket_rows=args.bucket_rows)
+                             site_totals=args.totals, buckets=args.buckets)
     return 0
 
 

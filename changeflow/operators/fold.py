@@ -110,7 +110,7 @@ def sequenced_winners(state: DataFrame, changes: DataFrame, keys: Sequence[str]
     that came from a plain table count as inserts); ``changes`` are typed
     change rows with ``operation_type``. Where other columns than the slip id
     are the keys, it decides between changes that are equal in change order. A
-    stored row loses every full tie.
+    stored row loses every full tie, as the last column marks where rows are from.
     """
     if OPERATION not in [c.lower() for c in state.columns]:
         state = state.withColumn(OPERATION, F.lit(INSERT))
@@ -120,7 +120,7 @@ def sequenced_winners(state: DataFrame, changes: DataFrame, keys: Sequence[str]
     for k in keys:
         both = both.where(F.col(k).isNotNull())
     slip = [F.col(KEY)] if KEY in both.columns and KEY not in keys else []
-    order = change_order(both, keys, extra=[*slip, F.col("_origin")], sequence=sequence)
+    order = change_order(both, keys, extra=slip, sequence=sequence)
     return latest_per_key(both, keys, order).drop("_origin")
 
 

@@ -12,6 +12,7 @@ from changeflow.functions.contract import (DELETE, EPOCH, INSERT, KEY, OPERATION
 from changeflow.operators import fold, merge
 from changeflow.plans import cursor
 from changeflow.plans import state as state_queries
+from changeflow.session import new_workspace
 from changeflow.sources.warehouse import Warehouse
 from changeflow.streaming import declarative
 
@@ -62,15 +63,17 @@ def upsert_cursors(spark: SparkSession, root: str) -> DataFrame:
 def expect_or_drop(spark: SparkSession, root: str) -> DataFrame:
     """Typed changes passing every expectation of the declared flow (null fails).
 
-    The rows dropped by each rule are counted in one aggregation and logged.
+    They are stored, and the rows that each rule dropped are counted while
+    they are written, so the log is read once.
     """
     wh = Warehouse(spark, root)
     flow = declarative.load_flow(wh.flows(), DECLARED_FLOW)
-    typed = contract_cast(wh.changes())
-    for r in declarative.expectation_counts(typed, flow.expectations).collect():
-        log.info("flow %s: expectation %s dropped %d of %d rows", flow.flow_name, r["rule_name"],
-                 r["failed"], r["passed"] + r["failed"])
-    return declarative.apply_expectations(typed, flow.expectations)
+    kept, seen = declarative.checked(contract_cast(wh.changes()), flow.expectations)
+    path = new_workspace(spark, "expectations")
+    kept.write.parquet(path)
+    for i, (name, _) in enumerate(flow.expectations):
+        log.info("flow %s: expectation %s dropped %d of %d rows", flow.flow_name, name, seen.get[f"dropped_{i}"], seen.get["rows"])
+    return spark.read.parquet(path)
 
 
 def expectation_metrics(spark: SparkSession, root: str) -> DataFrame:

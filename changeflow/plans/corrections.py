@@ -54,7 +54,7 @@ def replay_repairs(spark: SparkSession, repairs: DataFrame, target: str, quarant
     table = KeyedTable(spark, target, keys)
     touched = table.touched(usable)
     merged = fold.strict_fold(table.read(touched), usable, keys, batch=None)
-    table.replace_ranges(snapshots.require_non_null(merged, list(keys)), touched, table.note())
+    table.write(snapshots.require_non_null(merged, list(keys)), touched, table.note())
 
 
 # Reference SQL (DuckDB dialect): the sequenced states with and without the

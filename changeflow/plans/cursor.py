@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from changeflow.functions.contract import EPOCH, KEY, SILVER_SCHEMA
 from changeflow.operators import fold, merge
 from changeflow.sources import fs, snapshots
-from changeflow.sources.keyed import BUCKET_ROWS, KeyedTable
-from changeflow.streaming.bronze import read_bronze
+from changeflow.sources.keyed import BUCKETS, KeyedTable
+from changeflow.streaming.bronze import TIME, read_bronze
 
 log = logging.getLogger("changeflow.silver_batch")
 
@@ -71,9 +71,11 @@ def backlog_stats(source: DataFrame, column: str, cursor: dt.datetime) -> DataFr
                       F.max(F.when(newer, c)).alias("new_watermark"))
 
 
-def backlog(source: DataFrame, column: str, cursor: dt.datetime) -> tuple[int, int, dt.datetime | None]:
+def backlog(source: DataFrame, recent: DataFrame, column: str, cursor: dt.datetime) -> tuple[int, int, dt.datetime | None]:
     """(total rows, rows newer than the cursor, newest value among them) for the job's log line.
 
+    ``recent`` is ``source`` or a part of it that has all newer rows.
+
     The total is a bare count, which Parquet answers from file footers when
     aggregate pushdown is on; the newer rows carry a literal filter, so row
     groups at or below the cursor are skipped by their statistics. Neither
@@ -81,7 +83,7 @@ def backlog(source: DataFrame, column: str, cursor: dt.datetime) -> tuple[int, i
     """
     c = F.col(column)
     total = source.select(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-    newer = source.where(c > F.lit(cursor)).agg(F.count(F.lit(1)).alias("n"), F.max(c).alias("w")).collect()[0]
+    newer = recent.where(c > F.lit(cursor)).agg(F.count(F.lit(1)).alias("n"), F.max(c).alias("w")).collect()[0]
     return total, newer["n"], newer["w"]
 
 
@@ -98,7 +100,7 @@ class BatchRun:
 def run_cursor_batch(spark: SparkSession, source: str, target: str, control: str, target_name: str,
                      watermark_column: str = "_INGESTION_TIME", per_run: bool = False,
                      max_runs: int | None = None, keys: tuple[str, ...] = (KEY,),
-                     bucket_rows: int = BUCKET_ROWS,
+                     buckets: int = BUCKETS,
                      after_target_write: Callable[[], None] | None = None) -> BatchRun:
     """One run of the cursor job.
 
@@ -106,22 +108,23 @@ def run_cursor_batch(spark: SparkSession, source: str, target: str, control: str
     per run) instead of as a single batch; ``max_runs`` limits the slice to the
     next that many distinct watermark values.
     """
-    table = KeyedTable(spark, target, keys, bucket_rows)
+    table = KeyedTable(spark, target, keys, buckets)
     table.create_if_absent(SILVER_SCHEMA)
     snapshots.create_if_absent(spark, control, CONTROL_SCHEMA)
     control_df = snapshots.read(spark, control)
     cursor = read_cursor(control_df, target_name)
     bronze = read_bronze(spark, source)
-    total_rows, new_rows, upper = backlog(bronze, watermark_column, cursor)
+    recent = read_bronze(spark, source, after=cursor) if watermark_column.upper() == TIME else bronze
+    total_rows, new_rows, upper = backlog(bronze, recent, watermark_column, cursor)
     log.info("%s: %d total rows, %d newer than %s", target_name, total_rows, new_rows, cursor)
     if upper is None:
         log.info("%s: nothing newer than %s; target and cursor untouched", target_name, cursor)
         return BatchRun(cursor, cursor, total_rows, 0, False, None)
     wm = F.col(watermark_column)
     if max_runs:
-        upper = (bronze.where(wm > F.lit(cursor)).select(wm.alias("w")).distinct()
+        upper = (recent.where(wm > F.lit(cursor)).select(wm.alias("w")).distinct()
                  .orderBy("w").limit(max_runs).agg(F.max("w")).collect()[0][0])
-    slice_ = bronze.where((wm > F.lit(cursor)) & (wm <= F.lit(upper)))
+    slice_ = recent.where((wm > F.lit(cursor)) & (wm <= F.lit(upper)))
 
     stored = table.note()
     if stored.get("target_name") == target_name and stored.get("cursor_to") == str(upper):
@@ -139,7 +142,7 @@ def run_cursor_batch(spark: SparkSession, source: str, target: str, control: str
         else:
             merged = merge.cdc_merge(state, slice_, keys)
         merged = snapshots.require_non_null(merged, list(keys))
-        version = table.replace_ranges(merged, touched, {"target_name": target_name, "cursor_from": str(cursor),
+        version = table.write(merged, touched, {"target_name": target_name, "cursor_from": str(cursor),
                                                           "cursor_to": str(upper)})
         slice_.unpersist()
     if after_target_write:

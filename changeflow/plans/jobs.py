@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.contract import BRONZE_SCHEMA, FEED_COLUMNS, KEY
 from changeflow.operators import fold, merge
-from changeflow.plans import reports
+from changeflow.plans import cursor, reports
 from changeflow.plans import state as state_queries
 from changeflow.session import new_workspace
 from changeflow.sources import export, landing, layout, snapshots
 from changeflow.sources.warehouse import SLIP_CHANGES, Warehouse
-from changeflow.streaming import declarative, ingest, scans, silver
+from changeflow.streaming import bronze, declarative, scans, silver
 
 DECLARED_FLOW = "slip_silver_declared"
 #: Sales matched by site and start; the latest arrival wins, and untidy delete codes count.
@@ -47,10 +47,15 @@ FROM (SELECT SLIP_SEQ_ID AS slip_seq_id, CREATION_DATE AS creation_date, SITE_ID
         row_number() OVER (PARTITION BY SITE_ID, START_DATE ORDER BY _INGESTION_TIME DESC NULLS LAST,
           CREATION_DATE DESC NULLS LAST, _SOURCE_FILE DESC NULLS LAST,
           CASE OPERATION_TYPE WHEN 'D' THEN 3 WHEN 'U' THEN 2 WHEN 'I' THEN 1 ELSE 0 END DESC,
-          AMOUNT_RP DESC NULLS LAST, ITEM_COUNT DESC NULLS LAST, LINE_COUNT DESC NULLS LAST, END_DATE DESC NULLS LAST,
-          DURATION DESC NULLS LAST, TENDER_TYPE DESC NULLS LAST, SLIP_SEQ_ID DESC NULLS LAST, OPERATION_TYPE DESC NULLS LAST) AS rn
+          TRY_CAST(CAST(AMOUNT_RP AS VARCHAR) AS DECIMAL(18,2)) DESC NULLS LAST, ITEM_COUNT DESC NULLS LAST, LINE_COUNT DESC NULLS LAST, END_DATE DESC NULLS LAST,
+          DURATION DESC NULLS LAST, SLIP_SEQ_ID DESC NULLS LAST, OPERATION_TYPE DESC NULLS LAST) AS rn
       FROM slip_changes WHERE SITE_ID IS NOT NULL AND START_DATE IS NOT NULL)
 WHERE rn = 1 AND upper(trim(op)) IS DISTINCT FROM 'D'"""
+LOG_BY_DAY_SQL = """
+WITH w AS (SELECT coalesce(max(watermark), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS w FROM cdc_cursors WHERE target_table = 'silver.retail.slip_current')
+SELECT CAST(_INGESTION_TIME AS DATE) AS day, count(*) AS log_rows, count(*) FILTER (_INGESTION_TIME > w) AS new_rows,
+       CAST(_INGESTION_TIME AS DATE) >= CAST(w AS DATE) AS opened
+FROM slip_changes, w GROUP BY ALL"""
 LOG_FROM_MID_MARCH_SQL = "SELECT * FROM slip_changes WHERE _INGESTION_TIME >= TIMESTAMPTZ '2026-03-15 00:00:00+00'"
 
 
@@ -70,14 +75,14 @@ def silver_declarative_sequenced(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "declared-flow")
     declarative.run_flow(spark, flow, wh.path(SLIP_CHANGES), f"{ws}/target", f"{ws}/checkpoint",
                          view_name="slip_changes_typed")
-    return declarative.read_current(spark, f"{ws}/target", flow.except_columns)
+    return declarative.read_current(spark, f"{ws}/target")
 
 
 def sales_by_start(spark: SparkSession, root: str) -> DataFrame:
     """Present sales, one per site and start, by a declared flow with its own keys, sequence and delete rule."""
     flow, ws = SALES_BY_START, new_workspace(spark, "sales-by-start")
     declarative.run_flow(spark, flow, Warehouse(spark, root).path(SLIP_CHANGES), f"{ws}/target", f"{ws}/checkpoint")
-    return declarative.read_current(spark, f"{ws}/target", flow.except_columns, flow.keys)
+    return declarative.read_current(spark, f"{ws}/target", flow.keys)
 
 
 def stream_site_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +91,7 @@ def stream_site_totals(spark: SparkSession, root: str) -> DataFrame:
     flow = declarative.load_flow(wh.flows(), DECLARED_FLOW)
     ws = new_workspace(spark, "site-totals")
     declarative.run_flow(spark, flow, wh.path(SLIP_CHANGES), f"{ws}/state", f"{ws}/checkpoint",
-                         totals=f"{ws}/totals")
+                         site_totals=f"{ws}/totals")
     return declarative.read_site_totals(spark, f"{ws}/totals")
 
 
@@ -146,6 +151,14 @@ def clustered_write(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{ws}/table")
 
 
+def clustered_two_ways(spark: SparkSession, root: str) -> DataFrame:
+    """The current state laid out for lookups by slip and by site, read back with the number of each row's file."""
+    ws = new_workspace(spark, "two-ways")
+    layout.write_two_ways(Warehouse(spark, root).current(), f"{ws}/table", KEY, "site_id")
+    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+    return spark.read.parquet(f"{ws}/table").select("*", number.alias("file_no"))
+
+
 def sized_write(spark: SparkSession, root: str) -> DataFrame:
     """The log written as a few evenly sized files, read back."""
     ws = new_workspace(spark, "sized")
@@ -153,6 +166,18 @@ def sized_write(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{ws}/table")
 
 
+def log_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The log stored by ingestion day; per day its rows, those later than the cursor, and whether reading these opened it."""
+    wh = Warehouse(spark, root)
+    path = f"{new_workspace(spark, 'log-by-day')}/log"
+    bronze.append_rows(wh.changes(), path, "log")
+    since = cursor.read_cursor(wh.cursors(), "silver.retail.slip_current")
+    stored = bronze.read_days(spark, path).groupBy(bronze.DAY).agg(F.count(F.lit(1)).alias("log_rows"))
+    read = bronze.read_days(spark, path, after=since).groupBy(bronze.DAY).agg(F.count_if(F.col(bronze.TIME) > F.lit(since)).alias("new_rows"))
+    return stored.join(read, bronze.DAY, "left").select(
+        F.col(bronze.DAY).alias("day"), "log_rows", F.coalesce("new_rows", F.lit(0)).alias("new_rows"), F.col("new_rows").isNotNull().alias("opened"))
+
+
 def invalid_change_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rows no merge can apply, with a reason, written to their own table and read back."""
     ws = new_workspace(spark, "quarantine")
@@ -202,10 +227,9 @@ def inferred_landing_schema_stored(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "schema")
     table = landing.infer_schema_table(wh.landing_lines(), wh.landing_files())
     first = landing.schema_from_table(table.collect())
-    ingest.save_schema(spark, ws, first)
-    again = landing.widen(ingest.load_schema(spark, ws), first)
-    ingest.save_schema(spark, ws, again)
-    stored = ingest.load_schema(spark, ws)
+    bronze.save_schema(spark, ws, first)
+    bronze.save_schema(spark, ws, landing.widen(bronze.load_schema(spark, ws), first))
+    stored = bronze.load_schema(spark, ws)
     return spark.createDataFrame([(f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(stored.fields)],
                                  "column_name string, data_type string, position int")
 

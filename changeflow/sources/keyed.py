@@ -1,196 +1,135 @@
-"""Current-state tables kept in key ranges, where a merge rewrites only the ranges it touches.
-
-Keys have a position: a single integral key is its own, all others use a hash.
-A table starts as one range of positions. When a write leaves more rows in a
-range than a bucket should hold, the range is split at quantiles of its keys,
-so ranges follow the keys however the table grows: new slip ids fill the last
-range until it splits, and a few stray ids far above them cost nothing.
-
-Every version is a folder ``v<N>/`` holding the buckets it rewrote
-(``data/_b=<i>``, files sorted by key) and a manifest that names the folder of
-each range's current rows. A merge reads only the ranges its batch touches,
-writes them into a new version folder, and carries all others over by
-reference, so its cost follows the batch, not the table. The manifest is
-written last; a version without it does not exist for readers, and a failed
-merge leaves the previous version intact. Old version folders stay, as later
-manifests may refer to them.
+"""Current-state tables in buckets of keys, where a merge rewrites only the buckets it touches.
+
+A table is a folder of plain Parquet files. Spark's partitioned writer puts the
+rows of a write into ``v<N>/_b=<bucket>``, and one small file, ``_states/<N>.json``,
+then names the folder that holds each bucket's current rows. That file appears
+last and in one step, so readers see either the old state or the new one, and a
+failed merge changes nothing. Whoever creates a table sets its number of
+buckets, which should make a bucket a few hundred megabytes.
+
+A table can also have a catalog name. The name is a view on the folders of the
+newest state, replaced after every write.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import re
-from bisect import bisect_right
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.sources import fs
+from changeflow.sources import fs, snapshots
 
 log = logging.getLogger("changeflow.keyed")
 
 BUCKET = "_b"
-_POSITION = "_position"
-_VERSION = re.compile(r"^v(\d{8})$")
-#: A range with more rows is split; so many rows take a few hundred megabytes of Parquet.
-BUCKET_ROWS = 2_000_000
-LOWEST, HIGHEST = -(2**63), 2**64
-
-#: Positions from the first up to, but not including, the second.
-KeyRange = tuple[int, int]
+BUCKETS = 16
+#: So many neighbouring ids share a bucket: new ids come in runs, and a merge of them touches few buckets.
+STRETCH = 4096
 
 
 class KeyedTable:
-    """A current-state table at ``path`` bucketed on ``keys``."""
+    """A current-state table at ``path`` with at most one row for each value of ``keys``.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], bucket_rows: int = BUCKET_ROWS):
+    ``buckets`` counts when the table is created; afterwards the stored number holds.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = BUCKETS, name: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.bucket_rows = bucket_rows
-
-    def _position(self, df: DataFrame) -> Column:
-        """Where a row's key lies; rounding to double keeps the order, and equal keys stay together."""
-        integral = len(self.keys) == 1 and isinstance(df.schema[self.keys[0]].dataType, T.IntegralType)
-        return (F.col(self.keys[0]) if integral else F.xxhash64(*self.keys)).cast("double")
-
-    def _with_bucket(self, df: DataFrame, bounds: list[int]) -> DataFrame:
-        """Add the index of the range that holds each row's key."""
-        if len(bounds) == 1:
-            return df.withColumn(BUCKET, F.lit(0))
-        splits = [float("-inf"), *map(float, bounds[1:]), float("inf")]
-        found = Bucketizer(splits=splits, inputCol=_POSITION, outputCol=BUCKET).transform(df.withColumn(_POSITION, self._position(df)))
-        return found.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(_POSITION)
-
-    # --- versions and manifests -------------------------------------------------
-
-    def versions(self) -> list[int]:
-        out = []
-        for name, is_dir in fs.list_dir(self.spark, self.path):
-            m = _VERSION.match(name)
-            if is_dir and m and fs.exists(self.spark, f"{self.path}/{name}/_MANIFEST.json"):
-                out.append(int(m.group(1)))
-        return sorted(out)
+        self.buckets = buckets
+        self.name = name
 
     def latest(self) -> int | None:
-        vs = self.versions()
-        return vs[-1] if vs else None
-
-    def _next_version(self) -> int:
-        """One past every version folder present, committed or not, so none is reused."""
-        used = [int(m.group(1)) for name, is_dir in fs.list_dir(self.spark, self.path)
-                if is_dir and (m := _VERSION.match(name))]
-        return max(used, default=0) + 1
+        """The number of the newest complete state; null before the first."""
+        names = [name for name, _ in fs.list_dir(self.spark, f"{self.path}/_states") if name.endswith(".json")]
+        return max((int(name[:-5]) for name in names), default=None)
 
-    def manifest(self, version: int | None = None) -> dict:
-        v = self.latest() if version is None else version
-        if v is None:
-            return {}
-        return json.loads(fs.read_text(self.spark, f"{self.path}/v{v:08d}/_MANIFEST.json"))
+    def state(self, version: int | None = None) -> dict:
+        """What the file of a state (the newest by default) says; empty before the first."""
+        version = version or self.latest()
+        return json.loads(fs.read_text(self.spark, f"{self.path}/_states/{version:08d}.json")) if version else {}
 
     def exists(self) -> bool:
         return self.latest() is not None
 
     def note(self) -> dict:
-        return self.manifest().get("note", {})
-
-    def schema(self) -> T.StructType:
-        return T.StructType.fromJson(self.manifest()["schema"])
-
-    # --- reading ------------------------------------------------------------------
-
-    def read(self, ranges: Sequence[KeyRange] | None = None) -> DataFrame:
-        """The latest version, or only the rows of some ranges that ``touched`` returned."""
-        manifest = self.manifest()
-        if not manifest:
-            raise FileNotFoundError(f"no committed version under {self.path}")
-        schema = T.StructType.fromJson(manifest["schema"])
-        parts = manifest["parts"]
-        paths = [f"{self.path}/v{parts[str(b)][0]:08d}/data/{BUCKET}={parts[str(b)][1]}"
-                 for b in _within(manifest["bounds"], ranges) if str(b) in parts]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def touched(self, changes: DataFrame) -> list[KeyRange]:
-        """The ranges that hold the keys of ``changes`` (no more than the table has)."""
-        bounds = self.manifest().get("bounds", [LOWEST])
-        keyed = changes.dropna(subset=self.keys).select(*self.keys)
-        rows = self._with_bucket(keyed, bounds).select(BUCKET).distinct().collect()
-        ends = [*bounds[1:], HIGHEST]
-        return sorted((bounds[r[BUCKET]], ends[r[BUCKET]]) for r in rows)
-
-    # --- writing --------------------------------------------------------------------
-
-    def _write(self, df: DataFrame, ranges: Sequence[KeyRange] | None, meta: dict | None, cuts: Sequence[int] = ()) -> int:
-        """Write ``df`` as the rows of ``ranges`` (of the whole table if None), which new bounds may cut."""
-        previous = self.manifest()
-        bounds = sorted({*previous.get("bounds", [LOWEST]), *cuts})
-        v = self._next_version()
-        folder = f"{self.path}/v{v:08d}"
-        (self._with_bucket(df, bounds).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.keys)
-         .write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{folder}/data"))
-        written = sorted(int(name.split("=", 1)[1]) for name, is_dir in fs.list_dir(self.spark, f"{folder}/data")
-                         if is_dir and name.startswith(f"{BUCKET}="))
-        replaced = {str(b) for b in _within(bounds, ranges)}
-        parts = {b: at for b, at in previous.get("parts", {}).items() if b not in replaced}
-        parts |= {str(bounds[i]): [v, i] for i in written}
-        manifest = {"keys": self.keys, "schema": json.loads(df.schema.json()), "bounds": bounds, "parts": parts,
-                    "note": meta or {}, "rewritten": [bounds[i] for i in written]}
-        fs.write_text(self.spark, f"{folder}/_MANIFEST.json", json.dumps(manifest, default=str))
-        log.info("committed %s version %d (%d buckets rewritten)", self.path, v, len(written))
-        if written:
-            self._split_full(f"{folder}/data", bounds, meta)
-        return v
-
-    def _split_full(self, data: str, bounds: list[int], meta: dict | None) -> None:
-        """Split the ranges just written to ``data`` that have too many rows, in a version of their own.
-
-        Pieces start half full. A stop before this version is committed leaves
-        a right table, whose large ranges are split when next written.
-        """
-        stored = self.spark.read.schema(T.StructType([*self.schema().fields, T.StructField(BUCKET, T.IntegerType())])).parquet(data)
-        counts = stored.groupBy(BUCKET).count().where(F.col("count") > self.bucket_rows).collect()  # from file footers
-        if not counts:
-            return
-        pieces = {r[BUCKET]: -(-2 * r["count"] // self.bucket_rows) for r in counts}
-        steps = max(pieces.values())
-        quantiles = F.percentile_approx(self._position(stored), [i / steps for i in range(1, steps)], max(10_000, 20 * steps))
-        rows = stored.where(F.col(BUCKET).isin(list(pieces))).groupBy(BUCKET).agg(quantiles.alias("at")).collect()
-        cuts = {int(r["at"][i * steps // pieces[r[BUCKET]] - 1]) for r in rows for i in range(1, pieces[r[BUCKET]])}
-        if cuts.issubset(bounds):
-            return
-        ends = [*bounds[1:], HIGHEST]
-        full = sorted((bounds[i], ends[i]) for i in pieces)
-        self._write(self.read(full), full, meta, sorted(cuts))
+        """What the last writer noted, such as the stream batch that the state includes."""
+        return self.state().get("note", {})
 
-    def write_full(self, df: DataFrame, meta: dict | None = None) -> int:
-        """Write all rows as a new version."""
-        return self._write(df, None, meta)
+    def _bucket(self, df: DataFrame, buckets: int) -> Column:
+        integral = len(self.keys) == 1 and isinstance(df.schema[self.keys[0]].dataType, T.IntegralType)
+        place = F.expr(f"`{self.keys[0]}` div {STRETCH}") if integral else F.xxhash64(*self.keys)
+        return F.pmod(place, F.lit(buckets)).cast("int")
+
+    def _folders(self, state: dict, buckets: Sequence[int] | None) -> list[str]:
+        chosen = range(state["buckets"]) if buckets is None else buckets
+        return [f"{self.path}/v{state['folders'][str(b)]:08d}/{BUCKET}={b}" for b in chosen if str(b) in state["folders"]]
+
+    def read(self, buckets: Sequence[int] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of a state (the newest by default), or only those of some buckets."""
+        state = self.state(version)
+        if not state:
+            raise FileNotFoundError(f"no complete state under {self.path}")
+        schema, folders = T.StructType.fromJson(state["schema"]), self._folders(state, buckets)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def touched(self, changes: DataFrame) -> list[int]:
+        """The buckets that hold the keys of ``changes``."""
+        keyed = changes.dropna(subset=self.keys).select(*self.keys)
+        bucket = self._bucket(keyed, self.state().get("buckets", self.buckets))
+        return sorted(r[0] for r in keyed.select(bucket).distinct().collect())
+
+    def changed_since(self, version: int) -> list[int]:
+        """The buckets written after state ``version``."""
+        before, now = self.state(version)["folders"], self.state()["folders"]
+        return sorted(int(b) for b in {*before, *now} if before.get(b) != now.get(b))
+
+    def write(self, df: DataFrame, buckets: Sequence[int] | None = None, note: dict | None = None) -> int:
+        """Make ``df`` the rows of ``buckets`` (of the whole table by default); returns the new state's number."""
+        before = self.state()
+        count = before.get("buckets", self.buckets)
+        used = [int(name[1:]) for name, is_dir in fs.list_dir(self.spark, self.path) if is_dir and name[1:].isdigit()]
+        version = max([*used, self.latest() or 0]) + 1
+        folder = f"{self.path}/v{version:08d}"
+        (df.withColumn(BUCKET, self._bucket(df, count)).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.keys)
+         .write.partitionBy(BUCKET).parquet(folder))
+        written = [name.split("=")[1] for name, is_dir in fs.list_dir(self.spark, folder) if is_dir and name.startswith(f"{BUCKET}=")]
+        kept = {} if buckets is None else {b: v for b, v in before.get("folders", {}).items() if int(b) not in buckets}
+        state = {"buckets": count, "schema": json.loads(df.schema.json()), "folders": kept | dict.fromkeys(written, version), "note": note or {}}
+        fs.write_text(self.spark, f"{self.path}/_states/{version:08d}.json", json.dumps(state, default=str))
+        log.info("%s: state %d complete, %d buckets written", self.path, version, len(written))
+        self.publish()
+        return version
 
-    def replace_ranges(self, df: DataFrame, ranges: Sequence[KeyRange], meta: dict | None = None) -> int:
-        """New version whose ``ranges`` hold exactly the rows of ``df``; others unchanged.
+    def create_if_absent(self, schema: T.StructType) -> bool:
+        """Create an empty table with ``schema`` unless one exists; returns whether it was created.
 
-        ``df`` must hold only keys of those ranges (the merge of their stored
-        rows with the batch).
+        An existing table's name is moved to its newest state, in case a writer stopped before doing so.
         """
-        return self._write(df, ranges, meta)
-
-    def create_if_absent(self, schema: T.StructType) -> bool:
-        """Create an empty table with ``schema`` unless one exists; returns whether it was created."""
         if self.exists():
+            self.publish()
             return False
-        self._write(self.spark.createDataFrame([], schema), None, {"created": True})
+        self.write(self.spark.createDataFrame([], schema), note={"created": True})
         return True
 
-
-def _within(bounds: list[int], ranges: Sequence[KeyRange] | None) -> list[int]:
-    """The lower bounds that lie in one of the sorted ranges; all of them for None."""
-    if ranges is None:
-        return bounds
-    starts = [a for a, _ in ranges]
-    return [b for b in bounds if (i := bisect_right(starts, b)) and b < ranges[i - 1][1]]
+    def publish(self) -> None:
+        """Let the table's catalog name, if it has one, show the newest state. Queries that already run keep theirs."""
+        if not self.name:
+            return
+        state = self.state()
+        fields = T.StructType.fromJson(state["schema"]).fields
+        if state["folders"]:
+            by_version: dict[int, list[str]] = {}
+            for bucket, version in state["folders"].items():
+                by_version.setdefault(version, []).append(bucket)
+            places = ",".join(f"v{v:08d}/{BUCKET}={{{','.join(b)}}}" for v, b in by_version.items())
+            rows = "SELECT {} FROM parquet.`{}`".format(", ".join(f"`{f.name}`" for f in fields), f"{self.path}/{{{places}}}")
+        else:
+            rows = "SELECT {} WHERE false".format(", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields))
+        snapshots.create_database(self.spark, self.name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {snapshots.table_ref(self.name)} AS {rows}")

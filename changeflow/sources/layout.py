@@ -35,6 +35,22 @@ def clustered_write(df: DataFrame, path: str, keys: list[str], rows_per_file: in
        .write.mode("errorifexists").parquet(path))
 
 
+def write_two_ways(df: DataFrame, path: str, first: str, second: str, rows_per_file: int = TARGET_ROWS_PER_FILE,
+                   min_side: int = 8) -> None:
+    """Write ``df`` so that lookups by ``first`` and lookups by ``second`` both skip most files.
+
+    The table is cut into stripes at quantiles of the number ``first``, and
+    each stripe into as many files by ``second``. Of n * n files, a lookup by
+    ``first`` opens the n of one stripe; one by ``second`` opens one or two in
+    each stripe. Rows of a frequent value of ``second`` spread over several files.
+    """
+    side = max(min_side, math.ceil(math.sqrt(file_budget(df.count(), rows_per_file))))
+    cuts = df.approxQuantile(first, [i / side for i in range(1, side)], 0.1 / side)
+    stripe = sum(((F.col(first) >= cut).cast("int") for cut in cuts), F.lit(0))
+    order = [F.coalesce(stripe, F.lit(0)), F.col(second).asc_nulls_first(), F.col(first)]
+    df.repartitionByRange(side * side, *order).sortWithinPartitions(second, first).write.mode("errorifexists").parquet(path)
+
+
 def sized_write(df: DataFrame, path: str, rows_per_file: int = TARGET_ROWS_PER_FILE,
                 max_rows_per_file: int = 2 * TARGET_ROWS_PER_FILE, rows: int | None = None) -> None:
     """Write ``df`` as a few evenly sized files: about ``rows_per_file`` rows each.

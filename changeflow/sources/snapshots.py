@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.session import checkpoint_root
 from changeflow.sources import fs
 
 log = logging.getLogger("changeflow.snapshots")
@@ -114,24 +115,35 @@ def require_non_null(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*out)
 
 
+def create_database(spark: SparkSession, name: str) -> str:
+    """Create the database of table ``name`` unless it exists; returns the database's name.
+
+    The catalog accepts one- or two-part names, so a three-part
+    ``layer.schema.table`` name maps to the database ``layer_schema``.
+    """
+    db = "_".join(name.split(".")[:-1]) or "default"
+    if not spark.catalog.databaseExists(db):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{checkpoint_root(spark)}/catalog/{db}.db'")
+    return db
+
+
 def register_external(spark: SparkSession, name: str, location: str, schema: T.StructType,
                       fmt: str = "parquet") -> bool:
     """Register a table over existing files if the name is free; never touches the data.
 
-    Returns whether the table was created. The catalog accepts one- or
-    two-part names, so a three-part ``layer.schema.table`` name maps to the
-    database ``layer_schema``.
+    Columns that a registered table lacks are added to it. Returns whether the
+    table was created.
     """
-    parts = name.split(".")
-    db, tbl = ("_".join(parts[:-1]) or "default"), parts[-1]
-    if not spark.catalog.databaseExists(db):
-        from changeflow.session import checkpoint_root
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{checkpoint_root(spark)}/catalog/{db}.db'")
+    db, tbl = create_database(spark, name), name.split(".")[-1]
     if spark.catalog.tableExists(f"{db}.{tbl}"):
         details = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{tbl}`").where("col_name = 'Location'").collect()
         bare = lambda path: re.sub("^file:/*", "/", path).rstrip("/")
         if details and bare(details[0].data_type) != bare(location):
             raise ValueError(f"{name} is registered at {details[0].data_type}, not at {location}")
+        known = {c.lower() for c in spark.table(f"`{db}`.`{tbl}`").columns}
+        new = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name.lower() not in known)
+        if new:
+            spark.sql(f"ALTER TABLE `{db}`.`{tbl}` ADD COLUMNS ({new})")
         return False
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{db}`.`{tbl}` ({cols}) USING {fmt} "

@@ -8,8 +8,10 @@ named view before any consumer starts, drops rows failing an expectation
 micro-batch into the state so that the latest change per key wins.
 
 The stored state keeps delete markers (a boolean ``_deleted`` column), so a
-late change older than a delete stays ignored; readers go through
-``read_current``, which hides markers and the marker column.
+late change older than a delete stays ignored. It also keeps the columns that
+the flow excludes, under names of their own, as they can decide between
+changes of equal sequence. Readers go through ``read_current``, which hides
+all of these.
 """
 
 from __future__ import annotations
@@ -19,19 +21,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.contract import OPERATION, SILVER_SCHEMA, contract_cast
-from changeflow.operators import fold
+from changeflow.operators import fold, totals
 from changeflow.sources import snapshots
-from changeflow.sources.keyed import BUCKET_ROWS, KeyedTable
+from changeflow.sources.keyed import BUCKETS, KeyedTable
 from changeflow.streaming.bronze import stream_bronze
 
 log = logging.getLogger("changeflow.declarative")
 
 MARKER = "_deleted"
+#: Before the names of columns that only put changes in order.
+HIDDEN = "_order_"
+BY_SITE = ["site_id"]
 
 
 @dataclass
@@ -72,6 +77,17 @@ def apply_expectations(rows: DataFrame, rules: list[tuple[str, str]]) -> DataFra
     return rows.where(cond)
 
 
+def checked(rows: DataFrame, rules: list[tuple[str, str]]) -> tuple[DataFrame, Observation]:
+    """Rows passing every rule, and an observation that counts them on the way.
+
+    Once the result has been written, ``observation.get`` has all ``rows`` and,
+    under ``dropped_<i>``, those that failed the i-th rule. No second pass is made.
+    """
+    seen = Observation("expectations")
+    counts = [F.count_if(~rule_holds(sql)).alias(f"dropped_{i}") for i, (_, sql) in enumerate(rules)]
+    return apply_expectations(rows.observe(seen, F.count(F.lit(1)).alias("rows"), *counts), rules), seen
+
+
 def expectation_counts(rows: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """(rule_name, passed, failed) for each rule, from one aggregation pass."""
     if not rules:
@@ -92,34 +108,38 @@ def register_change_view(spark: SparkSession, source: str, view_name: str) -> Da
 
 
 def state_schema(except_columns: list[str]) -> T.StructType:
-    fields = [f for f in SILVER_SCHEMA.fields if f.name not in except_columns]
-    return T.StructType(fields + [T.StructField(MARKER, T.BooleanType())])
+    """Contract columns, then hidden ones: what the flow excludes, and the delete marker."""
+    fields = [T.StructField(f.name, f.dataType) for f in SILVER_SCHEMA]
+    shown = [f for f in fields if f.name not in except_columns]
+    ranking = [f for f in [*fields, T.StructField(OPERATION, T.StringType())] if f not in shown]
+    return T.StructType(shown + [T.StructField(HIDDEN + f.name, f.dataType) for f in ranking] + [T.StructField(MARKER, T.BooleanType())])
+
+
+def as_state(current: DataFrame, except_columns: list[str]) -> DataFrame:
+    """Rows of a plain current-state table as a flow's state; they count as inserts."""
+    schema = state_schema(except_columns)
+    values = {OPERATION: F.lit("I"), MARKER: F.lit(False)}
+    names = {f.name: f.name.removeprefix(HIDDEN) for f in schema}
+    return current.select(*(values.get(name, F.col(name) if name in current.columns else F.lit(None)).cast(schema[stored].dataType).alias(stored) for stored, name in names.items()))
 
 
 def fold_batch(state: DataFrame, batch: DataFrame, flow: Flow) -> DataFrame:
     """State (with markers) after one micro-batch of typed changes.
 
-    Excepted columns are not stored, so a stored row competes as a delete when
-    it is a marker and as an insert otherwise, and has null for the other
-    ones; they only rank changes with equal sequence, run and file, which
-    never span two micro-batches. The delete predicate is tested on the
-    changes themselves; a stored row keeps the marker it has.
+    A stored row competes with everything that its change had, so the result
+    doesn't depend on how changes are split into batches. The delete predicate
+    is tested on the changes themselves; a stored row keeps its marker.
     """
-    live = state.withColumn(OPERATION, F.when(F.col(MARKER), F.lit("D")).otherwise(F.lit("I")))
-    for column in flow.except_columns:
-        if column != OPERATION:
-            live = live.withColumn(column, F.lit(None).cast(batch.schema[column].dataType))
+    live = state.toDF(*(c.removeprefix(HIDDEN) for c in state.columns))
     marked = batch.withColumn(MARKER, fold.is_delete(flow.delete_when))
     winners = fold.sequenced_winners(live, marked.select(*live.columns), flow.keys, flow.sequence_by)
-    return winners.select(*state.columns)
+    return winners.toDF(*state.columns)
 
 
-def read_current(spark: SparkSession, target: str, except_columns: list[str] | None = None,
-                 keys: Sequence[str] = ("slip_seq_id",)) -> DataFrame:
-    """What readers see: present keys only, contract columns only."""
+def read_current(spark: SparkSession, target: str, keys: Sequence[str] = ("slip_seq_id",)) -> DataFrame:
+    """What readers see: present keys only, and only the columns that the flow stores for them."""
     state = KeyedTable(spark, target, keys).read()
-    hidden = {MARKER, *(except_columns or [])}
-    return state.where(~F.col(MARKER)).select(*[c for c in state.columns if c not in hidden])
+    return state.where(~F.col(MARKER)).select(*[c for c in state.columns if c != MARKER and not c.startswith(HIDDEN)])
 
 
 @dataclass
@@ -129,16 +149,16 @@ class FlowRun:
 
 
 def run_flow(spark: SparkSession, flow: Flow, source: str, target: str, checkpoint: str,
-             view_name: str | None = None, totals: str | None = None,
-             bucket_rows: int = BUCKET_ROWS) -> FlowRun:
+             view_name: str | None = None, site_totals: str | None = None,
+             buckets: int = BUCKETS) -> FlowRun:
     """Drain the declared flow once (process what is available, then stop).
 
-    ``totals`` optionally names a table kept with per-site current sales after
+    ``site_totals`` optionally names a table kept with per-site current sales after
     every micro-batch.
     """
     if flow.mode != "sequenced":
         raise ValueError(f"flow {flow.flow_name} is {flow.mode}; use the strict jobs for it")
-    table = KeyedTable(spark, target, flow.keys, bucket_rows)
+    table = KeyedTable(spark, target, flow.keys, buckets)
     table.create_if_absent(state_schema(flow.except_columns))
     view = view_name or f"{flow.flow_name}_changes"
     register_change_view(spark, source, view)
@@ -147,8 +167,9 @@ def run_flow(spark: SparkSession, flow: Flow, source: str, target: str, checkpoi
     def apply(batch: DataFrame, batch_id: int) -> None:
         stored = table.note()
         if stored.get("checkpoint") == checkpoint and stored.get("batch_id", -1) >= batch_id:
-            if totals and totals_batch(spark, totals) < batch_id:  # stopped between the two writes
-                recount_site_totals(table.read().where(~F.col(MARKER)), totals, batch_id)
+            if site_totals and totals_batch(spark, site_totals) < batch_id:  # stopped between the two writes
+                recount = totals.count_slips(table.read().where(~F.col(MARKER)), BY_SITE)
+                snapshots.write(recount.coalesce(1), site_totals, {"batch_id": batch_id})
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -163,10 +184,10 @@ def run_flow(spark: SparkSession, flow: Flow, source: str, target: str, checkpoi
             touched = table.touched(kept)
             old_state = table.read(touched)
             new_state = fold_batch(old_state, kept, flow)
-            table.replace_ranges(new_state, touched, {"checkpoint": checkpoint, "batch_id": batch_id})
-            if totals:
+            table.write(new_state, touched, {"checkpoint": checkpoint, "batch_id": batch_id})
+            if site_totals:
                 after = table.read(touched)
-                update_site_totals(spark, totals, old_state.where(~F.col(MARKER)),
+                update_site_totals(spark, site_totals, old_state.where(~F.col(MARKER)),
                                    after.where(~F.col(MARKER)), batch_id)
             run.batches.append(batch_id)
         finally:
@@ -181,62 +202,20 @@ def run_flow(spark: SparkSession, flow: Flow, source: str, target: str, checkpoi
     return run
 
 
-TOTALS_SCHEMA = T.StructType([T.StructField("site_id", T.IntegerType()), T.StructField("slips", T.LongType()),
-                              T.StructField("amount_sum", T.DecimalType(28, 2)),
-                              T.StructField("amount_n", T.LongType())])
-
+def update_site_totals(spark: SparkSession, path: str, before: DataFrame, after: DataFrame, batch_id: int) -> None:
+    """Apply what one micro-batch changed to the (small, one row per site) totals table.
 
-def site_totals(current: DataFrame) -> DataFrame:
-    return (current.groupBy("site_id")
-            .agg(F.count(F.lit(1)).alias("slips"), F.sum("amount_rp").cast("decimal(28,2)").alias("amount_rp")))
-
-
-def site_deltas(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per site: change in present slips, amount sum and non-null amount count."""
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.groupBy("site_id").agg((F.count(F.lit(1)) * sign).alias("d_slips"),
-                                           (F.sum("amount_rp") * sign).alias("d_amount"),
-                                           (F.count("amount_rp") * sign).alias("d_n"))
-    return (signed(after, 1).unionByName(signed(before, -1))
-            .groupBy("site_id").agg(F.sum("d_slips").alias("d_slips"),
-                                    F.coalesce(F.sum("d_amount"), F.lit(0)).alias("d_amount"),
-                                    F.sum("d_n").alias("d_n")))
-
-
-def update_site_totals(spark: SparkSession, totals: str, before: DataFrame, after: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch's per-site deltas to the (small, one row per site) totals table.
-
-    Only the rows of buckets the batch touched are aggregated, so the work
-    follows the batch; the totals table itself has one row per site.
+    Only the rows of buckets the batch touched are counted, so the work follows the batch.
     """
-    previous = (snapshots.read(spark, totals) if snapshots.exists(spark, totals)
-                else spark.createDataFrame([], TOTALS_SCHEMA))
-    d = site_deltas(before, after).alias("d")
-    p = previous.alias("p")
-    j = p.join(d, F.col("p.site_id").eqNullSafe(F.col("d.site_id")), "full_outer")
-    updated = j.select(
-        F.coalesce(F.col("p.site_id"), F.col("d.site_id")).alias("site_id"),
-        (F.coalesce(F.col("p.slips"), F.lit(0)) + F.coalesce(F.col("d.d_slips"), F.lit(0))).cast("bigint").alias("slips"),
-        (F.coalesce(F.col("p.amount_sum"), F.lit(0)) + F.coalesce(F.col("d.d_amount"), F.lit(0)))
-        .cast("decimal(28,2)").alias("amount_sum"),
-        (F.coalesce(F.col("p.amount_n"), F.lit(0)) + F.coalesce(F.col("d.d_n"), F.lit(0))).cast("bigint").alias("amount_n"))
-    snapshots.write(updated.where(F.col("slips") > 0).coalesce(1), totals, {"batch_id": batch_id})
-
-
-def totals_batch(spark: SparkSession, totals: str) -> int:
-    """The last micro-batch whose changes the totals include; -1 before the first."""
-    return snapshots.note(spark, totals).get("batch_id", -1) if snapshots.exists(spark, totals) else -1
+    previous = snapshots.read(spark, path) if snapshots.exists(spark, path) else totals.count_slips(before.limit(0), BY_SITE)
+    snapshots.write(totals.follow(previous, before, after, BY_SITE).coalesce(1), path, {"batch_id": batch_id})
 
 
-def recount_site_totals(current: DataFrame, totals: str, batch_id: int) -> None:
-    """Replace the totals by a count over the whole current state."""
-    counted = current.groupBy("site_id").agg(
-        F.count(F.lit(1)).alias("slips"), F.coalesce(F.sum("amount_rp"), F.lit(0)).cast("decimal(28,2)").alias("amount_sum"),
-        F.count("amount_rp").alias("amount_n"))
-    snapshots.write(counted.coalesce(1), totals, {"batch_id": batch_id})
+def totals_batch(spark: SparkSession, path: str) -> int:
+    """The last micro-batch whose changes the totals include; -1 before the first."""
+    return snapshots.note(spark, path).get("batch_id", -1) if snapshots.exists(spark, path) else -1
 
 
-def read_site_totals(spark: SparkSession, totals: str) -> DataFrame:
+def read_site_totals(spark: SparkSession, path: str) -> DataFrame:
     """Per-site current sales: present slips and amount sum (null when no amount is known)."""
-    t = snapshots.read(spark, totals)
-    return t.select("site_id", "slips", F.when(F.col("amount_n") > 0, F.col("amount_sum")).alias("amount_rp"))
+    return totals.shown(snapshots.read(spark, path), BY_SITE)

@@ -28,7 +28,7 @@ from changeflow.functions.contract import KEY, SILVER_SCHEMA
 from changeflow.operators import fold
 from changeflow.plans.reports import log_operation_counts, operation_counts_of
 from changeflow.sources import fs, snapshots
-from changeflow.sources.keyed import BUCKET_ROWS, KeyedTable
+from changeflow.sources.keyed import BUCKETS, KeyedTable
 from changeflow.streaming.bronze import stream_bronze
 
 log = logging.getLogger("changeflow.silver_stream")
@@ -43,17 +43,19 @@ class StreamRun:
 
 def run_strict_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                       quarantine: str | None = None, keys: tuple[str, ...] = (KEY,),
-                      log_counts: bool = True, bucket_rows: int = BUCKET_ROWS,
+                      log_counts: bool = True, buckets: int = BUCKETS, name: str | None = None,
                       after_write: Callable[[int], None] | None = None) -> StreamRun:
     """Drain the bronze stream at ``source`` into the strict current state at ``target``.
 
+    ``source`` is the path of the log or the name of its table; under ``name``
+    readers find the newest complete state;
     ``quarantine`` receives rows with a null key, which are never stored (by
     default a folder beside the checkpoint);
     ``after_write`` is called with the batch id after the table write and
     before Spark commits the batch (a hook for failure testing).
     """
     quarantine = quarantine or f"{checkpoint.rstrip('/')}-null-keys"
-    table = KeyedTable(spark, target, keys, bucket_rows)
+    table = KeyedTable(spark, target, keys, buckets, name)
     table.create_if_absent(SILVER_SCHEMA)
     run = StreamRun()
 
@@ -76,7 +78,7 @@ def run_strict_stream(spark: SparkSession, source: str, target: str, checkpoint:
             touched = table.touched(winners)
             merged = fold.fold_run_winners(table.read(touched), winners, keys)
             merged = snapshots.require_non_null(merged, list(keys))
-            table.replace_ranges(merged, touched, {"checkpoint": checkpoint, "batch_id": batch_id})
+            table.write(merged, touched, {"checkpoint": checkpoint, "batch_id": batch_id})
             run.batches_merged.append(batch_id)
             if after_write:
                 after_write(batch_id)

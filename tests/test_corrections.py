@@ -27,7 +27,7 @@ def test_repairs_merge_once_and_keep_the_progress_note(spark, small, workspace):
     current = pd.read_parquet(f"{small}/slip_current.parquet")
     repairs = spark.read.parquet(f"{small}/change_repairs.parquet").drop("repair_id")
     table = KeyedTable(spark, f"{workspace}/t", [KEY])
-    table.write_full(spark.read.parquet(f"{small}/slip_current.parquet"), {"batch_id": 7})
+    table.write(spark.read.parquet(f"{small}/slip_current.parquet"), note={"batch_id": 7})
     plain = pd.read_parquet(f"{small}/change_repairs.parquet").drop(columns="repair_id")
     usable = plain[plain.SLIP_SEQ_ID.notna() & plain.CREATION_DATE.notna()]
     for attempt in (1, 2):

@@ -85,7 +85,7 @@ def test_declared_sequence_and_delete_rule_hold_over_batches(spark, workspace):
 
 
 def test_site_totals_catch_up_after_a_stop(spark, workspace, monkeypatch):
-    run = lambda: declarative.run_flow(spark, flow(), f"{workspace}/bronze", f"{workspace}/target", f"{workspace}/checkpoint", view_name="own_changes", totals=f"{workspace}/totals")
+    run = lambda: declarative.run_flow(spark, flow(), f"{workspace}/bronze", f"{workspace}/target", f"{workspace}/checkpoint", view_name="own_changes", site_totals=f"{workspace}/totals")
     changes(spark, [(k, 1, 1, k % 3, 1.0, "I", 10) for k in range(30)]).write.parquet(f"{workspace}/bronze/1")
 
     def stop(*args):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import brute
 from changeflow.functions.contract import KEY
+from changeflow.operators import totals
 from changeflow.plans import cursor, jobs
 from changeflow.sources import landing, layout, snapshots
 from changeflow.sources.keyed import KeyedTable
@@ -34,7 +35,7 @@ def test_stream_replay_after_failure_and_rerun(spark, small, workspace):
     log = spark.read.parquet(f"{small}/slip_changes.parquet")
     cut = F.col("_INGESTION_TIME") < F.lit(dt.datetime(2026, 3, 10, tzinfo=UTC))
     log.where(cut).write.parquet(f"{workspace}/bronze/a")
-    KeyedTable(spark, f"{workspace}/t", [KEY]).write_full(spark.read.parquet(f"{small}/slip_current.parquet"))
+    KeyedTable(spark, f"{workspace}/t", [KEY]).write(spark.read.parquet(f"{small}/slip_current.parquet"))
     silver.run_strict_stream(spark, f"{workspace}/bronze", f"{workspace}/t", f"{workspace}/ck")
     log.where(~cut).write.parquet(f"{workspace}/bronze/b")
 
@@ -54,7 +55,7 @@ def test_stream_replay_after_failure_and_rerun(spark, small, workspace):
 
 def test_cursor_job_recovers_between_writes(spark, small, workspace):
     source = f"{small}/slip_changes.parquet"
-    KeyedTable(spark, f"{workspace}/t", [KEY]).write_full(spark.read.parquet(f"{small}/slip_current.parquet"))
+    KeyedTable(spark, f"{workspace}/t", [KEY]).write(spark.read.parquet(f"{small}/slip_current.parquet"))
     snapshots.write(spark.read.parquet(f"{small}/cdc_cursors.parquet"), f"{workspace}/c")
     name = "silver.retail.slip_current"
 
@@ -156,22 +157,24 @@ def test_null_key_write_fails_and_keeps_previous_version(spark, small, workspace
     assert snapshots.latest_version(spark, f"{workspace}/t") == 1
 
 
-def test_merge_rewrites_only_touched_ranges(spark, small, workspace):
-    cur = spark.read.parquet(f"{small}/slip_current.parquet")
-    rows = cur.count()
-    table = KeyedTable(spark, f"{workspace}/k", [KEY], bucket_rows=rows // 8)
-    table.write_full(cur)
-    before = table.manifest()
-    assert 8 <= len(before["bounds"]) <= 24
-    one_key = cur.orderBy(KEY).limit(1)
-    touched = table.touched(one_key)
+@pytest.mark.parametrize("keys", [["id"], ["id", "name"]])
+def test_merge_rewrites_only_touched_buckets(spark, workspace, keys):
+    def rows(a, b):
+        return spark.range(a, b).select("id", F.format_string("n%d", "id").alias("name"))
+    table = KeyedTable(spark, f"{workspace}/k", keys, buckets=8)
+    first = table.write(rows(-20_000, 60_000))
+    one = rows(500, 501)
+    touched = table.touched(one)
     assert len(touched) == 1
-    table.replace_ranges(table.read(touched).join(one_key.select(KEY), KEY, "left_anti"), touched)
-    after = table.manifest()
-    assert after["rewritten"] == [touched[0][0]]
-    assert [b for b in before["parts"] if after["parts"].get(b) != before["parts"][b]] == [str(touched[0][0])]
-    assert table.read().count() == rows - 1
-    assert table.read().exceptAll(cur).count() == 0
+    second = table.write(table.read(touched).join(one, keys, "left_anti"), touched, {"batch": 1})
+    assert table.changed_since(first) == touched and table.changed_since(second) == []
+    assert table.note() == {"batch": 1}
+    assert table.read().count() == 79_999 and table.read().exceptAll(rows(-20_000, 60_000)).count() == 0
+    assert table.read(version=first).count() == 80_000
+    sizes = [table.read([b]).count() for b in range(8)]
+    assert max(sizes) < 16_000
+    # new ids lie side by side, and their merge leaves most buckets alone
+    assert len(table.touched(rows(60_000, 60_100))) <= (2 if keys == ["id"] else 8)
 
 
 def test_site_totals_kept_incrementally_equal_a_full_recount(spark, small, workspace):
@@ -181,18 +184,18 @@ def test_site_totals_kept_incrementally_equal_a_full_recount(spark, small, works
     cut = F.col("_INGESTION_TIME") < F.lit(dt.datetime(2026, 3, 12, tzinfo=UTC))
     log.where(cut).write.parquet(f"{workspace}/bronze/a")
     declarative.run_flow(spark, flow, f"{workspace}/bronze", f"{workspace}/s", f"{workspace}/ck",
-                         totals=f"{workspace}/totals")
+                         site_totals=f"{workspace}/totals")
     log.where(~cut).write.parquet(f"{workspace}/bronze/b")
     declarative.run_flow(spark, flow, f"{workspace}/bronze", f"{workspace}/s", f"{workspace}/ck",
-                         totals=f"{workspace}/totals")
+                         site_totals=f"{workspace}/totals")
     kept = declarative.read_site_totals(spark, f"{workspace}/totals")
-    recount = declarative.site_totals(declarative.read_current(spark, f"{workspace}/s", flow.except_columns))
+    recount = totals.shown(totals.count_slips(declarative.read_current(spark, f"{workspace}/s"), ["site_id"]), ["site_id"])
     assert kept.exceptAll(recount).count() == 0 and recount.exceptAll(kept).count() == 0
 
 
 def test_command_line_runs_the_cursor_job(spark, small, workspace):
     from changeflow import cli
-    KeyedTable(spark, f"{workspace}/t", [KEY]).write_full(spark.read.parquet(f"{small}/slip_current.parquet"))
+    KeyedTable(spark, f"{workspace}/t", [KEY]).write(spark.read.parquet(f"{small}/slip_current.parquet"))
     snapshots.write(spark.read.parquet(f"{small}/cdc_cursors.parquet"), f"{workspace}/c")
     assert cli.main(["silver-batch", "--source", f"{small}/slip_changes.parquet", "--target", f"{workspace}/t",
                      "--control", f"{workspace}/c", "--target-name", "silver.retail.slip_current"]) == 0
@@ -216,22 +219,3 @@ def test_ingest_splits_one_large_extract_across_tasks(spark, workspace):
     rows = bronze_io.read_bronze(spark, f"{workspace}/bronze")
     got = sorted((r.SLIP_SEQ_ID, r.OPERATION_TYPE, r.AMOUNT_RP) for r in rows.collect())
     assert got == [(i, "U", i + 0.5) for i in range(1, 3001)]
-
-
-@pytest.mark.parametrize("keys", [["id"], ["id", "name"]])
-def test_ranges_split_as_a_table_grows(spark, workspace, keys):
-    """A table that starts tiny has no large range later, wherever its new keys lie."""
-    def batch(a, b):
-        return spark.range(a, b).select("id", F.format_string("n%d", "id").alias("name"))
-    table = KeyedTable(spark, f"{workspace}/g", keys, bucket_rows=2_000)
-    table.write_full(batch(0, 100))
-    strays = batch(2**62, 2**62 + 30)
-    for new in (batch(100, 60_000), strays, batch(-20_000, 0)):
-        touched = table.touched(new)
-        table.replace_ranges(table.read(touched).unionByName(new), touched, {"batch": 1})
-    assert table.note() == {"batch": 1}
-    assert table.read().exceptAll(batch(-20_000, 60_000).union(strays)).count() == 0
-    assert table.read().count() == 80_030
-    sizes = [table.read([(b, b + 1)]).count() for b in table.manifest()["bounds"]]
-    assert max(sizes) <= 2_000 and len(sizes) < 160
-    assert len(table.touched(batch(500, 510))) <= (2 if keys == ["id"] else 10)
