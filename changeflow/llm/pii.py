@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -71,7 +72,7 @@ def identifiers(text: str) -> list[Span]:
             free = match.end()
         at = text.find("@", max(at + 1, free))
     for m in ADDRESS(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             found.append((m.start(), m.end(), "ip"))
     for m in NUMBER(text):
         if 12 <= m.end() - m.start() <= 37 and 12 <= len(digits := re.sub("[ -]", "", m[0])) <= 19 and luhn(digits):
@@ -170,9 +171,11 @@ def find_pii(text: str) -> tuple[list[Span], list[Span]]:
     """
     order = lambda s: (s[0], KINDS.index(s[2]), s[1])
     plain = sorted(identifiers(text), key=order)
+    starts, reach = [p[0] for p in plain], list(accumulate((p[1] for p in plain), max))
     more = []
     for span in sorted(disguised(text), key=order):
-        over = [p for p in plain if p[0] < span[1] and span[0] < p[1]]
+        # of the plain spans that start before this one ends, those that reach into it
+        over = [p for p in plain[bisect_right(reach, span[0]) : bisect_left(starts, span[1])] if span[0] < p[1]]
         beyond = text[span[0] : over[0][0]] + text[max(p[1] for p in over) : span[1]] if over else ""
         if not over or len(beyond.split()) > 1:
             more.append(span)

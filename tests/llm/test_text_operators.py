@@ -100,6 +100,23 @@ def test_disguised_parts_beside_plain_identifiers_are_found():
     assert [text[a:b] for a, b, _ in more] == ["jane dot doe@example.com"]
 
 
+def test_long_runs_of_zeros_and_many_identifiers():
+    zeros = "0" * 5000
+    assert pii.find_pii(f"{zeros}1.2.{zeros}.4")[0] == [(0, 10006, "ip")]
+    # made-up addresses, plain and disguised in turn, some of them overlapping numbers
+    parts = [f"a{i}@b.org 10.0.0.{i % 300} c{i} at d dot org 4111 1111 1111 1111" for i in range(60)]
+    text = " ".join(parts)
+    plain, more = pii.find_pii(text)
+    order = lambda s: (s[0], pii.KINDS.index(s[2]), s[1])
+    expected = []
+    for span in sorted(pii.disguised(text), key=order):
+        over = [p for p in plain if p[0] < span[1] and span[0] < p[1]]
+        beyond = text[span[0] : over[0][0]] + text[max(p[1] for p in over) : span[1]] if over else ""
+        if not over or len(beyond.split()) > 1:
+            expected.append(span)
+    assert more == expected and len(more) >= 60
+
+
 def test_masking_keeps_columns_and_nulls(spark):
     docs = spark.createDataFrame([(1, "a b@c.de f", 3), (2, None, 4), (3, "", 5)], "k int, text string, pii int")  # made-up address
     assert [tuple(r) for r in pii.mask_pii(docs).orderBy("k").collect()] == [(1, "a <EMAIL> f", 3), (2, None, 4), (3, "", 5)]
