@@ -28,9 +28,20 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def plain_path(path: Column) -> Column:
+    """A path without `.` and `..` steps; an empty one is that of the host's first page."""
+    steps = F.split(path, "/")
+    back = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))
+    walk = lambda done, step: F.when(step == "..", back(done)).when(step.isin("", "."), done).otherwise(F.array_append(done, step))
+    walked = F.aggregate(steps, F.array().cast("array<string>"), walk)
+    folder = (F.size(walked) > 0) & F.element_at(steps, -1).isin("", ".", "..")
+    stepped = F.concat(F.lit("/"), F.array_join(walked, "/"), F.when(folder, "/").otherwise(""))
+    return F.when(path.rlike(r"(^|/)\.{1,2}(/|$)"), stepped).when(path == "", "/").otherwise(path)
+
+
 def address_of(url: Column) -> Column:
     """Host, path and query: what two links to the same page have in common."""
-    return F.concat(host_of(url), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1))
+    return F.concat(host_of(url), plain_path(path_of(url)), F.regexp_extract(url, r"(?s)^.*?://[^?#]*([^#]*)", 1))
 
 
 def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
