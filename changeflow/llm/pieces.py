@@ -11,20 +11,26 @@ proportion to its length. The result equals that of merging by score.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 from itertools import accumulate
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from changeflow.llm.rows import append_columns, texts_of
 
 SPACE = "▁"
-#: Chunks whose ids a task remembers.
-REMEMBERED = 400_000
+#: Chunks whose ids are remembered. Once half as many are new, those not met since are forgotten.
+REMEMBERED = 200_000
+#: Pairs of adjacent pieces that are remembered for as long as a Python worker runs.
+PAIRS = 300_000
+#: Texts that are decoded together.
+TOGETHER = 500
 #: The score of two pieces that don't merge.
 NEVER = float("-inf")
 
@@ -52,12 +58,17 @@ class PieceEncoder:
         self.finder.make_automaton()
         #: The longest shorter piece that a piece begins with; -1 if there is none.
         self.shorter = [next((self.ids[p[:n]] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), -1) if p in self.ids else -1 for p in self.texts]
+        self.lengths = [*map(len, self.texts), 1]  # the last one is that of a character without a piece
         self.widest = max(map(len, self.ids))
         crossing = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         apart = "" if any("\n" in piece for piece in self.ids) else "\n"
         self.chunks = re.compile(r"(?s).+" if crossing else f"{SPACE}*[^{SPACE}{apart}]+|{SPACE}+|\n+").findall
-        self.fits = lru_cache(maxsize=1 << 19)(self._fits)
+        self.pairs: dict[int, bool] = {}
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging: best score first, then leftmost."""
@@ -73,43 +84,45 @@ class PieceEncoder:
                 joined[at] = score(parts[at] + parts[at + 1], NEVER)
         return parts
 
-    def _fits(self, left: int, right: int) -> bool:
-        """Whether two adjacent pieces stay as they are when merged anew; left is -1 at a border."""
+    def fits(self, left: int, right: int, pair: int) -> bool:
+        """Whether two adjacent pieces stay as they are when merged anew; left is -1 at a border. `pair` is their number."""
         own = [self.texts[right]] if left < 0 else [self.texts[left], self.texts[right]]
-        return self.merged("".join(own)) == own
+        if len(self.pairs) >= PAIRS:
+            self.pairs.clear()
+        self.pairs[pair] = fits = self.merged("".join(own)) == own
+        return fits
 
     def encode_chunk(self, chunk: str) -> list[int]:
-        size, fits, shorter, texts, longest = len(chunk), self.fits, self.shorter, self.texts, self.finder.iter_long
-        widest = self.widest
-        failed = bytearray(size // 8 + 1)
-        starts: list[int] = []
+        size, pairs, shorter, lengths, longest, widest = len(chunk), self.pairs, self.shorter, self.lengths, self.finder.iter_long, self.widest
+        failed = None  # the bit field of positions from which nothing fits
         taken: list[int] = []  # -1: a character that the vocabulary lacks, which belongs to no piece
-        at, before, piece = 0, -1, None
+        at, before = 0, -1
         while at < size:
-            if piece is None:
-                last, piece = next(longest(chunk[at : at + widest]), (0, -1))
-                if last + 1 != len(texts[piece]):
-                    piece = -1
-                if piece < 0:
-                    starts.append(at)
-                    taken.append(-1)
-                    at, before, piece = at + 1, -1, None
-                    continue
-            while piece >= 0:
-                stop = at + len(texts[piece])
-                if not failed[stop >> 3] >> (stop & 7) & 1 and fits(before, piece):
+            last, piece = next(longest(chunk[at : at + widest]), (0, -1))
+            if piece < 0 or last + 1 != lengths[piece]:
+                taken.append(-1)
+                at, before = at + 1, -1
+                continue
+            while True:
+                while piece >= 0:
+                    stop = at + lengths[piece]
+                    pair = before << 32 | piece
+                    if (pairs[pair] if pair in pairs else self.fits(before, piece, pair)) and not (failed and failed[stop >> 3] >> (stop & 7) & 1):
+                        break
+                    piece = shorter[piece]
+                if piece >= 0:
+                    taken.append(piece)
+                    at, before = stop, piece
                     break
-                piece = shorter[piece]
-            if piece >= 0:
-                starts.append(at)
-                taken.append(piece)
-                at, before, piece = stop, piece, None
-            else:  # nothing fits here: take the piece before back and try a shorter one in its place
+                # nothing fits here: take the piece before back and try a shorter one in its place
+                failed = failed or bytearray(size // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
-                at, piece = starts.pop(), shorter[taken.pop()]
-                before = taken[-1] if taken else -1
+                piece = taken.pop()
+                at -= lengths[piece]
+                piece, before = shorter[piece], taken[-1] if taken else -1
         if -1 not in taken:
             return taken
+        starts = accumulate((lengths[piece] for piece in taken), initial=0)
         return [i for start, piece in zip(starts, taken) for i in ([piece] if piece >= 0 else [self.byte_ids[b] for b in chunk[start].encode()])]
 
     def packed(self, text: str) -> bytes:
@@ -120,15 +133,24 @@ class PieceEncoder:
         for chunk in self.chunks((SPACE + text).replace(" ", SPACE)):
             ids = known.get(chunk)
             if ids is None:
-                ids = np.array(self.encode_chunk(chunk), np.int32).tobytes()
+                ids = self.older.get(chunk)
+                if ids is None:
+                    ids = array("i", self.encode_chunk(chunk)).tobytes()
                 if len(chunk) < 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
+                    if len(known) >= REMEMBERED // 2:
+                        self.older, self.known = known, {}
+                        known = self.known
                     known[chunk] = ids
             parts.append(ids)
         return b"".join(parts)
 
 
+@lru_cache(maxsize=1)
+def encoder_of(model_file: str) -> PieceEncoder:
+    """The encoder of a Python worker, which keeps its tables for the worker's next tasks."""
+    return PieceEncoder(model_file)
+
+
 class PieceDecoder:
     """Turns ids back into text as the library's `decode` does."""
 
@@ -146,6 +168,11 @@ class PieceDecoder:
             else:
                 self.surfaces.append(piece.replace(SPACE, " ").encode())
 
+        #: Pieces that stand for text of their own, so that a text is their surfaces in a row.
+        self.plain = np.array([not (self.model.is_byte(i) or self.model.is_unknown(i)) for i in range(len(self.surfaces))])
+        self.spaced = np.array([surface.startswith(b" ") for surface in self.surfaces])
+        self.table = pa.array(self.surfaces + [surface[1:] for surface in self.surfaces], pa.large_binary())
+
     def decode(self, ids: list[int]) -> str:
         if not ids or not self.surfaces[ids[0]].startswith(b" "):
             return self.model.decode(ids)
@@ -154,6 +181,31 @@ class PieceDecoder:
         except UnicodeDecodeError:
             return self.model.decode(ids)
 
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        """The texts of many lists of ids, gathered at once; those with bytes or unknown characters are decoded one by one."""
+        ids = np.array(lists.flatten(), np.int64)
+        stops = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+        filled = np.flatnonzero(np.diff(stops))
+        first = stops[filled]
+        alone = np.zeros(len(lists), bool)
+        alone[filled[~self.spaced[ids[first]]]] = True
+        alone[np.searchsorted(stops, np.flatnonzero(~self.plain[ids]), "right") - 1] = True
+        index = ids.copy()
+        index[first] += len(self.surfaces)  # the space before a text is not part of it
+        gathered = self.table.take(pa.array(index))
+        places = np.frombuffer(gathered.buffers()[1], np.int64)[: len(index) + 1] if len(index) else np.zeros(1, np.int64)
+        texts = pa.LargeStringArray.from_buffers(len(lists), pa.py_buffer(places[stops].tobytes()), gathered.buffers()[2] or pa.py_buffer(b""))
+        if alone.any():
+            own = [self.decode(ids[stops[i] : stops[i + 1]].tolist()) for i in np.flatnonzero(alone).tolist()]
+            texts = pc.replace_with_mask(texts, pa.array(alone), pa.array(own, pa.large_string()))
+        return texts.cast(pa.string())
+
+
+@lru_cache(maxsize=1)
+def decoder_of(model_file: str) -> PieceDecoder:
+    """The decoder of a Python worker."""
+    return PieceDecoder(model_file)
+
 
 def encode_pieces(df: DataFrame, model_file: str, text: str = "text", ids: str = "ids", add_end: bool = True) -> DataFrame:
     """Append the SentencePiece ids of every whole text as `ids array<int>`.
@@ -164,7 +216,8 @@ def encode_pieces(df: DataFrame, model_file: str, text: str = "text", ids: str =
     """
 
     def start():
-        encoder = PieceEncoder(model_file)
+        encoder = encoder_of(model_file)
+        encoder.forget()
         end = np.array([encoder.end_id] if add_end else [], np.int32).tobytes()
 
         def work(column: pa.Array) -> list[pa.Array]:
@@ -181,7 +234,9 @@ def decode_pieces(df: DataFrame, model_file: str, ids: str = "ids", text: str =
     """Append the text of every list of ids; null and empty lists give an empty text."""
 
     def start():
-        decoder = PieceDecoder(model_file)
-        return lambda column: [pa.array([decoder.decode(x.as_py() or []) for x in column], pa.string())]
+        decoder = decoder_of(model_file)
+        # a few rows at a time, as the steps of gathering take several times the memory of their texts
+        parts = lambda column: [decoder.decode_all(column[i : i + TOGETHER]) for i in range(0, len(column), TOGETHER)]
+        return lambda column: [pa.concat_arrays(parts(column) or [pa.array([], pa.string())])]
 
     return append_columns(df, ids, f"`{text}` string", start)
