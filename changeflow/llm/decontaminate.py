@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,25 +33,42 @@ REMEMBERED = 300_000
 #: The filter of benchmark windows has two to this power bits, whatever the size of the benchmark.
 FILTER_BITS = 22
 FACTOR = 0x9E3779B97F4A7C15
+#: So many copied words in a row are evidence by themselves, however small a part of the item they are.
+LONG_COPY = 13
 #: Matches whose offsets differ by no more than this from the next belong to one passage.
 NEAR = 3
 MARKS = ".,;:!?\"'()[]{}<>|*#&$"
 
 
-def _forms():
-    """A function from words to their literal hash, whether they are common words, whether a sentence ends here, and their kind, in one number."""
-    known: dict[str, int] = {}
+class _Forms(dict):
+    """For each word its literal hash, whether it is a common word, whether a sentence ends here, and its kind, in one number."""
 
-    def form(word: str) -> int:
-        if len(known) >= REMEMBERED:
-            known.clear()
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if word.isalpha() and word.islower():  # most words, which need no closer look
+            self[word] = value = xxhash.xxh64_intdigest(word.casefold()) >> 4 << 4 | (word in COMMON_WORDS) << 3 | (UNIT if word in UNITS else LITERAL)
+            return value
         bare = word.strip(MARKS)
         kind = NUMERIC if NUMBER(bare) else UNIT if bare.lower() in UNITS and bare else NAME if len(bare) > 1 and bare.istitle() else LITERAL
         ends = word.rstrip("\"')]").endswith((".", "!", "?", ":"))
-        known[word] = value = xxhash.xxh64_intdigest(bare.casefold()) >> 4 << 4 | (bare.lower() in COMMON_WORDS) << 3 | ends << 2 | kind
+        self[word] = value = xxhash.xxh64_intdigest(bare.casefold()) >> 4 << 4 | (bare.lower() in COMMON_WORDS) << 3 | ends << 2 | kind
         return value
 
-    return lambda words: np.array([known[w] if w in known else form(w) for w in words], np.uint64)
+    def of(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def _read(texts: pa.Array, known: _Forms) -> tuple[pa.Array, np.ndarray, list[int]]:
+    """The words of all texts in a row, their forms, and where each text begins. Only different words are looked up."""
+    trimmed = pc.utf8_trim_whitespace(texts.fill_null(""))
+    lists = pc.utf8_split_whitespace(trimmed)
+    words = lists.flatten()
+    filled = pc.binary_length(words).to_numpy() > 0  # an empty text gives one empty word
+    sizes = np.where(pc.binary_length(trimmed).to_numpy() > 0, lists.value_lengths().to_numpy(), 0)
+    words = words.filter(pa.array(filled)).dictionary_encode()
+    forms = known.of(words.dictionary.to_pylist())[words.indices.to_numpy()]
+    return words, forms, np.cumsum([0, *sizes]).tolist()
 
 
 class _Powers:
@@ -99,15 +117,15 @@ def windows_of(texts: DataFrame, words: int, slots: int, only: np.ndarray | None
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forms_of, powers = _forms(), _Powers()
+        known, powers = _Forms(), _Powers()
         for batch in batches:
             rows: list[tuple] = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = (text or "").split()
-                if not own:
+            all_words, all_forms, starts_at = _read(batch.column(1), known)
+            for key, low, high in zip(batch.column(0).to_pylist(), starts_at, starts_at[1:]):
+                if low == high:
                     continue
-                forms = forms_of(own)
-                up, down = powers.to(len(own))
+                forms = all_forms[low:high]
+                up, down = powers.to(len(forms))
                 for reading in READINGS:
                     token, kind, first = _tokens(forms, reading)
                     size = len(token)
@@ -127,8 +145,8 @@ def windows_of(texts: DataFrame, words: int, slots: int, only: np.ndarray | None
                             chosen = np.flatnonzero(only[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).tolist()
                         for i in chosen:
                             a, b = int(starts[i]), int(stops[i])
-                            limits = [*first[a:b].tolist(), int(first[b]) if b < size else len(own)]
-                            values = [" ".join(w.strip(MARKS) for w in own[limits[j] : limits[j + 1]]).lower() for j in np.flatnonzero(kind[a:b]).tolist()]
+                            limits = [*first[a:b].tolist(), int(first[b]) if b < size else len(forms)]
+                            values = [" ".join(w.strip(MARKS) for w in all_words[low + limits[j] : low + limits[j + 1]].to_pylist()).lower() for j in np.flatnonzero(kind[a:b]).tolist()]
                             rows.append((key, reading, int(found[i].view(np.int64)), a, len(starts), values, whole))
             columns = list(zip(*rows)) or [()] * 7
             types = (batch.column(0).type, pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.string()), pa.int32())
@@ -149,40 +167,46 @@ def _filter(windows: DataFrame) -> np.ndarray:
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 8, slots: int = 3, least_share: float = 0.5, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """One row for each document and benchmark item it holds: `key`, `item`, windows, share, reworded.
+    """One row for each document and benchmark item it holds: `key`, `item`, windows, share, reworded, words.
 
     Windows have `words` words, and more where over `slots` of them are slots,
     until enough are not; a shorter item is one window. A passage
-    that runs along an item at one offset, or at offsets near each other, counts if a window of it is copied
-    as it stands, or if its slots are replaced consistently and it covers at
-    least `least_share` of the item's windows. `reworded` marks consistent replacements, `windows` and `share`
-    are those of the longest such passage. Null texts and null keys match
+    that runs along an item at one offset, or at offsets near each other, counts if it covers at least
+    `least_share` of the item's windows and has a window copied as it stands or consistently replaced slots.
+    With `LONG_COPY` copied words in a row a smaller share will do. `reworded` marks consistent replacements;
+    `windows`, `share` and `words` are those of the longest such passage. An item of one or two
+    words is found wherever these stand, so `words` tells how much a match means. Null texts and null keys match
     nothing; repeated keys count as one document.
     """
     items = windows_of(benchmark.select(F.col(f"`{item}`"), F.col(f"`{item_text}`")).where(F.col(f"`{item}`").isNotNull()), words, slots).distinct()
     lengths = {(r.reading, r.whole) for r in items.where("whole > 0").select("reading", "whole").distinct().collect()}
     source = docs.select(F.col(f"`{key}`"), F.col(f"`{text}`")).where(F.col(f"`{key}`").isNotNull())
     found = windows_of(source, words, slots, _filter(items), lengths).select("key", "hash", "position", "slots")
-    of_item = items.select(F.col("key").alias("item"), "reading", "hash", F.col("position").alias("at"), "total", F.col("slots").alias("old"))
+    of_item = items.select(F.col("key").alias("item"), "reading", "hash", F.col("position").alias("at"), "total", "whole", F.col("slots").alias("old"))
     shared = found.join(of_item, "hash").withColumn("offset", F.col("position") - F.col("at"))
     swaps: Column = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("old", "slots"))))
     copied = F.count_if(F.col("slots") == F.col("old"))
-    runs = shared.groupBy("key", "item", "reading", "offset").agg(F.collect_set("at").alias("places"), F.first("total").alias("total"), swaps.alias("swaps"), copied.alias("copied"))
+    runs = shared.groupBy("key", "item", "reading", "offset").agg(F.collect_set("at").alias("places"), F.first("total").alias("total"), F.first("whole").alias("whole"), swaps.alias("swaps"), copied.alias("copied"))
     along = Window.partitionBy("key", "item", "reading").orderBy("offset")
     runs = runs.withColumn("apart", (F.col("offset") - F.lag("offset").over(along) > NEAR).cast("int")).withColumn("passage", F.coalesce(F.sum("apart").over(along), F.lit(0)))
     joined = F.struct(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.array_distinct(F.flatten(F.collect_list("swaps"))).alias("swaps"), F.sum("copied").alias("copied"))
     each = F.collect_list(F.struct("places", "swaps", "copied"))
-    passages = runs.groupBy("key", "item", "reading", "passage").agg(F.first("total").alias("total"), F.concat(each, F.array(joined)).alias("runs"))
-    passages = passages.select("key", "item", "total", F.explode("runs").alias("run")).select("key", "item", "total", "run.*").withColumn("windows", F.size("places").cast("long"))
+    passages = runs.groupBy("key", "item", "reading", "passage").agg(F.first("total").alias("total"), F.first("whole").alias("whole"), F.concat(each, F.array(joined)).alias("runs"))
+    passages = passages.select("key", "item", "total", "whole", F.explode("runs").alias("run")).select("key", "item", "total", "whole", "run.*").withColumn("windows", F.size("places").cast("long"))
     consistent = F.size(F.array_distinct("swaps.old")) == F.size("swaps")
     reworded = consistent & F.exists("swaps", lambda s: s["old"] != s["slots"])
-    passages = passages.select("key", "item", "windows", "copied", (F.col("windows") / F.col("total")).alias("share"), reworded.alias("reworded"))
-    kept = passages.where((F.col("copied") > 0) | F.col("reworded") & (F.col("share") >= least_share))
-    best = kept.groupBy("key", "item").agg(F.max(F.struct("windows", "share", ~F.col("reworded"))).alias("best"))
-    return best.select(F.col("key").alias(key), F.col("item").alias(item), "best.windows", "best.share", (~F.col("best.col3")).alias("reworded"))
+    span = F.when(F.col("whole") > 0, F.col("whole")).otherwise(F.col("windows") + words - 1)
+    passages = passages.select("key", "item", "windows", "copied", (F.col("windows") / F.col("total")).alias("share"), reworded.alias("reworded"), span.cast("long").alias("words"))
+    covered = (F.col("share") >= least_share) & ((F.col("copied") > 0) | F.col("reworded"))
+    kept = passages.where(covered | (F.col("copied") + words - 1 >= LONG_COPY))
+    best = kept.groupBy("key", "item").agg(F.max(F.struct("windows", "share", ~F.col("reworded"), "words")).alias("best"))
+    return best.select(F.col("key").alias(key), F.col("item").alias(item), "best.windows", "best.share", (~F.col("best.col3")).alias("reworded"), "best.words")
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents that hold no benchmark item; rows with a null key are kept."""
-    hit = contaminated(docs, benchmark, key=key, **options).select(F.col(f"`{key}`").alias("__hit")).distinct()
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", least_words: int = 5, **options) -> DataFrame:
+    """The documents that hold no benchmark item; rows with a null key are kept.
+
+    Matches of fewer than `least_words` words prove nothing and are no reason to leave a document out.
+    """
+    hit = contaminated(docs, benchmark, key=key, **options).where(F.col("words") >= least_words).select(F.col(f"`{key}`").alias("__hit")).distinct()
     return docs.join(hit, F.col(f"`{key}`") == F.col("__hit"), "left_anti")

@@ -108,3 +108,24 @@ def test_host_decides_for_pages_with_little_text(spark):
     assert all(found[i] == ("de" if i % 2 else "en") for i in range(40))
     assert found[100] == "de"
     assert len(found) == 42
+
+
+def test_short_items_and_stock_phrases_do_not_cost_documents(spark):
+    stock = "on the other side of the river and"
+    long = f"The miller keeps his grain {stock} " + " ".join(f"carries{i} sacks{i} over{i}" for i in range(12))
+    items = [(1, "Paris"), (2, "5 apples"), (3, long)]
+    docs = [(1, "She lived in Paris for years."), (2, "He ate 12 apples."), (3, f"They camped {stock} slept."), (4, f"So it goes. {long}"), (5, " ".join(long.split()[:14]))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.words for r in decontaminate.contaminated(frame, benchmark).collect()}
+    assert found == {(1, 1): 1, (2, 2): 2, (4, 3): len(long.split()), (5, 3): 14}
+    assert sorted(r.doc_id for r in decontaminate.without_contaminated(frame, benchmark).collect()) == [1, 2, 3]
+
+
+def test_equal_addresses_are_one_page(spark):
+    links = [("http://r.org", "/"), ("http://r.org/a/b/../c/./d", "/a/c/d"), ("http://r.org/../x/..", "/"), ("http://r.org/a/b/..", "/a/"), ("http://r.org/a//b?q=1#f", "/a//b?q=1")]
+    frame = spark.createDataFrame(links, "url string, expected string")
+    assert all(r.found == "r.org" + r.expected for r in frame.withColumn("found", url_filter.address_of(frame.url)).collect())
+    pages = [(1, "http://bad.net", '<link rel=canonical href="http://r.org">'), (2, "http://r.org/", ""), (3, "http://s.org/a/b", '<link rel=canonical href="../../../t">'), (4, "http://s.org/t", '<link rel=canonical href="http://bad.net/">')]
+    verdicts = url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), {"net/": "block"})
+    assert {r.verdict for r in verdicts.collect()} == {"block"}
