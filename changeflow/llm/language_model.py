@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import isqrt
 from zlib import crc32
 
@@ -36,6 +37,10 @@ WIDTH = 16
 OFFSETS = (-2, -1, 1, 2)
 #: Places that are computed together.
 BATCH = 4096
+#: Words whose numbers are averaged together.
+PIECE = 64
+#: Multiplications of a matrix product; the linear algebra library starts threads for larger ones.
+STRIP = 1 << 18
 REMEMBERED = 300_000
 
 
@@ -60,22 +65,29 @@ class Vocabulary:
         """Tasks get everything but the table of all words."""
         return self.__dict__ | {"counts": None}
 
-    def reader(self):
-        known = dict(self.ids)
+    def reader(self) -> Callable[[str], tuple[list[str], np.ndarray]]:
+        """A function that gives the words of a text and their ids."""
+        known = KnownIds(self.ids)
+        kind = np.min_scalar_type(len(self.classes))
 
-        def read(text: str) -> np.ndarray:
+        def read(text: str) -> tuple[list[str], np.ndarray]:
             words = WORDS(text.lower())
-            if len(known) > REMEMBERED:
+            if len(known) > REMEMBERED + len(self.ids):
                 known.clear()
                 known.update(self.ids)
-            for word in words:
-                if word not in known:
-                    known[word] = rare_id(word)
-            return np.array([known[w] for w in words], np.int64)
+            return words, np.fromiter(map(known.__getitem__, words), kind, len(words))
 
         return read
 
 
+class KnownIds(dict):
+    """Ids of words; those of rare words are added when they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = found = rare_id(word)
+        return found
+
+
 def rare_id(word: str) -> int:
     return 1 + crc32(word[-3:].encode("utf-8", "replace")) % RARE
 
@@ -101,7 +113,7 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def learn_vocabulary(docs: DataFrame, text: str = "text") -> Vocabulary:
-    """Counts of all words, ids for the most frequent ones, and classes of about equal frequency.
+    """Counts of all words, ids for the most frequent ones, and classes of words of similar frequency.
 
     The number of ids grows with the square root of the corpus, as the number of
     different words does; all other words are also counted with their ending.
@@ -118,79 +130,102 @@ def learn_vocabulary(docs: DataFrame, text: str = "text") -> Vocabulary:
         n[ids[row.word]] += row.n
         n[rare_id(row.word)] -= row.n
     order = np.argsort(-n, kind="stable")
-    before = np.cumsum(n[order]) - n[order]
-    classes = np.empty(len(n), np.int64)
-    classes[order] = np.minimum(CLASSES - 1, before / n.sum() * CLASSES).astype(np.int64)
+    weight = np.sqrt(n[order])  # between classes of equal size and of equal frequency, which both cost more a word
+    before = np.cumsum(weight) - weight
+    number = max(CLASSES, isqrt(len(n)) * 2 // 3)
+    classes = np.empty(len(n), np.int16)  # short numbers are sorted several times as fast
+    classes[order] = np.minimum(number - 1, before / weight.sum() * number)
     spread = np.where(np.arange(len(n)) <= RARE, -np.log(n), 0)
-    within = np.log(n / np.bincount(classes, n, CLASSES)[classes])
-    return Vocabulary(ids, classes, within, order, np.searchsorted(classes[order], np.arange(CLASSES + 1)), spread, counts)
+    within = np.log(n / np.bincount(classes, n, number)[classes])
+    return Vocabulary(ids, classes, within, order, np.searchsorted(classes[order], np.arange(number + 1)), spread, counts)
 
 
 def exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Logits less each row's largest (in place), their exponentials, and the sum of those in each row."""
-    logits -= logits.max(axis=1, keepdims=True)
+    """Logits less each column's largest (in place), their exponentials, and the sum of those in each column."""
+    logits -= logits.max(axis=0)
     raised = np.exp(logits)
-    return logits, raised, raised.sum(axis=1)
+    return logits, raised, raised.sum(axis=0)
 
 
 class Network:
     """Word vectors for each offset, summed, squashed, and turned into probabilities of classes and of the words within each.
 
-    The words of a class start out with their frequencies. Their weights are
-    kept class by class, in the order of the vocabulary's `members`.
+    `vectors` has a row for each offset and id, `class_out` one for each class
+    and `word_out` one for each id, in the order of the vocabulary's `members`.
+    The last column of the latter two is a bias, which starts as the word's
+    frequency in its class.
     """
 
-    def __init__(self, vocabulary: Vocabulary, parts: list[np.ndarray] | None = None):
+    def __init__(self, vocabulary: Vocabulary):
         rng = np.random.default_rng(11)
-        shapes = ((len(OFFSETS), len(vocabulary.classes), WIDTH), (WIDTH, CLASSES), (CLASSES,))
-        start = [rng.normal(0, 0.1, s) if len(s) > 1 else np.zeros(s) for s in shapes]
-        start += [np.zeros((len(vocabulary.classes), WIDTH)), vocabulary.within[vocabulary.members]]
-        self.parts = parts or [p.astype(np.float32) for p in start]
+        ids, classes = len(vocabulary.classes), len(vocabulary.first) - 1
+        self.vectors = rng.normal(0, 0.1, (len(OFFSETS), ids, WIDTH)).astype(np.float32)
+        self.class_out = np.c_[rng.normal(0, 0.1, (classes, WIDTH)), np.zeros(classes)].astype(np.float32)
+        self.word_out = np.c_[np.zeros((ids, WIDTH)), vocabulary.within[vocabulary.members]].astype(np.float32)
         self.classes, self.first = vocabulary.classes, vocabulary.first
         self.place = np.argsort(vocabulary.members)
 
+    def rows_of(self, ids: np.ndarray) -> np.ndarray:
+        """All numbers of each of the words, side by side."""
+        return np.concatenate([*self.vectors[:, ids], self.word_out[self.place[ids]]], axis=1)
+
+    def set_rows(self, ids: np.ndarray, rows: np.ndarray) -> None:
+        *vectors, out = np.split(rows, WIDTH * np.arange(1, len(OFFSETS) + 1), axis=1)
+        self.vectors[:, ids] = vectors
+        self.word_out[self.place[ids]] = out
+
     def hidden(self, around: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.parts[0][i][around[i]] for i in range(len(OFFSETS))))
+        """One row for each place, with a one at its end for the bias."""
+        out = np.ones((around.shape[1], WIDTH + 1), np.float32)
+        np.tanh(sum(v.take(ids, axis=0) for v, ids in zip(self.vectors, around)), out=out[:, :WIDTH])
+        return out
 
-    def choices(self, hidden: np.ndarray, words: np.ndarray) -> Iterator[tuple[slice | np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """The choice of each word's class, then of the word in each class of several words.
+    def choices(self, words: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The choice of each word's class, then of the word in each class of several words; `words` are sorted by class.
 
-        For each choice: its rows, what was chosen in each, its weights and bias
-        (views that learning changes), and the logits.
+        For each choice: its rows, what was chosen in each, and the weights (a
+        view that learning changes). Rows come in strips so short that their
+        products are computed in the task's own thread.
         """
-        _, out, bias, word_out, word_bias = self.parts
-        classes = self.classes[words]
-        yield slice(None), classes, out.T, bias, hidden @ out + bias
-        order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        classes = self.classes.take(words)
+        place = self.place.take(words)
+        ends = np.searchsorted(classes, np.arange(len(self.first)))
+        spans = [(0, len(words), classes, self.class_out)]
         for c in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.first) > 1)):
-            rows, span = order[ends[c] : ends[c + 1]], slice(self.first[c], self.first[c + 1])
-            yield rows, self.place[words[rows]] - span.start, word_out[span], word_bias[span], hidden[rows] @ word_out[span].T + word_bias[span]
+            spans.append((ends[c], ends[c + 1], place - self.first[c], self.word_out[self.first[c] : self.first[c + 1]]))
+        for begin, end, chosen, weights in spans:
+            strip = max(1, STRIP // weights.size)
+            for a in range(begin, end, strip):
+                rows = slice(a, min(end, a + strip))
+                yield rows, chosen[rows], weights
 
     def score(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The log-probability of each word between its neighbours."""
-        chance = np.zeros(len(words))
-        for rows, chosen, _, _, logits in self.choices(self.hidden(around), words):
-            logits, _, total = exponentials(logits)
-            chance[rows] += logits[np.arange(len(chosen)), chosen] - np.log(total)
+        order = np.argsort(self.classes.take(words), kind="stable")
+        hidden, chance = self.hidden(around[:, order]), np.zeros(len(words))
+        for rows, chosen, weights in self.choices(words[order]):
+            logits, _, total = exponentials(weights @ hidden[rows].T)
+            chance[order[rows]] += logits[chosen, np.arange(len(chosen))] - np.log(total)
         return chance
 
     def learn(self, around: np.ndarray, words: np.ndarray, rate: float) -> None:
-        vectors, hidden = self.parts[0], self.hidden(around)
+        order = np.argsort(self.classes.take(words), kind="stable")
+        around = around[:, order]
+        hidden = self.hidden(around)
         back = np.zeros_like(hidden)
-        for rows, chosen, weights, bias, logits in self.choices(hidden, words):
-            _, wrong, total = exponentials(logits)
-            wrong /= total[:, None]
-            wrong[np.arange(len(chosen)), chosen] -= 1
-            back[rows] += wrong @ weights
-            weights -= rate / len(chosen) * (wrong.T @ hidden[rows])
-            bias -= rate / len(chosen) * wrong.sum(axis=0)
-        back *= 1 - hidden * hidden
-        for i, ids in enumerate(around):
+        for rows, chosen, weights in self.choices(words[order]):
+            _, wrong, total = exponentials(weights @ hidden[rows].T)
+            wrong /= total
+            wrong[chosen, np.arange(len(chosen))] -= 1
+            back[rows] += wrong.T @ weights
+            weights -= rate / len(chosen) * (wrong @ hidden[rows])
+        back = (back * (1 - hidden * hidden))[:, :WIDTH]
+        for vectors, ids in zip(self.vectors, around):
             order = np.argsort(ids, kind="stable")
-            first = np.flatnonzero(np.r_[True, np.diff(ids[order]) > 0])
+            ids = ids[order]
+            first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
             count = np.diff(np.r_[first, len(ids)])[:, None]
-            vectors[i][ids[order][first]] -= rate * np.add.reduceat(back[order], first) / (count + 20)
+            vectors[ids[first]] -= rate * np.add.reduceat(back.take(order, axis=0), first) / (count + 20)
 
 
 def neighbours(ids: np.ndarray) -> np.ndarray:
@@ -201,10 +236,15 @@ def neighbours(ids: np.ndarray) -> np.ndarray:
 
 
 def train_network(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rate: float = 0.3) -> Network:
-    """One pass over all texts in every partition, then the average of all copies weighted by words."""
+    """One pass over all texts in every partition, then the average of all copies.
+
+    A task hands on the numbers of only those words that it saw. Each word's
+    numbers are averaged over these tasks, weighted by how often they saw it.
+    """
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, network, seen = vocabulary.reader(), Network(vocabulary), 0
+        read, network = vocabulary.reader(), Network(vocabulary)
+        seen = np.zeros(len(vocabulary.classes), np.int64)
         waiting, places = [], 0
 
         def learn() -> None:
@@ -212,40 +252,53 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", r
             words = np.concatenate(waiting)
             for a in range(0, len(words), BATCH):
                 network.learn(around[:, a : a + BATCH], words[a : a + BATCH], rate)
+            seen[:] += np.bincount(words, minlength=len(seen))
 
         for batch in batches:
             for value in texts_of(batch.column(0)):
-                waiting.append(read(value))
+                waiting.append(read(value)[1])
                 places += len(waiting[-1])
                 if places >= 16 * BATCH:
                     learn()
-                    seen, waiting, places = seen + places, [], 0
+                    waiting, places = [], 0
         if places:
             learn()
-            seen += places
-        if seen:
-            flat = np.concatenate([p.ravel() for p in network.parts]).astype(np.float64) * seen
-            for i, piece in enumerate(np.array_split(flat, 64)):
-                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([seen]), pa.array([piece.tolist()], pa.list_(pa.float64()))], names=["piece", "seen", "sums"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, list] = {}
+        if seen.any():
+            yield from packed(-1, np.zeros(1, np.int64), seen.sum(keepdims=True), network.class_out.reshape(1, -1))
+            ids = np.flatnonzero(seen)
+            rows = network.rows_of(ids)
+            for begin, end in pairwise([*np.flatnonzero(np.diff(ids // PIECE, prepend=-1)), len(ids)]):
+                yield from packed(int(ids[begin]) // PIECE, ids[begin:end], seen[ids[begin:end]], rows[begin:end])
+
+    def packed(piece: int, ids: np.ndarray, seen: np.ndarray, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        columns = [[piece], [ids.astype("<i8").tobytes()], [seen.astype("<i8").tobytes()], [rows.astype("<f4").tobytes()]]
+        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=["piece", "ids", "seen", "rows"])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for i, seen, own in zip(*(batch.column(k) for k in range(3))):
-                total = sums.setdefault(i.as_py(), [0, 0.0])
-                total[0] += seen.as_py()
-                total[1] = total[1] + own.values.to_numpy()
-        for i, (seen, total) in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([seen]), pa.array([total.tolist()], pa.list_(pa.float64()))], names=["piece", "seen", "sums"])
-
-    schema = "piece bigint, seen bigint, sums array<double>"
+            for piece, *columns in zip(*(batch.column(k).to_pylist() for k in range(4))):
+                ids, seen, rows = (np.frombuffer(c, kind) for c, kind in zip(columns, ("<i8", "<i8", "<f4")))
+                rows = rows.reshape(len(ids), -1)
+                if piece not in sums:
+                    sums[piece] = np.zeros(PIECE, np.int64), np.zeros((PIECE if piece >= 0 else 1, rows.shape[1]))
+                total, weighted = sums[piece]
+                total[ids % PIECE] += seen
+                weighted[ids % PIECE] += rows * seen[:, None]
+        for piece, (total, weighted) in sums.items():
+            found = np.flatnonzero(total)
+            yield from packed(piece, max(piece, 0) * PIECE + found, total[found], weighted[found] / total[found, None])
+
+    schema = "piece bigint, ids binary, seen binary, rows binary"
     copies = docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(train, schema)
-    pieces = sorted(copies.repartition("piece").mapInArrow(add, schema).collect(), key=lambda r: r.piece)  # one network in 64 pieces
     network = Network(vocabulary)
-    if pieces:
-        flat = np.concatenate([np.array(r.sums) / r.seen for r in pieces]).astype(np.float32)
-        ends = np.cumsum([p.size for p in network.parts])
-        network = Network(vocabulary, [part.reshape(p.shape) for part, p in zip(np.split(flat, ends[:-1]), network.parts)])
+    for row in copies.repartition("piece").mapInArrow(average, schema).collect():  # one network
+        rows = np.frombuffer(row.rows, "<f4")
+        if row.piece < 0:
+            network.class_out = rows.reshape(network.class_out.shape).copy()
+        else:
+            ids = np.frombuffer(row.ids, "<i8")
+            network.set_rows(ids, rows.reshape(len(ids), -1))
     return network
 
 
@@ -260,11 +313,14 @@ def add_pseudo_likelihood(df: DataFrame, vocabulary: Vocabulary, network: Networ
         read = vocabulary.reader()
 
         def work(column: pa.Array) -> list[pa.Array]:
-            values = texts_of(column)
-            texts = [read(t) for t in values]
+            texts, rare = [], []
+            for value in texts_of(column):
+                words, ids = read(value)
+                texts.append(ids)
+                rare.append([words[i] for i in np.flatnonzero(ids <= RARE).tolist()])
             sizes = np.array([len(t) for t in texts], np.int64)
             sums, at = np.zeros(len(texts)), 0
-            while at < len(texts):  # whole texts together, up to some 64 batches of places
+            while at < len(texts):  # whole texts together, up to some 8 batches of places
                 stop = at + 1
                 while stop < len(texts) and sizes[at:stop].sum() < 8 * BATCH:
                     stop += 1
@@ -272,11 +328,11 @@ def add_pseudo_likelihood(df: DataFrame, vocabulary: Vocabulary, network: Networ
                 if len(ids):
                     around = np.concatenate([neighbours(t) for t in texts[at:stop]], axis=1)
                     chance = vocabulary.spread[ids]
-                    for a in range(0, len(ids), BATCH):
-                        chance[a : a + BATCH] += network.score(around[:, a : a + BATCH], ids[a : a + BATCH])
+                    for a in range(0, len(ids), 4 * BATCH):
+                        b = a + 4 * BATCH
+                        chance[a:b] += network.score(around[:, a:b], ids[a:b])
                     sums[at:stop] = np.bincount(np.repeat(np.arange(stop - at), sizes[at:stop]), chance, stop - at)
                 at = stop
-            rare = [[w for w in WORDS(t.lower()) if w not in vocabulary.ids] for t in values]
             return [pa.array(sizes), pa.array(sums), pa.nulls(len(sums), pa.float64()), pa.array(rare, pa.list_(pa.string()))]
 
         return work
