@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.durable import durable
+from changeflow.llm.hot_keys import join_groups
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,21 +18,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour, first the larger ones, then the smaller ones, which shortens all
     paths to stars in a number of passes that grows with the logarithm of the
     path length. No task holds all neighbours of a node: minima are aggregated
-    before the shuffle and joined back to the edges.
+    before the shuffle, and those of nodes with many edges are sent to the edges.
     """
     a, b = (F.col(f"`{c}`") for c in edges.columns)
     links = durable(edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
-    state = None
+    state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
     while True:
         both = links.union(links.select("low", "high")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-        larger = links.select(F.col("low").alias("node"), "high").join(least, "node").select("high", F.col("least").alias("low"))
-        ties = larger.union(least.where("least < node").select("node", "least")).distinct()
-        smallest = ties.groupBy("high").agg(F.min("low").alias("least"))
-        smaller = ties.join(smallest, "high").where("low > least").select("low", "least")
-        links = durable(smaller.union(smallest).distinct().toDF("high", "low"))
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if now == state:
+        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"), F.count("*").alias("edges"))
+        larger = join_groups(links.withColumnRenamed("low", "node"), least, "node", "edges", 2 * state[0]).select("high", F.col("least").alias("low"))
+        ties = durable(larger.union(least.where("least < node").select("node", "least")).distinct())
+        smallest = ties.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("edges"))
+        smaller = join_groups(ties, smallest, "high", "edges", ties.count()).where("low > least").select("low", "least")
+        links = durable(smaller.union(smallest.select("high", "least")).distinct().toDF("high", "low"))
+        before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-        state = now
     return links.toDF("node", "component").union(links.select("low", "low").distinct())

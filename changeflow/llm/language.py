@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.durable import durable
+from changeflow.llm.hot_keys import join_groups
 from changeflow.llm.rows import append_columns, texts_of
 from changeflow.llm.url_filter import host_of
 
@@ -108,13 +109,13 @@ def identify_languages(pages: DataFrame, model: LanguageModel, key: str = "page_
     site = F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)
     suffix = F.regexp_extract("host", r"([^.]+)$", 1)
     seen = durable(scored.select("key", "host", site.alias("site"), suffix.alias("suffix"), F.coalesce("declared", F.lit("")).alias("declared"), "chance"))
-    everything = seen.agg(*(F.sum(F.col("chance")[i]) for i in range(size))).first()
+    pages_seen, *everything = seen.agg(F.count("*"), *(F.sum(F.col("chance")[i]) for i in range(size))).first()
     total = [float(x or 0) + 1 for x in everything]
     whole = sum(total)
     joined = seen
     for by in ("host", "site", "suffix", "declared"):
-        sums = seen.groupBy(by).agg(F.array(*(F.sum(F.col("chance")[i]) for i in range(size))).alias(f"{by}_sum"))
-        joined = joined.join(sums, by)
+        sums = seen.groupBy(by).agg(F.array(*(F.sum(F.col("chance")[i]) for i in range(size))).alias(f"{by}_sum"), F.count("*").alias("__pages"))
+        joined = join_groups(joined, sums, by, "__pages", pages_seen)
     rows = lambda name: F.aggregate(name, F.lit(0.0), lambda a, x: a + x)
     fused = []
     for i, n in enumerate(total):

@@ -54,16 +54,28 @@ def add_measures(df: DataFrame, text: str = "text") -> DataFrame:
     return third.select(*kept, F.size("__words").cast("long").alias("n_words"), F.length(F.array_join("__words", "")).cast("long").alias("word_chars"), "n_symbols", "n_lines", "n_dup_lines", covered.cast("long").alias("n_repeat_words"))
 
 
-def ordered_rules(measured: DataFrame, rules: dict[str, str], sample_rows: int = 500) -> list[str]:
-    """Names of the rules by rejections per second, estimated on up to `sample_rows` measured rows."""
+def ordered_rules(measured: DataFrame, rules: dict[str, str], sample_rows: int = 500, repeats: int = 40) -> list[str]:
+    """Names of the rules by rejections per second, estimated on up to `sample_rows` measured rows.
+
+    Each rule is applied `repeats` times to each row in one job. What the same
+    job takes without a rule is not part of the rule's cost.
+    """
     sample = measured.limit(sample_rows).persist()
     try:
-        sample.count()
+        repeated = sample.select("*", F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("__time"))
+
+        def tried(broken: str) -> tuple[int, float]:
+            # the number of the repeat is part of the condition, so that each repeat is computed
+            job = repeated.agg(F.count_if((F.col("__time") > 0) & F.expr(broken)))
+            job.first()  # compiles the job and fills the sample
+            began = time.perf_counter()
+            return job.first()[0], time.perf_counter() - began
+
+        _, start_up = tried("false")
         worth = {}
         for name, broken in rules.items():
-            began = time.perf_counter()
-            rejected = sample.where(F.expr(broken)).count()
-            worth[name] = rejected / (time.perf_counter() - began)
+            rejected, seconds = tried(broken)
+            worth[name] = rejected / max(seconds - start_up, 1e-3)
         return sorted(rules, key=lambda name: (-worth[name], name))
     finally:
         sample.unpersist()
@@ -75,3 +87,12 @@ def first_broken(rules: dict[str, str], order: list[str]) -> Column:
     for name in order:
         chain = chain.when(F.expr(rules[name]), name)
     return chain if isinstance(chain, Column) else F.lit(None).cast("string")
+
+
+def named_reason(rules: dict[str, str], order: list[str]) -> Column:
+    """The first of `rules`, as they are listed, that a text breaks, or null.
+
+    Rules run in the given order until one is broken. Only rejected texts are
+    then looked at in the listed order, so the name doesn't depend on `order`.
+    """
+    return F.when(first_broken(rules, order).isNotNull(), first_broken(rules, list(rules)))

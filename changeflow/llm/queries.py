@@ -71,7 +71,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     texts = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     measured = quality.add_measures(texts)
     rules = quality.RULES
-    judged = measured.withColumn("broken", quality.first_broken(rules, quality.ordered_rules(measured, rules)))
+    judged = measured.withColumn("broken", quality.named_reason(rules, quality.ordered_rules(measured, rules)))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *measures, failed.alias("base_failed"), (~failed & F.col("broken").isNull()).alias("kept"), "broken")

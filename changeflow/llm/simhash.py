@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.components import connected_components
 from changeflow.llm.durable import durable
+from changeflow.llm.hot_keys import join_groups
 from changeflow.llm.rows import append_columns, texts_of
 
 BITS = 64
@@ -198,17 +199,22 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     keys give repeated rows.
     """
     marked = durable(add_fingerprints(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")), "text", shingle_words).select("key", "fingerprint"))
-    prints = marked.groupBy("fingerprint").agg(F.min("key").alias("first"))
+    prints = marked.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
     near = connected_components(fingerprint_links(prints.select("fingerprint"), max_bits))
-    named = prints.join(near, prints.fingerprint == near.node, "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
-    named = durable(named)
-    names = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    of_print = named.join(names, "component").select("fingerprint", "component_id")
-    return marked.join(of_print, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
+    named = durable(prints.join(near, prints.fingerprint == near.node, "left").select("fingerprint", "first", "copies", F.coalesce("component", "fingerprint").alias("component")))
+    names = named.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("prints"))
+    of_print = join_groups(named, names, "component", "prints", named.count()).select("fingerprint", "copies", "component_id")
+    return join_groups(marked, of_print, "fingerprint", "copies", marked.count()).select(F.col("key").alias(key), "fingerprint", "component_id")
 
 
 def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """Keep of each group of near-duplicate documents the one with the smallest `key`; rows with a null key stay."""
-    groups = near_duplicate_groups(docs, key, text, shingle_words, max_bits)
-    copies = groups.where(F.col(f"`{key}`") != F.col("component_id")).select(F.col(f"`{key}`").alias("__copy"))
-    return docs.join(copies, F.col(f"`{key}`") == F.col("__copy"), "left_anti")
+    """Keep of each group of near-duplicate documents the one with the smallest `key`; a null key counts as the greatest.
+
+    Rows with equal keys are documents of their own: one of them stays at most
+    if they are near copies, and each is judged by its own text if not.
+    """
+    rows = durable(docs.withColumn("__row", F.monotonically_increasing_id()))  # stored, so that the numbers stay
+    place = F.struct(F.col(f"`{key}`").isNull(), F.col(f"`{key}`"), F.col("__row").alias("row"))
+    groups = near_duplicate_groups(rows.select(place.alias("place"), F.col(f"`{text}`").alias("text")), "place", "text", shingle_words, max_bits)
+    copies = groups.where("place != component_id").select(F.col("place.row").alias("__row"))
+    return rows.join(copies, "__row", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -1,8 +1,9 @@
 """Operators that compare rows with one another."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from changeflow.llm import components, decontaminate, language, simhash, url_filter
+from changeflow.llm import components, decontaminate, hot_keys, language, simhash, url_filter
 
 
 def test_components_of_chains_stars_and_loops(spark):
@@ -13,6 +14,20 @@ def test_components_of_chains_stars_and_loops(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_of_a_hub_among_many_small_groups(spark):
+    edges = [(5000, i) for i in range(2000, 2900)] + [(10_000 + 2 * i, 10_001 + 2 * i) for i in range(900)]  # both kinds of keys
+    found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {n: 2000 if n <= 5000 else n - n % 2 for edge in edges for n in edge}
+
+
+def test_rows_of_a_frequent_key_are_spread(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 3 > 0, 7, id) as k", "id as v").union(spark.createDataFrame([(None, 1), (-1, 1)], "k long, v long"))
+    groups = rows.where("k >= 0").groupBy("k").agg(F.min("v").alias("least"), F.count("*").alias("size"))
+    joined = hot_keys.join_groups(rows, groups, "k", "size", 20_002)
+    assert joined.columns == ["k", "v", "least"]
+    assert sorted(map(tuple, joined.collect())) == sorted((7, i, 1) if i % 3 else (i, i, i) for i in range(20_000))
+
+
 def test_fingerprint_groups_equal_all_comparisons(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SPLIT_ABOVE", 20)  # so that top nodes are dealt to several tasks
     rng = np.random.default_rng(0)
@@ -40,6 +55,13 @@ def test_near_copies_leave_one_document(spark):
     assert simhash.one_per_group(docs.limit(0)).count() == 0
 
 
+def test_near_copies_with_repeated_and_missing_keys(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(300)) for name in "abc"]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (0, texts[1]), (None, texts[2]), (None, texts[2] + " end"), (None, texts[0])]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.text[0]) for r in kept) == [("0", "b"), ("1", "a"), ("None", "c")]
+
+
 def test_benchmark_items_with_new_slots(spark):
     item = "A train leaves Boston at 60 km per hour and meets Alice after 3 hours near the old bridge by the river"
     changed = item.replace("Boston", "Denver").replace("60", "80").replace("Alice", "Bob").replace("3 hours", "5 hours")

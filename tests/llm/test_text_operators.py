@@ -141,7 +141,11 @@ def test_quality_measures_and_rule_order(spark):
     rules = {"short": "n_words < 3", "never": "false"}
     verdicts = [[r.b is None for r in frame.withColumn("b", quality.first_broken(rules, order)).orderBy("k").collect()] for order in (["short", "never"], ["never", "short"])]
     assert verdicts[0] == verdicts[1] == [measured(t or "")[0] >= 3 for t in texts]
-    assert sorted(quality.ordered_rules(frame, rules)) == ["never", "short"]
+    assert quality.ordered_rules(frame, rules) == ["short", "never"]
+    assert quality.ordered_rules(frame.limit(0), rules) == ["never", "short"]
+    both = {"short": "n_words < 3", "shorter": "n_words < 2"}
+    names = [[r.b for r in frame.withColumn("b", quality.named_reason(both, order)).orderBy("k").collect()] for order in (["short", "shorter"], ["shorter", "short"])]
+    assert names[0] == names[1] and set(names[0]) == {"short", None}
 
 
 byte_level = token_files.Tokenizer.from_file(BYTE_LEVEL)
