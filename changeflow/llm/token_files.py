@@ -21,10 +21,12 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from changeflow.llm.durable import new_folder
 from changeflow.llm.rows import append_columns, texts_of
@@ -42,14 +44,19 @@ SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNITS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+").findall
 #: A space that does not stand right before a word; texts without one can be cut at each space.
 LOOSE_SPACE = re.compile(f" (?:[{SPACES}]|\\Z)").search
-#: What stands between two spaces if it has no white space but single line breaks.
-LINES = re.compile(f"[^{SPACES}]+(?:\n[^{SPACES}]+)*").fullmatch
-#: A word and the punctuation after it, which the split pattern parts.
-PUNCTUATION = tuple(".,;:!?&")
-PUNCTUATED = re.compile("(.*[0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f])([.,;:!?&]+)", re.DOTALL).fullmatch
+#: Lines without other white space than a space at the start; each line break is an id of its own.
+LINES = re.compile(f" ?[^{SPACES}]+(?:\n[^{SPACES}]+)+").fullmatch
+LATIN = " ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+"
+LATIN_WORDS = re.compile(LATIN).findall
+#: A word and what stands after it, which the split pattern parts.
+WORD_FIRST = re.compile(f"({LATIN})([!-@[-`{{-~].*)?", re.DOTALL).fullmatch
+#: Byte-level vocabularies write bytes that are no visible Latin-1 characters as characters from 256 on.
+HIDDEN_BYTES = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+VISIBLE = np.arange(256, dtype="<u4")
+VISIBLE[HIDDEN_BYTES] = np.arange(256, 256 + len(HIDDEN_BYTES))
 REMEMBERED = 400_000
-#: Characters of texts whose new words are encoded together.
-TOGETHER = 1_000_000
+#: Characters of texts whose words are looked up together.
+TOGETHER = 4_000_000
 
 
 class WordEncoder:
@@ -57,51 +64,53 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer, width: str):
         self.tokenizer, self.width = tokenizer, width
-        self.after_space: dict[str, bytes] = {}  # ids of a space and the word
-        self.exact: dict[str, bytes] = {}
-        (self.line_break,) = tokenizer.encode("\n", add_special_tokens=False).ids
-
-    def _learn_exact(self, units: set[str]) -> None:
-        if len(self.exact) > REMEMBERED // 4:
-            self.exact = {u: self.exact[u] for u in units.intersection(self.exact)}
-        new = list(units.difference(self.exact))
-        for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.exact[unit] = np.array(found.ids, self.width).tobytes()
-
-    def _learn_after_space(self, words: set[str]) -> None:
-        if len(self.after_space) > REMEMBERED:  # common words are in use now too
-            self.after_space = {w: self.after_space[w] for w in words.intersection(self.after_space)}
-        known = self.after_space
-        new = words.difference(known)
-        parted = {w: found.groups() for w in new if w.endswith(PUNCTUATION) and (found := PUNCTUATED(w))}
-        stems = new.difference(parted).union(stem for stem, _ in parted.values()).difference(known)
-        plain = list(filter(LINES, stems))
-        others = list(stems.difference(plain))
-        for word, found in zip(others, self.tokenizer.encode_batch_fast([" " + w for w in others], add_special_tokens=False)):
-            known[word] = np.array(found.ids, self.width).tobytes()
-        if plain:  # as lines of one text, which costs less; each single line break is an id of its own
-            (found,) = self.tokenizer.encode_batch_fast([" " + "\n ".join(plain)], add_special_tokens=False)
-            ids = np.array(found.ids, self.width)
-            breaks = np.flatnonzero(ids == self.line_break)[np.cumsum([w.count("\n") + 1 for w in plain[:-1]], dtype=int) - 1]
-            data, size = ids.tobytes(), ids.itemsize
-            places = map(slice, [0, *(size * (breaks + 1)).tolist()], [*(size * breaks).tolist(), len(data)])
-            known.update(zip(plain, map(data.__getitem__, places)))
-        self._learn_exact({tail for _, tail in parted.values()})
-        for word, (stem, tail) in parted.items():
-            known[word] = known[stem] + self.exact[tail]
+        self.merges = Tokenizer(tokenizer.model)  # the same vocabulary for words that are parted already
+        self.merges.pre_tokenizer = Split(chr(VISIBLE[ord("\n")]), "isolated")
+        self.known: dict[str, bytes] = {}
+        self.line_break = self.ids("\n")
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words of Latin letters, with or without a space before them, all at once."""
+        shown = VISIBLE[np.frombuffer("\n".join(words).encode(), np.uint8)].tobytes().decode("utf-32-le")
+        (found,) = self.merges.encode_batch_fast([shown], add_special_tokens=False)
+        ids = np.array(found.ids, self.width)
+        data, breaks = ids.tobytes(), np.flatnonzero(ids == np.frombuffer(self.line_break, self.width))
+        starts, stops = (ids.itemsize * np.r_[0, breaks + 1]).tolist(), (ids.itemsize * np.r_[breaks, len(ids)]).tolist()
+        self.known.update(zip(words, map(data.__getitem__, map(slice, starts, stops))))
+
+    def ids(self, unit: str) -> bytes:
+        """The ids of a part of a text that the split pattern never joins to what stands around it."""
+        found = self.known.get(unit)
+        if found is None:
+            if "\n" in unit and LINES(unit):
+                found = self.line_break.join(map(self.ids, unit.split("\n")))
+            elif (parts := WORD_FIRST(unit)) and parts[2]:
+                found = self.ids(parts[1]) + self.ids(parts[2])
+            else:
+                found = np.array(self.tokenizer.encode(unit, add_special_tokens=False).ids, self.width).tobytes()
+            if len(unit) < 64:
+                self.known[unit] = found
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = []  # for each text, units as they stand and words after a space
-        for text in texts:
-            if LOOSE_SPACE(text):
-                cut.append((UNITS(text), []))
-            else:
-                words = text.split(" ")
-                cut.append((words[:1], words[1:]))
-        self._learn_after_space(set().union(*(words for _, words in cut)))
-        self._learn_exact(set().union(*(units for units, _ in cut)))
-        exact, after_space = self.exact.__getitem__, self.after_space.__getitem__
-        return [b"".join(map(exact, units)) + b"".join(map(after_space, words)) for units, words in cut]
+        """The ids of each text. Only different words are looked up; Arrow finds them and puts their ids in a row."""
+        if any(map(LOOSE_SPACE, texts)):
+            return [b"".join(map(self.ids, UNITS(text))) if LOOSE_SPACE(text) else self.encode([text])[0] for text in texts]
+        cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        stops = np.array(cut.offsets)
+        words = cut.values.dictionary_encode()
+        starts = cut.values.take(pa.array(stops[:-1])).to_pylist()  # these have no space before them
+        units = [*(" " + word for word in words.dictionary.to_pylist()), *starts]
+        if len(self.known) > REMEMBERED:  # common words are in use now too
+            self.known = {unit: self.known[unit] for unit in units if unit in self.known}
+        if new := set(LATIN_WORDS("\n".join(unit for unit in units if unit not in self.known))).difference(self.known):
+            self.learn(list(new))
+        index = np.array(words.indices)
+        index[stops[:-1]] = np.arange(len(units) - len(starts), len(units))
+        row = pa.array(list(map(self.ids, units)), pa.large_binary()).take(pa.array(index))
+        places = np.frombuffer(row.buffers()[1], np.int64)[stops].tolist()
+        data = memoryview(row.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in zip(places, places[1:])]
 
 
 def encode_ids(df: DataFrame, tokenizer_file: str, end_id: int, text: str = "text", width: str = "<u4") -> DataFrame:
