@@ -27,9 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = links.union(links.select("low", "high")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"), F.count("*").alias("edges"))
         larger = join_groups(links.withColumnRenamed("low", "node"), least, "node", "edges", 2 * state[0]).select("high", F.col("least").alias("low"))
-        ties = durable(larger.union(least.where("least < node").select("node", "least")).distinct())
+        ties = larger.union(least.where("least < node").select("node", "least")).distinct()  # at most one for each link and each of its ends
         smallest = ties.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("edges"))
-        smaller = join_groups(ties, smallest, "high", "edges", ties.count()).where("low > least").select("low", "least")
+        smaller = join_groups(ties, smallest, "high", "edges", 3 * state[0]).where("low > least").select("low", "least")
         links = durable(smaller.union(smallest.select("high", "least")).distinct().toDF("high", "low"))
         before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if state == before:
