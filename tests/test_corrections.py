@@ -19,6 +19,18 @@ def test_corrections_and_declared_sales_match_sql(spark, request, which):
         assert_same_rows(query(spark, root).toPandas(), duck_rows(sql, tables))
 
 
+def test_corrections_when_joins_turn_out_small(spark, small):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "3000")  # the tables are above it, the slips of withdrawn files below
+    try:
+        found = corrections.withdrawn_file_corrections(spark, small).toPandas()
+    finally:
+        spark.conf.set(threshold, before)
+    tables = {t: f"{small}/{t}.parquet" for t in ("slip_changes", "slip_current")}
+    assert_same_rows(found, duck_rows(corrections.WITHDRAWN_FILE_CORRECTIONS_SQL, tables))
+
+
 def test_no_file_matches_no_corrections(spark, small):
     assert corrections.withdrawn_file_corrections(spark, small, "/no such folder/").count() == 0
 
