@@ -78,6 +78,14 @@ class KeyedTable:
         schema, folders = T.StructType.fromJson(state["schema"]), self._folders(state, buckets)
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
+    def in_buckets(self, df: DataFrame) -> DataFrame:
+        """``df`` with its bucket as a column, dealt out in the order of buckets and keys.
+
+        Windows by bucket and keys and the write that follows then move no rows again.
+        """
+        count = self.state().get("buckets", self.buckets)
+        return df.withColumn(BUCKET, self._bucket(df, count)).repartitionByRange(BUCKET, *self.keys)
+
     def touched(self, changes: DataFrame) -> list[int]:
         """The buckets that hold the keys of ``changes``."""
         keyed = changes.dropna(subset=self.keys).select(*self.keys)
@@ -90,17 +98,20 @@ class KeyedTable:
         return sorted(int(b) for b in {*before, *now} if before.get(b) != now.get(b))
 
     def write(self, df: DataFrame, buckets: Sequence[int] | None = None, note: dict | None = None) -> int:
-        """Make ``df`` the rows of ``buckets`` (of the whole table by default); returns the new state's number."""
+        """Make ``df`` the rows of ``buckets`` (of the whole table by default); returns the new state's number.
+
+        Rows from ``in_buckets`` are written as they lie; others are dealt out to their buckets first.
+        """
         before = self.state()
         count = before.get("buckets", self.buckets)
         used = [int(name[1:]) for name, is_dir in fs.list_dir(self.spark, self.path) if is_dir and name[1:].isdigit()]
         version = max([*used, self.latest() or 0]) + 1
         folder = f"{self.path}/v{version:08d}"
-        (df.withColumn(BUCKET, self._bucket(df, count)).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.keys)
-         .write.partitionBy(BUCKET).parquet(folder))
+        rows = df if BUCKET in df.columns else df.withColumn(BUCKET, self._bucket(df, count)).hint("rebalance", BUCKET)
+        rows.sortWithinPartitions(BUCKET, *self.keys).write.partitionBy(BUCKET).parquet(folder)
         written = [name.split("=")[1] for name, is_dir in fs.list_dir(self.spark, folder) if is_dir and name.startswith(f"{BUCKET}=")]
         kept = {} if buckets is None else {b: v for b, v in before.get("folders", {}).items() if int(b) not in buckets}
-        state = {"buckets": count, "schema": json.loads(df.schema.json()), "folders": kept | dict.fromkeys(written, version), "note": note or {}}
+        state = {"buckets": count, "schema": json.loads(df.drop(BUCKET).schema.json()), "folders": kept | dict.fromkeys(written, version), "note": note or {}}
         fs.write_text(self.spark, f"{self.path}/_states/{version:08d}.json", json.dumps(state, default=str))
         log.info("%s: state %d complete, %d buckets written", self.path, version, len(written))
         self.publish()

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from changeflow.functions.contract import DELETE, INSERT, KEY, OPERATION, SEQUENCE, SILVER_COLUMNS, SILVER_SCHEMA, change_order, contract_cast
 from changeflow.operators.latest import latest_per_key
 from changeflow.plans.state import CHANGE_ORDER_SQL
-from changeflow.sources.keyed import BUCKETS, KeyedTable
+from changeflow.sources.keyed import BUCKET, BUCKETS, KeyedTable
 from changeflow.streaming.bronze import stream_bronze
 
 log = logging.getLogger("changeflow.history")
@@ -30,31 +30,48 @@ _STORED = "_stored"
 HISTORY_SCHEMA = T.StructType([*SILVER_SCHEMA, T.StructField(OPERATION, T.StringType()), T.StructField(VALID_TO, T.TimestampType())])
 
 
+def _slip(rows: DataFrame) -> list[str]:
+    """The columns that tell slips apart, led by the bucket where rows are dealt out by it."""
+    return [BUCKET, KEY] if BUCKET in rows.columns else [KEY]
+
+
 def with_periods(versions: DataFrame) -> DataFrame:
     """Set ``valid_to`` to the start of the slip's next version; null for the last one.
 
     A slip has one version for each creation date at most, so the rows of the
     busiest slip grow with time and not with its number of changes.
     """
-    following = F.lead(SEQUENCE).over(Window.partitionBy(KEY).orderBy(SEQUENCE))
-    return versions.withColumn(VALID_TO, following).select(*HISTORY_SCHEMA.names)
+    slip = _slip(versions)
+    following = F.lead(SEQUENCE).over(Window.partitionBy(*slip).orderBy(SEQUENCE))
+    return versions.withColumn(VALID_TO, following).select(*HISTORY_SCHEMA.names, *slip[:-1])
 
 
-def take_in(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """``history`` with typed ``changes``; of those with equal slip and creation date the latest in change order counts.
+def counting(changes: DataFrame) -> DataFrame:
+    """Of typed ``changes`` with equal slip and creation date, the latest in change order.
 
     Changes without a slip id or creation date have no place in a history and are left out.
     """
+    return latest_per_key(changes.dropna(subset=[KEY, SEQUENCE]), [KEY, SEQUENCE])
+
+
+def take_in(history: DataFrame, changes: DataFrame, table: KeyedTable | None = None) -> DataFrame:
+    """``history`` with typed ``changes``; of those with equal slip and creation date the latest in change order counts.
+
+    Changes without a slip id or creation date are left out. With ``table``, the rows
+    are dealt out once, as that table stores them.
+    """
     new = changes.dropna(subset=[KEY, SEQUENCE]).select(*SILVER_COLUMNS, OPERATION, F.lit(False).alias(_STORED))
     both = history.select(*SILVER_COLUMNS, OPERATION, F.lit(True).alias(_STORED)).unionByName(new)
     order = [*change_order(both.drop(_STORED), [KEY, SEQUENCE]), F.col(_STORED)]  # stored rows lose full ties
-    return with_periods(latest_per_key(both, [KEY, SEQUENCE], order))
+    rows = table.in_buckets(both) if table else both
+    return with_periods(latest_per_key(rows, [*_slip(rows), SEQUENCE], order))
 
 
 def start_history(spark: SparkSession, current: DataFrame, target: str, buckets: int = BUCKETS) -> None:
     """Start the history table at ``target`` from current-state rows, which count as inserts."""
     versions = current.dropna(subset=[SEQUENCE]).withColumn(OPERATION, F.lit(INSERT))
-    KeyedTable(spark, target, [KEY], buckets).write(with_periods(versions))
+    table = KeyedTable(spark, target, [KEY], buckets)
+    table.write(with_periods(table.in_buckets(versions)))
 
 
 def run_history(spark: SparkSession, source: str, target: str, checkpoint: str, buckets: int = BUCKETS) -> None:
@@ -63,11 +80,11 @@ def run_history(spark: SparkSession, source: str, target: str, checkpoint: str,
     table.create_if_absent(HISTORY_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = contract_cast(batch).dropna(subset=[KEY, SEQUENCE]).persist(StorageLevel.MEMORY_AND_DISK)
+        changes = counting(contract_cast(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             touched = table.touched(changes)
             if touched:
-                table.write(take_in(table.read(touched), changes), touched, {"batch_id": batch_id})
+                table.write(take_in(table.read(touched), changes, table), touched, {"batch_id": batch_id})
         finally:
             changes.unpersist()
 

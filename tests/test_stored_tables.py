@@ -110,6 +110,19 @@ def test_history_does_not_depend_on_batches(spark, workspace):
     assert {r.slip_seq_id for r in history.read_history(spark, f"{workspace}/h").collect()} <= set(range(12))
 
 
+def test_history_rows_are_dealt_out_once(spark, workspace):
+    table = KeyedTable(spark, f"{workspace}/h", [KEY])
+    table.create_if_absent(history.HISTORY_SCHEMA)
+    changes = contract_cast(log_rows(spark, many_changes(3)))
+    table.write(history.take_in(table.read(), changes))
+    before = sorted_rows(table.read())
+    merged = history.take_in(table.read(), changes, table)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == plan.count("Exchange ") == 1
+    table.write(merged)
+    assert sorted_rows(table.read()) == before
+
+
 def test_history_of_stored_slips_equals_sql(spark, small, workspace):
     history.start_history(spark, spark.read.parquet(f"{small}/slip_current.parquet"), f"{workspace}/h")
     history.run_history(spark, f"{small}/slip_changes.parquet", f"{workspace}/h", f"{workspace}/c")
