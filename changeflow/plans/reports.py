@@ -17,7 +17,7 @@ from changeflow.functions.contract import (DELETE, INSERT, KEY, UPDATE, amount_d
                                            contract_cast)
 from changeflow.functions.text import folded_label
 from changeflow.operators import fold
-from changeflow.operators.latest import latest_per_key
+from changeflow.operators.latest import free_name, latest_per_key
 from changeflow.plans import state as state_queries
 from changeflow.sources.warehouse import Warehouse
 
@@ -126,9 +126,17 @@ def replayed_source_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exact_duplicate_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Change rows occurring more than once, identical in every column."""
+    """Change rows occurring more than once, identical in every column.
+
+    Most rows occur once. Counting short hashes sets them aside, so that only
+    rows whose hash repeats are held as whole rows while they are grouped.
+    """
     ch = Warehouse(spark, root).changes()
-    return (ch.groupBy(*ch.columns).agg(F.count(F.lit(1)).alias("copies"))
+    mark = free_name(ch, "_hash")
+    marked = ch.withColumn(mark, F.xxhash64(*ch.columns))
+    repeated = marked.groupBy(mark).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    return (marked.join(repeated, mark, "left_semi")
+            .groupBy(*ch.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select(F.col("SLIP_SEQ_ID").alias("slip_seq_id"), F.col("OPERATION_TYPE").alias("operation_type"),
                     F.col("CREATION_DATE").alias("creation_date"), F.col("_SOURCE_FILE").alias("source_file"),

@@ -2,6 +2,7 @@
 
 import pytest
 
+from changeflow.functions.contract import BRONZE_SCHEMA
 from changeflow.plans import control, landing_reports, reports
 from compare import assert_same_rows, duck_rows
 
@@ -67,3 +68,14 @@ def test_landing_reports_run(spark, odd):
     files = spark.read.parquet(f"{odd}/landing_files.parquet").where("trim(lower(feed_name)) = 'transactions'")
     marked = landing_reports.default_operation(spark, odd).join(files, "file_path", "left_semi")
     assert {r.operation_type for r in marked.collect()} == {"I"}
+
+
+def test_only_repeated_rows_are_grouped_whole(spark, workspace):
+    row = lambda site, amount: (1, None, site, None, None, None, None, amount, None, "I", None, "f", None)
+    rows = [row(1, 0.0), row(1, -0.0), row(2, float("nan")), row(2, float("nan")), row(None, 5.0), row(5, None), row(3, 1.0)]
+    spark.createDataFrame(rows, BRONZE_SCHEMA).write.parquet(f"{workspace}/slip_changes.parquet")
+    found = reports.exact_duplicate_changes(spark, workspace)
+    assert [r.copies for r in found.collect()] == [2, 2]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    whole = next(n for n, line in enumerate(plan.split("\n")) if "Aggregate [SLIP_SEQ_ID" in line)
+    assert any("Join LeftSemi" in line for line in plan.split("\n")[whole:])
