@@ -13,7 +13,6 @@ texts, and the copies are averaged by the words they saw.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -22,13 +21,14 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.durable import durable, new_folder
-from changeflow.llm.rows import append_columns, texts_of
+from changeflow.llm.rows import append_columns, in_portions, texts_in
 
-WORDS = re.compile(r"\w+|[^\w\s]").findall
+WORDS_AND_SPACES = re.compile(r"\w+|[^\w\s]| ").findall
 #: At least so many frequent words have ids of their own; others share one of RARE ids by their ending.
 FREQUENT = 3000
 RARE = 256
@@ -41,7 +41,10 @@ BATCH = 4096
 PIECE = 64
 #: Multiplications of a matrix product; the linear algebra library starts threads for larger ones.
 STRIP = 1 << 18
+#: Different words that a task counts before it hands them on.
 REMEMBERED = 300_000
+#: Bytes of texts whose words are looked up together.
+TOGETHER = 8_000_000
 
 
 @dataclass
@@ -65,27 +68,37 @@ class Vocabulary:
         """Tasks get everything but the table of all words."""
         return self.__dict__ | {"counts": None}
 
-    def reader(self) -> Callable[[str], tuple[list[str], np.ndarray]]:
-        """A function that gives the words of a text and their ids."""
-        known = KnownIds(self.ids)
+    def reader(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray, pa.Array]]:
+        """A function that gives the ids of all words of some texts, the first place of each text and the end, and each text's rare words."""
         kind = np.min_scalar_type(len(self.classes))
 
-        def read(text: str) -> tuple[list[str], np.ndarray]:
-            words = WORDS(text.lower())
-            if len(known) > REMEMBERED + len(self.ids):
-                known.clear()
-                known.update(self.ids)
-            return words, np.fromiter(map(known.__getitem__, words), kind, len(words))
+        def read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+            words, index, places = words_of(texts)
+            known = [self.ids.get(word) or rare_id(word) for word in texts_in(words)]
+            ids = np.array(known, kind)[index]
+            rare = ids <= RARE
+            before = np.r_[0, np.cumsum(rare)][places]
+            return ids, places, pa.ListArray.from_arrays(pa.array(before, pa.int32()), words.take(pa.array(index[rare])))
 
         return read
 
 
-class KnownIds(dict):
-    """Ids of words; those of rare words are added when they are first asked for."""
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Different words, the number of the word at each place of all texts, and the first place of each text and the end.
 
-    def __missing__(self, word: str) -> int:
-        self[word] = found = rare_id(word)
-        return found
+    Only different parts between spaces are searched for words, all at once.
+    One of the words is a space, which stands at no place.
+    """
+    cut = pc.split_pattern(texts.cast(pa.large_string()), " ")
+    parts = cut.values.dictionary_encode()
+    found = pa.array(WORDS_AND_SPACES(" ".join([*texts_in(parts.dictionary), ""]).lower() or " "), pa.string()).dictionary_encode()
+    numbers, part = np.array(found.indices), np.array(parts.indices)
+    spaces = np.flatnonzero(numbers == numbers[-1])  # one after each part
+    first = np.r_[0, spaces[:-1] + 1]
+    sizes = (spaces - first)[part]
+    ends = np.r_[0, np.cumsum(sizes)]
+    index = numbers[np.repeat(first[part] - ends[:-1], sizes) + np.arange(ends[-1])]
+    return found.dictionary, index, ends[np.array(cut.offsets)]
 
 
 def rare_id(word: str) -> int:
@@ -96,14 +109,17 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """(word, n) over all whole texts; counts are added up in each task before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter[str] = Counter()
+        total: dict[str, int] = {}
 
         def counted() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], names=["word", "n"])
 
         for batch in batches:
-            for value in texts_of(batch.column(0)):
-                total.update(WORDS(value.lower()))
+            for texts in in_portions(batch.column(0), TOGETHER):
+                words, index, _ = words_of(texts)
+                for word, n in zip(texts_in(words), np.bincount(index, minlength=len(words)).tolist()):
+                    if n:
+                        total[word] = total.get(word, 0) + n
                 if len(total) > REMEMBERED:
                     yield counted()
                     total.clear()
@@ -140,11 +156,11 @@ def learn_vocabulary(docs: DataFrame, text: str = "text") -> Vocabulary:
     return Vocabulary(ids, classes, within, order, np.searchsorted(classes[order], np.arange(number + 1)), spread, counts)
 
 
-def exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Logits less each column's largest (in place), their exponentials, and the sum of those in each column."""
-    logits -= logits.max(axis=0)
-    raised = np.exp(logits)
-    return logits, raised, raised.sum(axis=0)
+def within_range(logits: np.ndarray) -> np.ndarray:
+    """The logits, less each column's largest (in place) where exponentials could leave the range of numbers."""
+    if logits.max() > 60 or logits.min() < -60:
+        logits -= logits.max(axis=0)
+    return logits
 
 
 class Network:
@@ -164,6 +180,7 @@ class Network:
         self.word_out = np.c_[np.zeros((ids, WIDTH)), vocabulary.within[vocabulary.members]].astype(np.float32)
         self.classes, self.first = vocabulary.classes, vocabulary.first
         self.place = np.argsort(vocabulary.members)
+        self.ones = np.ones(max(ids, classes), np.float32)  # a product with them adds up columns
 
     def rows_of(self, ids: np.ndarray) -> np.ndarray:
         """All numbers of each of the words, side by side."""
@@ -175,9 +192,9 @@ class Network:
         self.word_out[self.place[ids]] = out
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
-        """One row for each place, with a one at its end for the bias."""
-        out = np.ones((around.shape[1], WIDTH + 1), np.float32)
-        np.tanh(sum(v.take(ids, axis=0) for v, ids in zip(self.vectors, around)), out=out[:, :WIDTH])
+        """One column for each place, with a one at its end for the bias."""
+        out = np.ones((WIDTH + 1, around.shape[1]), np.float32)
+        np.tanh(sum(v.take(ids, axis=0) for v, ids in zip(self.vectors, around)).T, out=out[:WIDTH])
         return out
 
     def choices(self, words: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -187,7 +204,7 @@ class Network:
         view that learning changes). Rows come in strips so short that their
         products are computed in the task's own thread.
         """
-        classes = self.classes.take(words)
+        classes = self.classes.take(words).astype(np.intp)
         place = self.place.take(words)
         ends = np.searchsorted(classes, np.arange(len(self.first)))
         spans = [(0, len(words), classes, self.class_out)]
@@ -203,23 +220,27 @@ class Network:
         """The log-probability of each word between its neighbours."""
         order = np.argsort(self.classes.take(words), kind="stable")
         hidden, chance = self.hidden(around[:, order]), np.zeros(len(words))
+        places = np.arange(len(words))
         for rows, chosen, weights in self.choices(words[order]):
-            logits, _, total = exponentials(weights @ hidden[rows].T)
-            chance[order[rows]] += logits[chosen, np.arange(len(chosen))] - np.log(total)
+            logits = within_range(weights @ hidden[:, rows])
+            own = logits.ravel().take(chosen * len(chosen) + places[: len(chosen)])
+            chance[order[rows]] += own - np.log(self.ones[: len(logits)] @ np.exp(logits, out=logits))
         return chance
 
     def learn(self, around: np.ndarray, words: np.ndarray, rate: float) -> None:
         order = np.argsort(self.classes.take(words), kind="stable")
         around = around[:, order]
         hidden = self.hidden(around)
-        back = np.zeros_like(hidden)
+        back, places = np.zeros_like(hidden), np.arange(len(words))
         for rows, chosen, weights in self.choices(words[order]):
-            _, wrong, total = exponentials(weights @ hidden[rows].T)
-            wrong /= total
-            wrong[chosen, np.arange(len(chosen))] -= 1
-            back[rows] += wrong.T @ weights
-            weights -= rate / len(chosen) * (wrong @ hidden[rows])
-        back = (back * (1 - hidden * hidden))[:, :WIDTH]
+            near, count = hidden[:, rows], len(chosen)
+            wrong = within_range(weights @ near)
+            total = self.ones[: len(wrong)] @ np.exp(wrong, out=wrong)
+            wrong.ravel()[chosen * count + places[:count]] -= total
+            share = 1 / total  # applied to the narrow side of both products
+            back[:, rows] += (weights.T @ wrong) * share
+            weights -= wrong @ (near * (rate / count * share)).T
+        back = np.ascontiguousarray((back * (1 - hidden * hidden))[:WIDTH].T)
         for vectors, ids in zip(self.vectors, around):
             order = np.argsort(ids, kind="stable")
             ids = ids[order]
@@ -228,11 +249,18 @@ class Network:
             vectors[ids[first]] -= rate * np.add.reduceat(back.take(order, axis=0), first) / (count + 20)
 
 
-def neighbours(ids: np.ndarray) -> np.ndarray:
-    """The ids at each offset from every place; zero beyond the ends of the text."""
-    edge = max(OFFSETS)
-    padded = np.pad(ids, edge)
-    return np.stack([padded[edge + o : edge + o + len(ids)] for o in OFFSETS])
+def neighbours(ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The ids at each offset from every place; zero beyond the ends of its text. Texts start and end at `places`."""
+    around = np.zeros((len(OFFSETS), len(ids)), ids.dtype)
+    for row, offset in zip(around, OFFSETS):
+        if offset < 0:
+            row[-offset:] = ids[:offset]
+        else:
+            row[:-offset] = ids[offset:]
+        for step in range(abs(offset)):  # these places have their neighbour in another text
+            edge = places[:-1] + step if offset < 0 else places[1:] - 1 - step
+            row[edge[(edge >= 0) & (edge < len(ids))]] = 0
+    return around
 
 
 def train_network(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rate: float = 0.3) -> Network:
@@ -245,24 +273,17 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", r
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read, network = vocabulary.reader(), Network(vocabulary)
         seen = np.zeros(len(vocabulary.classes), np.int64)
-        waiting, places = [], 0
-
-        def learn() -> None:
-            around = np.concatenate([neighbours(ids) for ids in waiting], axis=1)
-            words = np.concatenate(waiting)
-            for a in range(0, len(words), BATCH):
-                network.learn(around[:, a : a + BATCH], words[a : a + BATCH], rate)
-            seen[:] += np.bincount(words, minlength=len(seen))
-
         for batch in batches:
-            for value in texts_of(batch.column(0)):
-                waiting.append(read(value)[1])
-                places += len(waiting[-1])
-                if places >= 16 * BATCH:
-                    learn()
-                    waiting, places = [], 0
-        if places:
-            learn()
+            for texts in in_portions(batch.column(0), TOGETHER):
+                words, places, _ = read(texts)
+                around, begin = neighbours(words, places), 0
+                while begin < len(words):  # whole texts together, at least some 16 batches of places
+                    end = places[min(np.searchsorted(places, begin + 16 * BATCH), len(places) - 1)]
+                    for a in range(begin, end, BATCH):
+                        b = min(a + BATCH, end)
+                        network.learn(around[:, a:b], words[a:b], rate)
+                    begin = end
+                seen += np.bincount(words, minlength=len(seen))
         if seen.any():
             yield from packed(-1, np.zeros(1, np.int64), seen.sum(keepdims=True), network.class_out.reshape(1, -1))
             ids = np.flatnonzero(seen)
@@ -312,28 +333,18 @@ def add_pseudo_likelihood(df: DataFrame, vocabulary: Vocabulary, network: Networ
     def start():
         read = vocabulary.reader()
 
+        def scored(texts: pa.Array) -> list[pa.Array]:
+            ids, places, rare = read(texts)
+            around, chance = neighbours(ids, places), vocabulary.spread[ids]
+            for a in range(0, len(ids), 4 * BATCH):
+                b = a + 4 * BATCH
+                chance[a:b] += network.score(around[:, a:b], ids[a:b])
+            sizes = np.diff(places)
+            sums = np.bincount(np.repeat(np.arange(len(texts)), sizes), chance, len(texts))
+            return [pa.array(sizes), pa.array(sums.astype(float)), pa.nulls(len(texts), pa.float64()), rare]
+
         def work(column: pa.Array) -> list[pa.Array]:
-            texts, rare = [], []
-            for value in texts_of(column):
-                words, ids = read(value)
-                texts.append(ids)
-                rare.append([words[i] for i in np.flatnonzero(ids <= RARE).tolist()])
-            sizes = np.array([len(t) for t in texts], np.int64)
-            sums, at = np.zeros(len(texts)), 0
-            while at < len(texts):  # whole texts together, up to some 8 batches of places
-                stop = at + 1
-                while stop < len(texts) and sizes[at:stop].sum() < 8 * BATCH:
-                    stop += 1
-                ids = np.concatenate(texts[at:stop])
-                if len(ids):
-                    around = np.concatenate([neighbours(t) for t in texts[at:stop]], axis=1)
-                    chance = vocabulary.spread[ids]
-                    for a in range(0, len(ids), 4 * BATCH):
-                        b = a + 4 * BATCH
-                        chance[a:b] += network.score(around[:, a:b], ids[a:b])
-                    sums[at:stop] = np.bincount(np.repeat(np.arange(stop - at), sizes[at:stop]), chance, stop - at)
-                at = stop
-            return [pa.array(sizes), pa.array(sums), pa.nulls(len(sums), pa.float64()), pa.array(rare, pa.list_(pa.string()))]
+            return [pa.concat_arrays(parts) for parts in zip(*map(scored, in_portions(column, TOGETHER)))]
 
         return work
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,3 +42,17 @@ def append_columns(df: DataFrame, column: str, fields: str, start: Callable[[],
 def texts_of(column: pa.Array) -> list[str]:
     """The texts of a batch; null counts as empty."""
     return [t or "" for t in column.to_pylist()]
+
+
+def in_portions(column: pa.Array, size: int) -> Iterator[pa.Array]:
+    """The texts of a batch in portions of about `size` bytes; null counts as empty. An empty batch is one portion."""
+    texts = column.fill_null("")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    for begin, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield texts[begin:end]
+
+
+def texts_in(column: pa.Array) -> list[str]:
+    """Many short texts without nulls, which is several times as fast as asking for each."""
+    return column.to_numpy(zero_copy_only=False).tolist()

@@ -3,8 +3,10 @@
 import os
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -203,6 +205,30 @@ def test_pseudo_likelihood_prefers_word_order(spark):
     assert (empty.n_tokens, empty.log_likelihood, empty.per_token) == (0, 0.0, None)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.none() | st.text(alphabet=" \n\t.,'abAΣσİß12日\u0301\xa0", max_size=30), max_size=6), st.integers(1, 40))
+def test_places_of_words_equal_a_search_of_each_text(texts, size):
+    found = []
+    for portion in language_model.in_portions(pa.array(texts, pa.string()), size):
+        words, index, places = language_model.words_of(portion)
+        found += [[words[i].as_py() for i in index[a:b]] for a, b in pairwise(places)]
+    assert found == [re.findall(r"\w+|[^\w\s]", (t or "").lower()) for t in texts]
+
+
+def test_repeated_words_are_searched_once(monkeypatch):
+    searched = []
+    search = language_model.WORDS_AND_SPACES
+    monkeypatch.setattr(language_model, "WORDS_AND_SPACES", lambda text: searched.append(len(text)) or search(text))
+    words, index, places = language_model.words_of(pa.array(["cat dog, " * 1000, "dog, cat"]))
+    assert places.tolist() == [0, 3000, 3003] and sum(searched) < 20
+
+
+def test_neighbours_stop_at_the_ends_of_texts():
+    places = np.array([0, 0, 1, 4, 4, 6])
+    around = language_model.neighbours(np.arange(1, 7), places)
+    assert around.tolist() == [[0, 0, 0, 2, 0, 0], [0, 0, 2, 3, 0, 5], [0, 3, 4, 0, 6, 0], [0, 4, 0, 0, 0, 0]]
+
+
 def test_rare_words_are_scored_by_their_own_frequency(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 3)
     common = " ".join(f"word{i}" for i in range(30))
