@@ -17,6 +17,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -29,7 +30,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import Split
 
 from changeflow.llm.durable import new_folder
-from changeflow.llm.rows import append_columns, texts_of
+from changeflow.llm.rows import append_columns, texts_in, texts_of
 
 PRECISION = 20
 LOWEST = np.uint64(1 << 31)
@@ -99,20 +100,31 @@ class WordEncoder:
         cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
         stops = np.array(cut.offsets)
         words = cut.values.dictionary_encode()
-        starts = cut.values.take(pa.array(stops[:-1])).to_pylist()  # these have no space before them
-        units = [*(" " + word for word in words.dictionary.to_pylist()), *starts]
+        starts = cut.values.take(pa.array(stops[:-1]))  # these have no space before them
+        spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), words.dictionary, pa.scalar(" ", pa.large_string()))
+        units = texts_in(pa.concat_arrays([spaced, starts]))
         if len(self.known) > REMEMBERED:  # common words are in use now too
             self.known = {unit: self.known[unit] for unit in units if unit in self.known}
-        if new := set(LATIN_WORDS("\n".join(unit for unit in units if unit not in self.known))).difference(self.known):
+        found = list(map(self.known.get, units))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        if new := set(LATIN_WORDS("\n".join(map(units.__getitem__, missing)))).difference(self.known):
             self.learn(list(new))
+        for place in missing:
+            found[place] = self.known.get(units[place]) or self.ids(units[place])
         index = np.array(words.indices)
         index[stops[:-1]] = np.arange(len(units) - len(starts), len(units))
-        row = pa.array(list(map(self.ids, units)), pa.large_binary()).take(pa.array(index))
+        row = pa.array(found, pa.large_binary()).take(pa.array(index))
         places = np.frombuffer(row.buffers()[1], np.int64)[stops].tolist()
         data = memoryview(row.buffers()[2] or b"")
         return [bytes(data[a:b]) for a, b in zip(places, places[1:])]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_file: str, width: str) -> WordEncoder:
+    """The encoder of a Python worker, which keeps the words it knows for the worker's next tasks."""
+    return WordEncoder(Tokenizer.from_file(tokenizer_file), width)
+
+
 def encode_ids(df: DataFrame, tokenizer_file: str, end_id: int, text: str = "text", width: str = "<u4") -> DataFrame:
     """Append `ids binary`: the ids of each whole text and `end_id`, as little-endian unsigned integers.
 
@@ -124,7 +136,7 @@ def encode_ids(df: DataFrame, tokenizer_file: str, end_id: int, text: str = "tex
 
     def start():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(Tokenizer.from_file(tokenizer_file), width)
+        encoder = encoder_of(tokenizer_file, width)
         end = np.array([end_id], width).tobytes()
 
         def work(column: pa.Array) -> list[pa.Array]:

@@ -157,6 +157,12 @@ def test_remembered_words_give_the_ids_of_whole_texts(texts):
     assert found == [byte_level.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_the_next_task_of_a_worker_knows_the_words_of_the_last():
+    encoder = token_files.encoder_of(BYTE_LEVEL, "<u2")
+    encoder.encode(["some words here"])
+    assert " words" in token_files.encoder_of(BYTE_LEVEL, "<u2").known
+
+
 def test_token_files_round_trip(spark, tmp_path):
     docs = spark.createDataFrame([(9 - i, t) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string")
     token_files.store_tokens(docs, BYTE_LEVEL, 2, str(tmp_path / "files"))
